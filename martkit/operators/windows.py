@@ -45,35 +45,37 @@ def assign_surrogate_key(
 ) -> DataFrame:
     """Add ``name`` numbering all rows 1..N, gap-free, ascending by ``order``.
 
-    Ties in ``order`` are spread by a hash of the whole row so that one repeated key
-    cannot pile into one range partition; their relative order is arbitrary but fixed
-    once checkpointed. The range partitioning samples the data, so the sorted rows are
-    checkpointed to the session's reliable checkpoint directory before positions are
-    taken: a lost executor then recomputes from the checkpoint, never a differently
-    sampled layout.
+    Ties in ``order`` are broken by every column in table order (ascending, nulls
+    first), so the numbering is deterministic up to fully identical rows. Each row also
+    carries its input position as a last sort key, which spreads even identical rows
+    over several range partitions: one repeated key cannot pile into one task.
+
+    Range partitioning samples the data, so the sorted rows are checkpointed to the
+    session's reliable checkpoint directory before positions are read. A lost executor
+    then recomputes from the checkpoint, never from a differently sampled layout.
+    Each partition's first key is the row count of all partitions before it; those
+    counts are one row per partition, so the running sum over them is tiny.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("__tie")
-    keyed = df.select("*", spread)
-    full_order = [*order, F.col("__tie").asc()]
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    keyed = df.withColumn("__spread", F.monotonically_increasing_id())
+    full_order = [*order, *[c.asc_nulls_first() for c in cols], F.col("__spread").asc()]
     frozen = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order).checkpoint(eager=True)
 
     pos = frozen.withColumn("__mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("__mid"), POSITION_BITS)
     index = F.col("__mid").bitwiseAND((1 << POSITION_BITS) - 1)
     counts = pos.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per partition (bounded by ``n``), so a global running sum is cheap here.
     offsets = counts.select(
         "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
-    ).fillna(0, subset=["__off"])
-    numbered = pos.join(F.broadcast(offsets), part == F.col("__part"), "left")
-    return numbered.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        (F.col("__off") + index + 1).cast("bigint").alias(name),
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__off"),
     )
+    numbered = pos.join(F.broadcast(offsets), part == F.col("__part"), "left")
+    return numbered.select(*cols, (F.col("__off") + index + 1).cast("bigint").alias(name))
 
 
 def percent_of_total(agg: DataFrame, measure: str, name: str, scale: float = 1.0) -> DataFrame:
