@@ -119,19 +119,24 @@ def silver_products(raw: DataFrame, load_ts: dt.datetime | None = None) -> DataF
     return with_validity(product_rows(raw)).select(*PRODUCT_COLUMNS, _stamp(load_ts))
 
 
+def sales_columns() -> dict[str, Column]:
+    """Cleansed order-line columns as expressions over the raw columns, in output order."""
+    return {
+        "sls_ord_num": F.col("sls_ord_num"),
+        "sls_prd_key": F.col("sls_prd_key"),
+        "sls_cust_id": F.col("sls_cust_id").cast("bigint"),
+        "sls_order_dt": parse_int_date("sls_order_dt"),
+        "sls_ship_dt": parse_int_date("sls_ship_dt"),
+        "sls_due_dt": parse_int_date("sls_due_dt"),
+        "sls_sales": repaired_sales("sls_sales", "sls_quantity", "sls_price").cast("bigint"),
+        "sls_quantity": F.col("sls_quantity").cast("bigint"),
+        "sls_price": repaired_price("sls_sales", "sls_quantity", "sls_price").cast("bigint"),
+    }
+
+
 def sales_rows(raw: DataFrame) -> DataFrame:
     """Parse the three integer dates and repair sales and price from the raw values; drops nothing."""
-    return raw.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        F.col("sls_cust_id").cast("bigint").alias("sls_cust_id"),
-        parse_int_date("sls_order_dt").alias("sls_order_dt"),
-        parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
-        parse_int_date("sls_due_dt").alias("sls_due_dt"),
-        repaired_sales("sls_sales", "sls_quantity", "sls_price").cast("bigint").alias("sls_sales"),
-        F.col("sls_quantity").cast("bigint").alias("sls_quantity"),
-        repaired_price("sls_sales", "sls_quantity", "sls_price").cast("bigint").alias("sls_price"),
-    )
+    return raw.select(*[expr.alias(name) for name, expr in sales_columns().items()])
 
 
 def silver_sales(raw: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:

@@ -168,7 +168,7 @@ FROM p
 """
 
 
-def _int_date_sql(col: str) -> str:
+def int_date_sql(col: str) -> str:
     return (
         f"CASE WHEN {col} > 0 AND length(CAST({col} AS VARCHAR)) = 8 "
         f"THEN CAST(try_strptime(CAST({col} AS VARCHAR), '%Y%m%d') AS DATE) END"
@@ -177,9 +177,9 @@ def _int_date_sql(col: str) -> str:
 
 SILVER_SALES_SELECT = f"""
 SELECT sls_ord_num, sls_prd_key, CAST(sls_cust_id AS BIGINT) AS sls_cust_id,
-       {_int_date_sql('sls_order_dt')} AS sls_order_dt,
-       {_int_date_sql('sls_ship_dt')} AS sls_ship_dt,
-       {_int_date_sql('sls_due_dt')} AS sls_due_dt,
+       {int_date_sql('sls_order_dt')} AS sls_order_dt,
+       {int_date_sql('sls_ship_dt')} AS sls_ship_dt,
+       {int_date_sql('sls_due_dt')} AS sls_due_dt,
        CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price)
                  THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS BIGINT) AS sls_sales,
        CAST(sls_quantity AS BIGINT) AS sls_quantity,
