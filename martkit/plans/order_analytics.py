@@ -19,7 +19,7 @@ from martkit.sources.catalog import row_count, store_result
 from martkit.sources.readers import read_table
 
 MONEY = "decimal(18,2)"
-HLL_RELATIVE_ERROR = 0.01
+SKETCH_LG_K = 14  # 2^14 buckets: about 0.8% standard error once the sketch leaves its exact modes
 
 
 def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,15 +63,16 @@ def orders_by_month(lines: DataFrame) -> DataFrame:
     return orders_by_date_name(lines, "MMMM", "month")
 
 
-def orders_by_month_approx(lines: DataFrame, relative_error: float = HLL_RELATIVE_ERROR) -> DataFrame:
-    """Distinct orders per month name estimated with HyperLogLog++ (1% standard error).
+def orders_by_month_approx(lines: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct orders per month name estimated with a mergeable HLL sketch.
 
-    The sketch is merged per month after a partial aggregation, so memory per month is
-    a few kilobytes however many orders it holds.
+    Small months stay in the sketch's practically exact coupon modes; large months use
+    2^lg_k buckets. Sketches merge after a per-task partial aggregation, so memory per
+    month stays a few kilobytes however many orders it holds.
     """
     label = F.date_format("order_date", "MMMM").alias("month")
     return lines.groupBy(label).agg(
-        F.approx_count_distinct("order_id", relative_error).cast("double").alias("orders_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_k)).cast("double").alias("orders_estimate")
     )
 
 
