@@ -31,9 +31,9 @@ COUNTRY_SPELLINGS = {
 }
 
 # Stray characters left in player names by a bad text encoding, removed in this order.
-MOJIBAKE_PAIR = "â€"  # U+00E2 U+20AC
-DAGGER = "†"  # U+2020
-NO_BREAK_SPACE = " "  # U+00A0
+MOJIBAKE_PAIR = "\u00e2\u20ac"  # the two characters "â€"
+DAGGER = "\u2020"  # "†"
+NO_BREAK_SPACE = "\u00a0"
 BATTER_NAME_TOKENS = (MOJIBAKE_PAIR, NO_BREAK_SPACE)
 PLAYER_NAME_TOKENS = (MOJIBAKE_PAIR, DAGGER, NO_BREAK_SPACE)
 
