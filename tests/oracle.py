@@ -66,3 +66,8 @@ def assert_same(df, source_dir, sql, ordered=False):
                 assert math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9), f"row {i}: {g} != {w}"
             else:
                 assert a == b, f"row {i}: {g} != {w}"
+
+
+def sorted_rows(df):
+    """All rows of a Spark result, normalised and sorted (nulls sort first)."""
+    return sorted(rows_of_spark(df), key=_key)
