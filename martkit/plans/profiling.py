@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.operators import profile as pr
-from martkit.sources.readers import read_table
+from martkit.operators.relational import long_format
+from martkit.sources.readers import read_inferred_csv, read_table
 
 PROFILED_TABLES = (
     "crm_cust_info",
@@ -53,3 +55,60 @@ DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
     f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS duplicates FROM {t}"
     for t in PROFILED_TABLES
 )
+
+
+def profile_purchases(purchases: DataFrame, date_col: str = "purchase_date", categorical=("product_category", "payment_method", "gender")) -> DataFrame:
+    """Profile of a purchase file as (metric, column_name, value, count) rows.
+
+    Metrics: ``rows``; ``missing`` per column (NaN counts as missing); ``duplicate_rows``
+    (n identical rows count n - 1); ``value`` rows per non-null value of each categorical
+    column (its domain with counts, gender counts included); ``parsed_dates``, plus the
+    earliest and latest parsed date as ``first_date`` and ``last_date``. Three passes:
+    one aggregate, one grouped count of values and one grouping on whole rows.
+    """
+    parsed = F.to_timestamp_ntz(F.col(date_col).cast("string"))
+    nulls = pr.profile_columns(purchases, "purchases")
+    stats = purchases.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(parsed).alias("parsed"),
+        F.min(parsed).cast("string").alias("first"),
+        F.max(parsed).cast("string").alias("last"),
+    ).select(
+        F.inline(
+            F.array(
+                _metric("rows", None, None, F.col("rows")),
+                _metric("parsed_dates", date_col, None, F.col("parsed")),
+                _metric("first_date", date_col, F.col("first"), None),
+                _metric("last_date", date_col, F.col("last"), None),
+            )
+        )
+    )
+    missing = nulls.select(
+        F.lit("missing").alias("metric"), "column_name", F.lit(None).cast("string").alias("value"), F.col("missing").alias("count")
+    )
+    values = (
+        long_format(purchases, "column_name", {c: F.col(c) for c in categorical})
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(F.lit("value").alias("metric"), "column_name", "value", "count")
+    )
+    dups = pr.duplicate_rows(purchases, "purchases").select(
+        F.lit("duplicate_rows").alias("metric"), F.lit(None).cast("string").alias("column_name"),
+        F.lit(None).cast("string").alias("value"), F.col("duplicates").alias("count"),
+    )
+    return reduce(DataFrame.unionByName, [stats, missing, values, dups])
+
+
+def profile_purchase_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a purchase CSV with inferred types and profile it."""
+    return profile_purchases(read_inferred_csv(spark, path))
+
+
+def _metric(metric: str, column: str | None, value: Column | None, count: Column | None) -> Column:
+    return F.struct(
+        F.lit(metric).alias("metric"),
+        F.lit(column).cast("string").alias("column_name"),
+        (value if value is not None else F.lit(None)).cast("string").alias("value"),
+        (count if count is not None else F.lit(None)).cast("bigint").alias("count"),
+    )

@@ -113,7 +113,7 @@ def read_json_records(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 def snake_case(header: str) -> str:
     """Normalise a header: strip a byte-order mark and spaces, lower-case, spaces to underscores."""
-    cleaned = header.replace("﻿", "").strip()
+    cleaned = header.replace("\ufeff", "").strip()
     return re.sub(r"[^0-9a-zA-Z]+", "_", cleaned).strip("_").lower()
 
 
