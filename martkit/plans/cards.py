@@ -53,6 +53,8 @@ def append_card_week(activity: DataFrame, path: str) -> DataFrame:
 
     The table is partitioned by week start, so the loaded weeks come from partition
     values. A rerun with the same week adds nothing; the append commits atomically.
+    Rows are rebalanced on the week before writing, so each week gets few files and a
+    large week is still split across tasks.
     """
     spark = activity.sparkSession
     try:
@@ -62,7 +64,13 @@ def append_card_week(activity: DataFrame, path: str) -> DataFrame:
     new_rows = activity
     if loaded is not None:
         new_rows = activity.join(bounded_broadcast(loaded, MAX_LOADED_WEEKS), "week_start_date", "left_anti")
-    new_rows.select(*activity.columns).write.mode("append").partitionBy("week_start_date").parquet(path)
+    (
+        new_rows.select(*activity.columns)
+        .hint("rebalance", "week_start_date")
+        .write.mode("append")
+        .partitionBy("week_start_date")
+        .parquet(path)
+    )
     return spark.read.parquet(path)
 
 

@@ -30,14 +30,16 @@ def write_csv(df: DataFrame, path: str) -> int:
 def write_partitioned_extract(df: DataFrame, path: str, partition_col: str) -> int:
     """Write a Parquet extract partitioned by ``partition_col``, replacing ``path``.
 
-    No shuffle is added: a handful of partition values (years) would otherwise funnel
-    all rows through a handful of tasks. Each task sorts its rows by the partition
-    value and writes one file per value it holds; null values land in Spark's default
+    The rows pass through a ``rebalance`` on the partition column: adaptive execution
+    then merges small output partitions and splits a skewed one (a year holding most
+    rows) across several tasks, so the extract has few files per value without
+    funnelling a hot value through one task. Null values land in Spark's default
     partition. Returns the rows written.
     """
     obs = Observation("extract_rows")
     (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        df.hint("rebalance", partition_col)
+        .observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
         .partitionBy(partition_col)
         .parquet(path)
