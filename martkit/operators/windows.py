@@ -78,8 +78,10 @@ def assign_surrogate_key(
     return numbered.select(*cols, (F.col("__off") + index + 1).cast("bigint").alias(name))
 
 
-def percent_of_total(agg: DataFrame, measure: str, name: str, scale: float = 1.0) -> DataFrame:
-    """Add each group's share of the total of ``measure`` (times ``scale``).
+def percent_of_total(agg: DataFrame, measure: str, name: str, scale: int = 1) -> DataFrame:
+    """Add each group's share of the total of ``measure`` (times an integer ``scale``).
+
+    With a decimal measure the share stays decimal (exact), so later rounding is exact.
 
     The total is an uncorrelated scalar subquery over the aggregated rows: computed once
     and shipped to every task as a value, with no join and no single-partition window,

@@ -82,7 +82,7 @@ def revenue_share(lines: DataFrame, dim: str, name: str) -> DataFrame:
     The percentage uses the unrounded group sum; rows are sorted by the group label.
     """
     agg = lines.groupBy(F.col(dim).alias(name)).agg(F.sum("total_price").alias("rev"))
-    shared = percent_of_total(agg, "rev", "share", scale=100.0)
+    shared = percent_of_total(agg, "rev", "share", scale=100)
     return shared.select(
         name,
         F.col("rev").cast(MONEY).alias("total_revenue"),
