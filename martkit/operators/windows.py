@@ -31,12 +31,47 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 
 
 def next_start_minus_one(key: str | Column, start: Column, order: Sequence[Column]) -> Column:
-    """End of validity: the next version's start minus one day; null for the last version."""
+    """End of validity: the next version's start minus one day; null for the last version.
+
+    A window per key history: cheap, but a whole history is handled by one task. Use
+    ``with_next_start`` when one history may hold a large share of all rows.
+    """
     k = F.col(key) if isinstance(key, str) else key
     w = Window.partitionBy(k).orderBy(*order)
     return F.date_sub(F.lead(start).over(w), 1)
 
 
+HOT_HISTORY_ROWS = 5_000_000
+
+
+def with_next_start(
+    df: DataFrame,
+    key: str,
+    start: str,
+    order: Sequence[Column],
+    name: str,
+    hot_history_rows: int = HOT_HISTORY_ROWS,
+) -> DataFrame:
+    """Add ``name``: the day before the next row's ``start`` within each ``key`` history.
+
+    The largest history is measured first (one small aggregation). If it is below
+    ``hot_history_rows`` the window form is used. Otherwise every row gets its gap-free
+    global position in (key, order) order and is joined to the row at the next
+    position: an equi-join on unique positions, so a history holding a third of the
+    rows is spread over all tasks instead of one. Null keys form one history.
+    """
+    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0] or 0
+    if largest < hot_history_rows:
+        return df.withColumn(name, next_start_minus_one(key, F.col(start), order))
+    positioned = assign_surrogate_key(df, [F.col(key).asc_nulls_first(), *order], "__pos")
+    following = positioned.select(
+        (F.col("__pos") - 1).alias("__pos"), F.col(key).alias("__next_key"), F.col(start).alias("__next_start")
+    )
+    joined = positioned.join(following, "__pos", "left")
+    end = F.when(F.col(key).eqNullSafe(F.col("__next_key")), F.date_sub(F.col("__next_start"), 1))
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], end.alias(name))
+
+
 def assign_surrogate_key(
     df: DataFrame,
     order: Sequence[Column],

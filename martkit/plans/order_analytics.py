@@ -143,20 +143,15 @@ RESULTS = (
 def store_order_analytics(lines: DataFrame, namespace: str = "analytics") -> DataFrame:
     """Compute every KPI and trend result and store each as its own table, replacing earlier ones.
 
-    Returns (result_name, result_rows), counted from the stored tables. The input is
-    cached for the run because all results scan the same lines.
+    Returns (result_name, result_rows), counted from the stored tables. Each result
+    rescans only the columns it needs instead of caching the whole input, which would
+    not fit in executor memory for very large order histories.
     """
     spark = lines.sparkSession
-    cached = lines.select(
-        "order_id", "order_date", "quantity", "total_price", "pizza_name", "pizza_category", "pizza_size"
-    ).cache()
-    try:
-        report = []
-        for name, build in RESULTS:
-            table = store_result(build(cached), namespace, name)
-            report.append((name, row_count(spark, table)))
-    finally:
-        cached.unpersist()
+    report = []
+    for name, build in RESULTS:
+        table = store_result(build(lines), namespace, name)
+        report.append((name, row_count(spark, table)))
     return spark.createDataFrame(report, "result_name string, result_rows bigint")
 
 

@@ -35,7 +35,7 @@ from martkit.functions.cleanse import (
     timestamp_literal,
 )
 from martkit.operators.lookup import bounded_broadcast
-from martkit.operators.windows import assign_surrogate_key, keep_latest, next_start_minus_one
+from martkit.operators.windows import HOT_HISTORY_ROWS, assign_surrogate_key, keep_latest, with_next_start
 from martkit.sources.catalog import create_namespace, ensure_table, replace_table, row_count, truncate_reload
 from martkit.sources.readers import read_table, read_typed_source, table_path
 from martkit.sources.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS, WAREHOUSE_SOURCES
@@ -100,16 +100,15 @@ def product_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_validity(rows: DataFrame) -> DataFrame:
+def with_validity(rows: DataFrame, hot_history_rows: int = HOT_HISTORY_ROWS) -> DataFrame:
     """Rebuild end dates within each history of the full raw key (``source_key``).
 
     A version ends the day before the next version starts (start nulls first, ties by
-    id); the last version stays open. The raw end date is never used.
+    id); the last version stays open. The raw end date is never used. A history large
+    enough to overload one task is handled by a position join instead of a window.
     """
-    end = next_start_minus_one(
-        "source_key", F.col("prd_start_dt"), [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
-    )
-    return rows.withColumn("prd_end_dt", end)
+    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
+    return with_next_start(rows, "source_key", "prd_start_dt", order, "prd_end_dt", hot_history_rows)
 
 
 PRODUCT_COLUMNS = ("prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt")

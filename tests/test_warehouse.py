@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.plans import warehouse as wh
 from martkit.plans import warehouse_jobs as wj
-from tests.oracle import assert_same
+from tests.oracle import assert_same, sorted_rows
 
 SILVER = [
     (wj.silver_customers_job, wj.SILVER_CUSTOMERS_SQL),
@@ -130,3 +130,11 @@ def test_refresh_is_repeatable(spark, small):
     assert len(first) == 15
     audit = wj.load_audit_job(spark, small).collect()
     assert len(audit) == 14 and all(r.status == "ok" and r.seconds >= 0 for r in audit)
+
+
+def test_hot_history_path_gives_the_same_end_dates(spark, sf):
+    raw = spark.read.parquet(f"{sf}/crm_prd_info.parquet")
+    rows = wh.product_rows(raw)
+    by_window = sorted_rows(wh.with_validity(rows))
+    by_positions = sorted_rows(wh.with_validity(rows, hot_history_rows=1))
+    assert by_window == by_positions
