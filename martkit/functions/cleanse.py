@@ -75,12 +75,23 @@ def split_product_number(key: str | Column) -> Column:
 def parse_int_date(c: str | Column, strict: bool = False) -> Column:
     """A ``yyyyMMdd`` integer as a date: 0, null, other lengths or impossible dates give null.
 
-    With ``strict=True`` an 8-digit value that is not a real date fails the job.
+    Parsed with integer arithmetic instead of a text formatter (several times cheaper
+    per row): year, month and day are split off, the month must be 1-12 and the day
+    must exist in that month, and only then is ``make_date`` evaluated. With
+    ``strict=True`` an 8-digit value that is not a real date fails the job.
     """
-    v = col_of(c)
-    text = v.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when((v > 0) & (F.length(text) == 8), parsed)
+    v = col_of(c).cast("bigint")
+    eight_digits = (v >= 10_000_000) & (v <= 99_999_999)
+    if strict:
+        return F.when(eight_digits, F.to_date(v.cast("string"), "yyyyMMdd"))
+    year = (v / 10_000).cast("int")
+    month = ((v / 100).cast("bigint") % 100).cast("int")
+    day = (v % 100).cast("int")
+    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(
+        eight_digits & (month >= 1) & (month <= 12),
+        F.when((day >= 1) & (day <= month_end), F.make_date(year, month, day)),
+    )
 
 
 def repaired_sales(sales: str | Column, quantity: str | Column, price: str | Column) -> Column:
