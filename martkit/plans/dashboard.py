@@ -211,7 +211,7 @@ def refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_dashboard(feed, output_path(spark, "extracts", "regional_sales"))
 
 
-# ---- reference SQL (DuckDB dialect), pages without selections -------------------------
+# ---- expected-result SQL (DuckDB dialect), pages without selections -------------------------
 
 _ROWS = """
 WITH s AS (SELECT *, total_revenue - total_cost AS profit, datediff('day', order_date, ship_date) AS ship_days

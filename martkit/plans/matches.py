@@ -157,7 +157,7 @@ def batting_leaderboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return batting_leaderboard(batting_fact_job(spark, source_dir))
 
 
-# ---- reference SQL (DuckDB dialect) ----------------------------------------------------
+# ---- expected-result SQL (DuckDB dialect) ----------------------------------------------------
 
 MATCH_SUMMARY_DIM_SQL = """
 SELECT e.team1, e.team2, e.winner, e.margin, e.ground, e.matchDate, e.scorecard AS match_id

@@ -214,7 +214,7 @@ def order_analytics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_order_analytics(order_lines(spark, source_dir))
 
 
-# ---- reference SQL (DuckDB dialect) for the exact results ----------------------------
+# ---- expected-result SQL (DuckDB dialect) for the exact results ----------------------------
 
 KPIS_SQL = """
 SELECT CAST(SUM(total_price) AS DECIMAL(18,2)) AS total_revenue,

@@ -1,4 +1,4 @@
-"""Profiles of every input table: shape, columns and exact duplicates, and their reference SQL."""
+"""Profiles of every input table: shape, columns and exact duplicates, and their expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports over the cleansed and gold warehouse tables, and their reference SQL."""
+"""Reports over the cleansed and gold warehouse tables, and their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -169,7 +169,7 @@ def preview_sales_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_sales_lines(read_table(spark, source_dir, "crm_sales_details"))
 
 
-# ---- reference SQL (DuckDB dialect) ----------------------------------------------------
+# ---- expected-result SQL (DuckDB dialect) ----------------------------------------------------
 
 CUSTOMER_360_SQL = f"""
 WITH cust AS ({wj.SILVER_CUSTOMERS_SQL}), sales AS ({wj.SILVER_SALES_SQL}),

@@ -1,4 +1,4 @@
-"""Warehouse jobs over a folder of raw source tables, and their reference SQL.
+"""Warehouse jobs over a folder of raw source tables, and their expected-result SQL.
 
 Each ``*_job(spark, source_dir)`` reads the raw sources from ``source_dir``, runs one
 warehouse step and returns its result. Steps that the warehouse stores (silver and
@@ -127,7 +127,7 @@ def load_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.frame().select("layer", "table_name", "status", "rows_written", "started_at", "seconds")
 
 
-# ---- reference SQL (DuckDB dialect); load timestamps are left out ------------------------
+# ---- expected-result SQL (DuckDB dialect); load timestamps are left out ------------------------
 
 SILVER_CUSTOMERS_SQL_BODY = """
 WITH c AS (

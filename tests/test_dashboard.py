@@ -16,7 +16,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, sf, job, sql):
+def test_matches_expected_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
 
 

@@ -21,7 +21,7 @@ EXACT = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", EXACT, ids=[j.__name__ for j, _, _ in EXACT])
-def test_matches_reference_sql(spark, sf, job, sql, ordered):
+def test_matches_expected_sql(spark, sf, job, sql, ordered):
     assert_same(job(spark, sf), sf, sql, ordered=ordered)
 
 

@@ -32,7 +32,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[j.__name__ for j, _, _ in CASES])
-def test_matches_reference_sql(spark, sf, job, sql, ordered):
+def test_matches_expected_sql(spark, sf, job, sql, ordered):
     assert_same(job(spark, sf), sf, sql, ordered=ordered)
 
 

@@ -18,7 +18,7 @@ SILVER = [
 
 
 @pytest.mark.parametrize("job,sql", SILVER, ids=[j.__name__ for j, _ in SILVER])
-def test_silver_matches_reference_sql(spark, sf, job, sql):
+def test_silver_matches_expected_sql(spark, sf, job, sql):
     out = job(spark, sf)
     assert out.select("dwh_create_date").distinct().count() == 1
     assert_same(out.drop("dwh_create_date"), sf, sql)
@@ -32,7 +32,7 @@ GOLD = [
 
 
 @pytest.mark.parametrize("job,sql", GOLD, ids=[j.__name__ for j, _ in GOLD])
-def test_gold_matches_reference_sql(spark, sf, job, sql):
+def test_gold_matches_expected_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
 
 
