@@ -7,11 +7,11 @@ from martkit.plans import profiling as pf
 from tests.oracle import assert_same, duck
 
 
-def test_shape_matches_reference_sql(spark, sf):
+def test_shape_matches_expected_sql(spark, sf):
     assert_same(pf.profile_shape_job(spark, sf), sf, pf.PROFILE_SHAPE_SQL)
 
 
-def test_duplicates_match_reference_sql(spark, sf):
+def test_duplicates_match_expected_sql(spark, sf):
     assert_same(pf.duplicate_rows_job(spark, sf), sf, pf.DUPLICATE_ROWS_SQL)
 
 
