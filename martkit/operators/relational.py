@@ -39,6 +39,11 @@ def current_versions(df: DataFrame, end_col: str) -> DataFrame:
     return df.where(F.col(end_col).isNull())
 
 
+def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replace nulls of the given columns by their defaults; other values (negatives too) stay."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
 def concat_batches(dfs: Sequence[DataFrame]) -> DataFrame:
     """Concatenate batches by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

@@ -71,6 +71,11 @@ def store_result(df: DataFrame, namespace: str, table: str) -> str:
     return replace_table(df, namespace, table, ddl)
 
 
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """Full read of a stored table or view."""
+    return spark.table(name)
+
+
 def publish_view(df: DataFrame, name: str) -> str:
     """Name a query without storing its rows (a session-scoped view)."""
     df.createOrReplaceTempView(name)
