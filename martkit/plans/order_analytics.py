@@ -76,6 +76,12 @@ def orders_by_month_approx(lines: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFra
     )
 
 
+def orders_by_hour(lines: DataFrame) -> DataFrame:
+    """Distinct orders per hour of the order time (``HH:mm:ss`` text); unreadable times one null row."""
+    hour = F.when(F.col("order_time").rlike("^[0-9]{1,2}:"), F.split(F.col("order_time"), ":").getItem(0).cast("int"))
+    return lines.groupBy(hour.alias("hour")).agg(F.count_distinct("order_id").alias("orders"))
+
+
 def revenue_share(lines: DataFrame, dim: str, name: str) -> DataFrame:
     """Revenue per group and its percentage of total revenue, both rounded half up to 2 places.
 
@@ -174,6 +180,10 @@ def orders_by_month_approx_job(spark: SparkSession, source_dir: str) -> DataFram
     return orders_by_month_approx(order_lines(spark, source_dir))
 
 
+def orders_by_hour_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders_by_hour(order_lines(spark, source_dir))
+
+
 def revenue_share_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue_share_by_category(order_lines(spark, source_dir))
 
@@ -231,6 +241,13 @@ SELECT dayname(order_date) AS weekday, CAST(COUNT(DISTINCT order_id) AS BIGINT)
 FROM pizza_sales GROUP BY 1
 """
 
+ORDERS_BY_HOUR_SQL = """
+SELECT CASE WHEN regexp_matches(order_time, '^[0-9]{1,2}:') THEN CAST(split_part(order_time, ':', 1) AS INTEGER) END
+         AS hour,
+       CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders
+FROM pizza_sales GROUP BY 1
+"""
+
 ORDERS_BY_MONTH_SQL = """
 SELECT monthname(order_date) AS month, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders
 FROM pizza_sales GROUP BY 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.lookup import bounded_broadcast
@@ -123,6 +123,72 @@ def with_valid_product_version(sales: DataFrame, products: DataFrame) -> DataFra
     )
 
 
+def yearly_sales_growth_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales per (category, order year) with the previous present year's sales and growth.
+
+    The window runs over the already aggregated (category, year) rows, a handful per
+    category, so it adds no meaningful shuffle.
+    """
+    dim = bounded_broadcast(products.select(F.col("product_key").alias("__pk"), "category"))
+    yearly = (
+        fact.where(F.col("order_date").isNotNull())
+        .join(dim, F.col("product_key") == F.col("__pk"), "left")
+        .groupBy("category", F.year("order_date").alias("order_year"))
+        .agg(F.sum("sales_amount").alias("sales_amount"))
+    )
+    prev = F.lag("sales_amount").over(Window.partitionBy("category").orderBy("order_year"))
+    return yearly.select(
+        "category",
+        "order_year",
+        "sales_amount",
+        prev.alias("previous_sales"),
+        F.round(F.try_divide((F.col("sales_amount") - prev) * 100.0, prev), 2).alias("growth_pct"),
+    )
+
+
+def monthly_running_sales(fact: DataFrame) -> DataFrame:
+    """Sales per month and their running total within the month's year (dated lines only)."""
+    monthly = (
+        fact.where(F.col("order_date").isNotNull())
+        .groupBy(F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("sales_amount").alias("sales_amount"), F.count_distinct("order_number").alias("orders"))
+    )
+    w = Window.partitionBy(F.year("month")).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.withColumn("running_sales", F.sum("sales_amount").over(w))
+
+
+SEGMENT_LIFESPAN_MONTHS = 12
+SEGMENT_SPEND = 5000
+
+
+def customer_segments(fact: DataFrame) -> DataFrame:
+    """Customers of the fact grouped into VIP, Regular and New by lifespan and spend.
+
+    Lifespan is the whole months between a customer's first and last order; VIP means
+    at least 12 months and more than 5000 in sales, Regular at least 12 months with
+    less, New anything shorter. Facts without a customer key or order date are left out.
+    Per-customer totals are partially aggregated before their shuffle.
+    """
+    per_customer = (
+        fact.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("customer_key")
+        .agg(
+            F.min("order_date").alias("first_order"),
+            F.max("order_date").alias("last_order"),
+            F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("spend"),
+        )
+    )
+    lifespan = F.floor(F.months_between("last_order", "first_order")).cast("int")
+    segment = (
+        F.when((lifespan >= SEGMENT_LIFESPAN_MONTHS) & (F.col("spend") > SEGMENT_SPEND), "VIP")
+        .when(lifespan >= SEGMENT_LIFESPAN_MONTHS, "Regular")
+        .otherwise("New")
+    )
+    return per_customer.groupBy(segment.alias("segment")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("spend").cast("bigint").alias("sales_amount")
+    )
+
+
 def first_sales_lines(raw_sales: DataFrame, n: int = 5) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in qj.RAW_SALES_COLUMNS]
     return preview_rows(raw_sales.select(*qj.RAW_SALES_COLUMNS), order, n)
@@ -165,6 +231,21 @@ def fact_orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return qj.fact_orphans(fact)
 
 
+def yearly_sales_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, _, products = wj.published_fact(spark, source_dir)
+    return yearly_sales_growth_by_category(fact, products)
+
+
+def monthly_running_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, _, _ = wj.published_fact(spark, source_dir)
+    return monthly_running_sales(fact)
+
+
+def customer_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, _, _ = wj.published_fact(spark, source_dir)
+    return customer_segments(fact)
+
+
 def preview_sales_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_sales_lines(read_table(spark, source_dir, "crm_sales_details"))
 
@@ -236,3 +317,42 @@ ORDER BY sls_ord_num NULLS FIRST, sls_prd_key NULLS FIRST, sls_cust_id NULLS FIR
          sls_price NULLS FIRST
 LIMIT 5
 """
+
+YEARLY_SALES_GROWTH_SQL = wj.GOLD_CTES + """,
+y AS (
+  SELECT p.category, year(f.order_date) AS order_year, sum(f.sales_amount) AS sales_amount
+  FROM fact f LEFT JOIN dim_products p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
+SELECT category, CAST(order_year AS INTEGER) AS order_year, CAST(sales_amount AS BIGINT) AS sales_amount,
+       CAST(lag(sales_amount) OVER (PARTITION BY category ORDER BY order_year) AS BIGINT) AS previous_sales,
+       round((sales_amount - lag(sales_amount) OVER (PARTITION BY category ORDER BY order_year)) * 100.0
+             / NULLIF(lag(sales_amount) OVER (PARTITION BY category ORDER BY order_year), 0), 2) AS growth_pct
+FROM y
+"""
+
+MONTHLY_RUNNING_SALES_SQL = wj.GOLD_CTES + """,
+m AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sum(sales_amount) AS sales_amount,
+         count(DISTINCT order_number) AS orders
+  FROM fact WHERE order_date IS NOT NULL GROUP BY 1)
+SELECT month, CAST(sales_amount AS BIGINT) AS sales_amount, CAST(orders AS BIGINT) AS orders,
+       CAST(sum(sales_amount) OVER (PARTITION BY year(month) ORDER BY month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_sales
+FROM m
+"""
+
+CUSTOMER_SEGMENTS_SQL = wj.GOLD_CTES + """,
+c AS (
+  SELECT customer_key, min(order_date) AS first_order, max(order_date) AS last_order,
+         coalesce(sum(sales_amount), 0) AS spend
+  FROM fact WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1),
+s AS (
+  SELECT *, (year(last_order) - year(first_order)) * 12 + month(last_order) - month(first_order)
+            - CASE WHEN day(last_order) < day(first_order)
+                        AND last_order != last_day(last_order) THEN 1 ELSE 0 END AS lifespan
+  FROM c)
+SELECT CASE WHEN lifespan >= 12 AND spend > 5000 THEN 'VIP' WHEN lifespan >= 12 THEN 'Regular' ELSE 'New' END
+         AS segment,
+       CAST(count(*) AS BIGINT) AS customers, CAST(sum(spend) AS BIGINT) AS sales_amount
+FROM s GROUP BY 1
+"""

@@ -60,3 +60,7 @@ def test_store_all_results(spark, small):
     assert out["pizza_top5_by_revenue"] <= 5
     again = {r["result_name"]: r["result_rows"] for r in oa.order_analytics_job(spark, small).collect()}
     assert again == out
+
+
+def test_orders_by_hour_matches_expected_sql(spark, sf):
+    assert_same(oa.orders_by_hour_job(spark, sf), sf, oa.ORDERS_BY_HOUR_SQL)

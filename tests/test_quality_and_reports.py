@@ -41,3 +41,15 @@ def test_quality_report_counts_each_check(spark, sf):
     assert len(report) == 10
     for name, df in qj.all_checks(qj.RawSources(spark, sf)).items():
         assert report[name] == (df.count(), df.count() == 0)
+
+
+ADDED = [
+    (rp.yearly_sales_growth_job, rp.YEARLY_SALES_GROWTH_SQL),
+    (rp.monthly_running_sales_job, rp.MONTHLY_RUNNING_SALES_SQL),
+    (rp.customer_segments_job, rp.CUSTOMER_SEGMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ADDED, ids=[j.__name__ for j, _ in ADDED])
+def test_gold_analyses_match_expected_sql(spark, sf, job, sql):
+    assert_same(job(spark, sf), sf, sql)
