@@ -130,14 +130,28 @@ def spend_by_demographic(activity: DataFrame, holders: DataFrame, attributes: Se
 
 
 def risk_by_segment(activity: DataFrame, holders: DataFrame, segments: Sequence[str] = ("card_category", "customer_job")) -> DataFrame:
-    """Delinquency rate and mean utilisation per segment (activity rows joined to their holder)."""
-    holder_cols = [c for c in segments if c in holders.columns and c not in activity.columns]
-    joined = activity.join(holders.select("client_num", *holder_cols), "client_num", "left")
+    """Delinquency rate and mean utilisation per segment over all activity rows.
+
+    Segments may come from the activity (card category) or the holder (job). Activity
+    is first reduced to one row per (client, activity segments) with sums and counts,
+    so a client with a large share of rows crosses the join as one row per task; the
+    rates are then ratios of summed sums, equal to means over the original rows.
+    """
+    activity_segments = [c for c in segments if c in activity.columns]
+    holder_segments = [c for c in segments if c not in activity.columns]
+    per_client = activity.groupBy("client_num", *activity_segments).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("delinquent_acc").cast("double")).alias("delinquent"),
+        F.count("delinquent_acc").alias("delinquent_n"),
+        F.sum(F.col("avg_utilization_ratio").cast("double")).alias("utilisation"),
+        F.count("avg_utilization_ratio").alias("utilisation_n"),
+    )
+    joined = per_client.join(holders.select("client_num", *holder_segments), "client_num", "left")
     return joined.groupBy(*segments).agg(
-        F.count(F.lit(1)).alias("account_weeks"),
+        F.sum("rows").alias("account_weeks"),
         F.count_distinct("client_num").alias("customers"),
-        F.avg(F.col("delinquent_acc").cast("double")).alias("delinquency_rate"),
-        F.avg(F.col("avg_utilization_ratio").cast("double")).alias("mean_utilisation"),
+        F.try_divide(F.sum("delinquent"), F.sum("delinquent_n")).alias("delinquency_rate"),
+        F.try_divide(F.sum("utilisation"), F.sum("utilisation_n")).alias("mean_utilisation"),
     )
 
 
