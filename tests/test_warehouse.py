@@ -138,3 +138,11 @@ def test_hot_history_path_gives_the_same_end_dates(spark, sf):
     by_window = sorted_rows(wh.with_validity(rows))
     by_positions = sorted_rows(wh.with_validity(rows, hot_history_rows=1))
     assert by_window == by_positions
+
+
+def test_restart_after_a_stop_gives_the_same_tables(spark, small):
+    clean = sorted(wj.warehouse_refresh_job(spark, small).collect())
+    wh.load_bronze(spark, wh.source_paths(small), "parquet", None)
+    wh.load_silver(spark)
+    restarted = sorted(wj.warehouse_refresh_job(spark, small).collect())
+    assert restarted == clean
