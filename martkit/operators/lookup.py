@@ -56,3 +56,28 @@ def map_lookup(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, valu
     """
     small = bounded_broadcast(lookup.select(F.col(lookup_key).alias("__lk"), F.col(value)))
     return df.join(small, F.col(key) == F.col("__lk"), "left").drop("__lk")
+
+
+NULL_KEY_SPREAD = 1 << 20
+
+
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``left_key == right_key``, with null keys spread.
+
+    In a shuffle join every null key hashes to the same partition, so a large share of
+    rows without a key would land in one task. Here both sides join on the pair
+    (key is null, key or salt): a left row with a null key carries a salt taken from a
+    hash of the whole row, which spreads such rows over all partitions, and because the
+    first half of its pair is true it never matches a right row. Non-null keys behave
+    exactly as in a plain equi-join; null right keys match nothing, as before.
+    """
+    key_type = left.schema[left_key].dataType
+    lk = F.col(left_key)
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(NULL_KEY_SPREAD)).cast(key_type)
+    left_keyed = left.withColumn(
+        "__jk", F.struct(lk.isNull().alias("n"), F.when(lk.isNull(), salt).otherwise(lk).alias("v"))
+    )
+    right_keyed = right.withColumn(
+        "__rjk", F.struct(F.lit(False).alias("n"), F.col(right_key).cast(key_type).alias("v"))
+    )
+    return left_keyed.join(right_keyed, F.col("__jk") == F.col("__rjk"), "left").drop("__jk", "__rjk")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.operators.lookup import bounded_broadcast
+from martkit.operators.lookup import bounded_broadcast, left_join_spreading_nulls
 from martkit.operators.relational import preview_rows
 from martkit.plans import quality_jobs as qj
 from martkit.plans import warehouse as wh
@@ -60,7 +60,7 @@ def hot_product_share(sales: DataFrame) -> DataFrame:
 
 def sales_by_country_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
     dim = customers.select(F.col("customer_key").alias("__ck"), "country")
-    joined = fact.join(dim, F.col("customer_key") == F.col("__ck"), "left")
+    joined = left_join_spreading_nulls(fact, dim, "customer_key", "__ck")
     return joined.groupBy("country", F.year("order_date").alias("order_year")).agg(
         F.sum("sales_amount").alias("sales_amount"),
         F.sum("quantity").alias("quantity"),

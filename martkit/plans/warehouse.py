@@ -34,7 +34,7 @@ from martkit.functions.cleanse import (
     strip_prefix,
     timestamp_literal,
 )
-from martkit.operators.lookup import bounded_broadcast
+from martkit.operators.lookup import bounded_broadcast, left_join_spreading_nulls
 from martkit.operators.windows import HOT_HISTORY_ROWS, assign_surrogate_key, keep_latest, with_next_start
 from martkit.sources.catalog import create_namespace, ensure_table, replace_table, row_count, truncate_reload
 from martkit.sources.readers import read_table, read_typed_source, table_path
@@ -211,9 +211,9 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     """
     demo = demographics.select(F.col("cid").alias("__demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("__loc_cid"), "cntry")
+    with_demo = left_join_spreading_nulls(customers, demo, "cst_key", "__demo_cid")
     joined = (
-        customers.join(demo, F.col("cst_key") == F.col("__demo_cid"), "left")
-        .join(loc, F.col("cst_key") == F.col("__loc_cid"), "left")
+        left_join_spreading_nulls(with_demo, loc, "cst_key", "__loc_cid")
         .select(
             F.col("cst_id").alias("customer_id"),
             F.col("cst_key").alias("customer_number"),
@@ -279,13 +279,13 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, keep
     is broadcast when a bounded count shows it is small (one product number carries a
     large share of lines, so a shuffle join on it would skew); the customer dimension
     grows with the data and is left to the planner, whose adaptive execution splits
-    skewed partitions.
+    skewed partitions, and lines without a customer id are spread rather than hashed
+    to one partition.
     """
     prod = bounded_broadcast(products.select(F.col("product_number").alias("__pn"), "product_key"))
     cust = customers.select(F.col("customer_id").alias("__cid"), "customer_key")
-    joined = sales.join(prod, F.col("sls_prd_key") == F.col("__pn"), "left").join(
-        cust, F.col("sls_cust_id") == F.col("__cid"), "left"
-    )
+    with_product = sales.join(prod, F.col("sls_prd_key") == F.col("__pn"), "left")
+    joined = left_join_spreading_nulls(with_product, cust, "sls_cust_id", "__cid")
     cols = [
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
