@@ -21,6 +21,7 @@ def test_matches_expected_sql(spark, sf, job, sql):
 
 
 def _rows(spark):
+    # Made-up regional sales rows for the test, with nulls and a ship date before the order.
     return db.with_row_measures(
         spark.createDataFrame(
             [

@@ -58,6 +58,7 @@ def test_rematch_takes_over_and_json_readers(spark):
 
 
 def test_batting_flag_and_names(spark):
+    # Made-up innings for the test; the names carry deliberately corrupted characters.
     batting = spark.createDataFrame(
         [
             (
@@ -83,6 +84,7 @@ def test_batting_flag_and_names(spark):
 
 
 def test_csv_keeps_empty_fields_and_quotes_commas(spark):
+    # Made-up match fields for the test.
     out = os.path.join(tempfile.mkdtemp(prefix="csv-out-"), "dim")
     df = spark.createDataFrame([("Feb 20, 2019", "", " padded ")], "matchDate string, margin string, ground string")
     assert write_csv(df.coalesce(1), out) == 1

@@ -34,6 +34,7 @@ def test_count_is_not_sum(spark):
 
 
 def test_kpis_on_odd_rows(spark):
+    # Made-up order lines for the test, with nulls.
     lines = spark.createDataFrame(
         [(1, 3, "10.00"), (1, 1, "5.00"), (2, None, None), (None, 2, "1.005")],
         "order_id bigint, quantity bigint, total_price string",

@@ -64,6 +64,7 @@ SALES_REPAIR = [
 
 
 def test_sales_repair_truth_table(spark):
+    # Made-up order lines for the test, one per repair case above.
     raw = spark.createDataFrame(
         [("SO1", "P", 1, 20230228, 20230230, 0, s, q, p) for s, q, p, _, _ in SALES_REPAIR],
         "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt bigint, sls_ship_dt bigint, "
@@ -76,6 +77,7 @@ def test_sales_repair_truth_table(spark):
 
 
 def test_customer_rules(spark):
+    # Made-up customer rows for the test: padded names, mixed-case codes, null ids.
     raw = spark.createDataFrame(
         [
             (10, "K1", " Ann ", "x", "m", " f", dt.date(2020, 1, 1)),
@@ -95,6 +97,7 @@ def test_customer_rules(spark):
 
 
 def test_validity_histories_are_separate(spark):
+    # Made-up product versions for the test.
     raw = spark.createDataFrame(
         [
             (1, "AA-BB-X", dt.datetime(2020, 1, 1), dt.datetime(2000, 1, 1)),
@@ -111,6 +114,7 @@ def test_validity_histories_are_separate(spark):
 
 
 def test_first_key_drop_rules(spark):
+    # Made-up customers and ERP rows for the test.
     cust = spark.createDataFrame(
         [(None, "K0", "n/a"), (10, "K10", "Male"), (11, "K11", "n/a")], "cst_id bigint, cst_key string, cst_gndr string"
     ).select("cst_id", "cst_key", F.lit("a").alias("cst_firstname"), F.lit("b").alias("cst_lastname"),
