@@ -16,6 +16,7 @@ Each page is one scan and one aggregation (see ``martkit.operators.crossfilter``
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from martkit.functions.cleanse import day_span, profit
 from martkit.operators.crossfilter import Measure, Selection, Sheet, count_of, evaluate_page, mean_of, sum_of, with_share
 from martkit.operators.relational import long_format
 from martkit.session import output_path
-from martkit.sources.catalog import row_count, store_result
+from martkit.sources.catalog import create_namespace, row_count, store_result
 from martkit.sources.readers import read_table, read_utf16_tsv
 from martkit.sources.schemas import SALES_FEED_COLUMNS
 from martkit.sources.writers import write_partitioned_extract
@@ -155,16 +156,22 @@ def refresh_dashboard(feed: DataFrame, extract_path: str, namespace: str = "dash
         "revenue": revenue_trend(rows),
         "items": items_page(rows),
     }
-    report: list[tuple[str, int]] = []
-    for page, df in pages.items():
+    sheets_of = {"overview": overview_sheets, "executive": executive_sheets, "items": items_sheets}
+
+    def store(item):
+        page, df = item
         table = store_result(df, namespace, f"page_{page}")
-        stored = spark.table(table)
         if page == "revenue":
-            report.append(("revenue_trend", row_count(spark, table)))
-            continue
-        sheet_names = [s.name for s in {"overview": overview_sheets, "executive": executive_sheets, "items": items_sheets}[page]()]
+            return [("revenue_trend", row_count(spark, table))]
+        stored = spark.table(table)
         counts = {r["sheet"]: r["rows"] for r in stored.groupBy("sheet").agg(F.count(F.lit(1)).alias("rows")).collect()}
-        report += [(name, int(counts.get(name, 0))) for name in sheet_names]
+        return [(s.name, int(counts.get(s.name, 0))) for s in sheets_of[page]()]
+
+    # Pages are independent jobs over the same extract; storing them together keeps
+    # every executor slot busy.
+    create_namespace(spark, namespace)
+    with ThreadPoolExecutor(max_workers=len(pages)) as pool:
+        report = [row for rows in pool.map(store, pages.items()) for row in rows]
     return spark.createDataFrame(report, "sheet string, rows bigint")
 
 

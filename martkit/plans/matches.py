@@ -9,6 +9,8 @@ the last match between two teams wins.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +118,13 @@ def documents_to_csv(src: MatchSources, out_dir: str) -> DataFrame:
         "fact_bowling_summary": bowling_fact(src.bowling, lookup),
         "dim_players": players_dim(src.players),
     }
-    report = [(name, write_csv(df, f"{out_dir.rstrip('/')}/{name}")) for name, df in outputs.items()]
+    def write(item):
+        name, df = item
+        return name, write_csv(df, f"{out_dir.rstrip('/')}/{name}")
+
+    # Four independent writes, submitted together so their tasks share the executors.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        report = list(pool.map(write, outputs.items()))
     return spark.createDataFrame(report, "output_name string, rows bigint")
 
 

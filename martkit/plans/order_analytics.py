@@ -10,15 +10,18 @@ Column names of the order-lines input: ``order_id``, ``order_date``, ``quantity`
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.ranking import ranked
 from martkit.operators.windows import percent_of_total
-from martkit.sources.catalog import row_count, store_result
+from martkit.sources.catalog import create_namespace, row_count, store_result
 from martkit.sources.readers import read_table
 
 MONEY = "decimal(18,2)"
+CONCURRENT_JOBS = 4
 SKETCH_LG_K = 14  # 2^14 buckets: about 0.8% standard error once the sketch leaves its exact modes
 
 
@@ -154,10 +157,16 @@ def store_order_analytics(lines: DataFrame, namespace: str = "analytics") -> Dat
     not fit in executor memory for very large order histories.
     """
     spark = lines.sparkSession
-    report = []
-    for name, build in RESULTS:
-        table = store_result(build(lines), namespace, name)
-        report.append((name, row_count(spark, table)))
+
+    def store(item):
+        name, build = item
+        return name, row_count(spark, store_result(build(lines), namespace, name))
+
+    # The results are small, independent jobs: submitting them together keeps all
+    # executor slots busy instead of running one small job at a time.
+    create_namespace(spark, namespace)
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        report = list(pool.map(store, RESULTS))
     return spark.createDataFrame(report, "result_name string, result_rows bigint")
 
 

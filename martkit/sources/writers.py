@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ def write_csv(df: DataFrame, path: str) -> int:
     and fields holding the separator or quotes are quoted with doubled quotes. The
     output is a folder of part files, one per task.
     """
-    obs = Observation("csv_rows")
+    obs = Observation(f"csv_rows_{uuid.uuid4().hex}")
     (
         df.observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite")
@@ -36,7 +38,7 @@ def write_partitioned_extract(df: DataFrame, path: str, partition_col: str) -> i
     funnelling a hot value through one task. Null values land in Spark's default
     partition. Returns the rows written.
     """
-    obs = Observation("extract_rows")
+    obs = Observation(f"extract_rows_{uuid.uuid4().hex}")
     (
         df.hint("rebalance", partition_col)
         .observe(obs, F.count(F.lit(1)).alias("rows"))
