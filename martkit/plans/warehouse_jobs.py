@@ -70,7 +70,10 @@ class SilverFrames:
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = wh.DEFAULT_AS_OF):
         load_ts = dt.datetime.now()
-        raw = lambda n: _raw(spark, source_dir, n)  # a small accessor over the source folder
+
+        def raw(name: str) -> DataFrame:
+            return _raw(spark, source_dir, name)
+
         self.customers = wh.silver_customers(raw("crm_cust_info"), load_ts)
         self.products = wh.silver_products(raw("crm_prd_info"), load_ts)
         self.sales = wh.silver_sales(raw("crm_sales_details"), load_ts)
