@@ -279,3 +279,18 @@ SELECT column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
   UNION ALL SELECT 'order_priority', order_priority FROM world_sales)
 WHERE value IS NOT NULL GROUP BY 1, 2
 """
+
+_PAGE_SHEETS = {
+    "overview": ("kpi_profit", "kpi_revenue", "kpi_ship_days", "kpi_units", "profit_by_country", "profit_by_region"),
+    "executive": ("revenue_by_channel", "orders_by_year", "shipments_by_year", "orders_by_priority"),
+    "items": ("revenue_by_item", "profit_by_item", "cost_by_item", "orders_by_item"),
+}
+_PAGE_SQL = {"overview": OVERVIEW_SQL, "executive": EXECUTIVE_SQL, "items": ITEMS_SQL}
+DASHBOARD_REFRESH_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{sheet}' AS sheet, CAST((SELECT count(*) FROM ({_PAGE_SQL[page]}) p WHERE p.sheet = '{sheet}') AS BIGINT) AS rows"
+        for page, sheets in _PAGE_SHEETS.items()
+        for sheet in sheets
+    ]
+    + [f"SELECT 'revenue_trend', CAST(count(*) AS BIGINT) FROM ({REVENUE_TREND_SQL})"]
+)

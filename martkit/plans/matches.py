@@ -228,3 +228,13 @@ SELECT batsmanName, teamInnings, CAST(innings AS BIGINT) AS innings, CAST(runs A
        CASE WHEN balls != 0 THEN CAST(runs AS DOUBLE) * 100.0 / balls END AS strike_rate
 FROM g
 """
+
+DOCUMENTS_TO_CSV_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS output_name, CAST(count(*) AS BIGINT) AS rows FROM ({sql})"
+    for name, sql in (
+        ("dim_match_summary", MATCH_SUMMARY_DIM_SQL),
+        ("fact_batting_summary", BATTING_FACT_SQL),
+        ("fact_bowling_summary", BOWLING_FACT_SQL),
+        ("dim_players", PLAYERS_DIM_SQL),
+    )
+)

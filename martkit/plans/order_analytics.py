@@ -299,3 +299,22 @@ TOP5_BY_QUANTITY_SQL = _ranked_sql("CAST(COUNT(quantity) AS BIGINT)", "quantity"
 BOTTOM5_BY_QUANTITY_SQL = _ranked_sql("CAST(COUNT(quantity) AS BIGINT)", "quantity", False)
 TOP5_BY_ORDERS_SQL = _ranked_sql("CAST(COUNT(DISTINCT order_id) AS BIGINT)", "orders", True)
 BOTTOM5_BY_ORDERS_SQL = _ranked_sql("CAST(COUNT(DISTINCT order_id) AS BIGINT)", "orders", False)
+
+_RESULT_SQL = {
+    "pizza_kpis": KPIS_SQL,
+    "pizza_orders_by_weekday": ORDERS_BY_WEEKDAY_SQL,
+    "pizza_orders_by_month": ORDERS_BY_MONTH_SQL,
+    "pizza_revenue_share_by_category": REVENUE_SHARE_BY_CATEGORY_SQL,
+    "pizza_revenue_share_by_size": REVENUE_SHARE_BY_SIZE_SQL,
+    "pizza_quantity_count_by_category": QUANTITY_COUNT_BY_CATEGORY_SQL,
+    "pizza_top5_by_revenue": TOP5_BY_REVENUE_SQL,
+    "pizza_bottom5_by_revenue": BOTTOM5_BY_REVENUE_SQL,
+    "pizza_top5_by_quantity": TOP5_BY_QUANTITY_SQL,
+    "pizza_bottom5_by_quantity": BOTTOM5_BY_QUANTITY_SQL,
+    "pizza_top5_by_orders": TOP5_BY_ORDERS_SQL,
+    "pizza_bottom5_by_orders": BOTTOM5_BY_ORDERS_SQL,
+}
+ORDER_ANALYTICS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS result_name, CAST(count(*) AS BIGINT) AS result_rows FROM ({sql})"
+    for name, sql in _RESULT_SQL.items()
+)

@@ -266,3 +266,42 @@ FROM fact
 """
 
 GOLD_CTES = _GOLD_CTES
+
+
+def _count_sql(label_sql: str, body: str) -> str:
+    return f"SELECT {label_sql}, CAST(count(*) AS BIGINT) FROM ({body})"
+
+
+_SOURCES = (
+    "crm_cust_info",
+    "crm_prd_info",
+    "crm_sales_details",
+    "erp_cust_az12",
+    "erp_loc_a101",
+    "erp_px_cat_g1v2",
+)
+_SILVER_SQL = {
+    "crm_cust_info": SILVER_CUSTOMERS_SQL,
+    "crm_prd_info": SILVER_PRODUCTS_SQL,
+    "crm_sales_details": SILVER_SALES_SQL,
+    "erp_cust_az12": SILVER_DEMOGRAPHICS_SQL,
+    "erp_loc_a101": SILVER_LOCATIONS_SQL,
+    "erp_px_cat_g1v2": SILVER_CATEGORIES_SQL,
+}
+_GOLD_SQL = {
+    "dim_customers": GOLD_DIM_CUSTOMERS_SQL,
+    "dim_products": GOLD_DIM_PRODUCTS_SQL,
+    "fact_sales": GOLD_FACT_SALES_SQL,
+}
+
+LOAD_BRONZE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_loaded FROM {t}" for t in _SOURCES
+)
+LOAD_SILVER_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_written FROM ({sql})" for t, sql in _SILVER_SQL.items()
+)
+WAREHOUSE_REFRESH_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in _SOURCES]
+    + [f"SELECT 'silver', '{t}', CAST(count(*) AS BIGINT) FROM ({sql})" for t, sql in _SILVER_SQL.items()]
+    + [f"SELECT 'gold', '{t}', CAST(count(*) AS BIGINT) FROM ({sql})" for t, sql in _GOLD_SQL.items()]
+)
