@@ -38,9 +38,13 @@ def _write(df: DataFrame, path: str, dynamic: bool) -> None:
 
 
 def _touched_rows(spark: SparkSession, path: str, incoming: DataFrame) -> DataFrame:
-    """Stored rows of the buckets that ``incoming`` touches (at most ``KEY_BUCKETS`` keys to broadcast)."""
-    touched = incoming.select(BUCKET).distinct()
-    return spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+    """Stored rows of the buckets that ``incoming`` touches.
+
+    The touched bucket numbers (at most ``KEY_BUCKETS`` values) are fetched first and
+    used as a literal partition filter, so only those bucket folders are listed and read.
+    """
+    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    return spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
 
 
 def _frozen(df: DataFrame) -> DataFrame:
