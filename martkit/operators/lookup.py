@@ -61,16 +61,26 @@ def map_lookup(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, valu
 NULL_KEY_SPREAD = 1 << 20
 
 
-def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def left_join_spreading_nulls(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
     """``left`` left-joined to ``right`` on ``left_key == right_key``, with null keys spread.
 
-    In a shuffle join every null key hashes to the same partition, so a large share of
-    rows without a key would land in one task. Here both sides join on the pair
+    If a bounded count shows ``right`` is small, it is broadcast and the join is a plain
+    equi-join: nothing is shuffled, so null keys cannot pile up anywhere. Otherwise, in
+    a shuffle join every null key would hash to the same partition, so a large share of
+    rows without a key would land in one task. Both sides then join on the pair
     (key is null, key or salt): a left row with a null key carries a salt taken from a
     hash of the whole row, which spreads such rows over all partitions, and because the
     first half of its pair is true it never matches a right row. Non-null keys behave
     exactly as in a plain equi-join; null right keys match nothing, as before.
     """
+    if right.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), "left")
     key_type = left.schema[left_key].dataType
     lk = F.col(left_key)
     salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(NULL_KEY_SPREAD)).cast(key_type)
