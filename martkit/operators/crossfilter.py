@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An aggregate built from a (possibly null-guarded) input: (input column, guarded column) -> aggregate.
+# Builds an aggregate from a measure column already guarded by its sheet's filter.
 Aggregate = Callable[[Column], Column]
 
 

@@ -37,7 +37,7 @@ from martkit.functions.cleanse import (
 from martkit.operators.lookup import bounded_broadcast, left_join_spreading_nulls
 from martkit.operators.windows import HOT_HISTORY_ROWS, assign_surrogate_key, keep_latest, with_next_start
 from martkit.sources.catalog import create_namespace, ensure_table, replace_table, row_count, truncate_reload
-from martkit.sources.readers import read_table, read_typed_source, table_path
+from martkit.sources.readers import read_typed_source, table_path
 from martkit.sources.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS, WAREHOUSE_SOURCES
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
