@@ -30,8 +30,15 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the reliable checkpoint directory, setting it only when the session has none."""
-    sc = spark.sparkContext
+    """Return the reliable checkpoint directory, setting it only when the session has none.
+
+    Spark Connect sessions expose no SparkContext; there the server's
+    ``spark.checkpoint.dir`` setting applies and is returned as is.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return spark.conf.get("spark.checkpoint.dir", None) or ""
     current = sc.getCheckpointDir()
     if current:
         return current
