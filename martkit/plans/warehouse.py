@@ -36,7 +36,7 @@ from martkit.functions.cleanse import (
 )
 from martkit.operators.lookup import bounded_broadcast, left_join_spreading_nulls
 from martkit.operators.windows import HOT_HISTORY_ROWS, assign_surrogate_key, keep_latest, with_next_start
-from martkit.sources.catalog import create_namespace, ensure_table, replace_table, row_count, truncate_reload
+from martkit.sources.catalog import create_namespace, ensure_table, reload_counted, replace_counted
 from martkit.sources.readers import read_typed_source, table_path
 from martkit.sources.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS, WAREHOUSE_SOURCES
 
@@ -337,7 +337,10 @@ def _run_layer(
     steps: list[tuple[str, Callable[[], str]]],
     audit: LoadAudit | None,
 ) -> dict[str, int]:
-    """Run each (table, load) step in order; record each, stop the layer at the first failure."""
+    """Run each (table, load) step in order; record each, stop the layer at the first failure.
+
+    Each load returns (stored table, rows written).
+    """
     counts: dict[str, int] = {}
     batch_start = dt.datetime.now()
     t0 = time.monotonic()
@@ -346,8 +349,7 @@ def _run_layer(
             started = dt.datetime.now()
             s0 = time.monotonic()
             try:
-                stored = load()
-                counts[table] = row_count(spark, stored)
+                _, counts[table] = load()
             except Exception:
                 if audit:
                     audit.record(layer, table, "failed", None, started, time.monotonic() - s0)
@@ -382,7 +384,7 @@ def load_bronze(
     steps = [
         (
             name,
-            (lambda n=name: truncate_reload(read_typed_source(spark, sources[n], BRONZE_SCHEMAS[n], fmt), namespace, n, BRONZE_SCHEMAS[n])),
+            (lambda n=name: reload_counted(read_typed_source(spark, sources[n], BRONZE_SCHEMAS[n], fmt), namespace, n, BRONZE_SCHEMAS[n])),
         )
         for name in WAREHOUSE_SOURCES
     ]
@@ -405,7 +407,7 @@ def load_silver(
         (
             name,
             (
-                lambda n=name: replace_table(
+                lambda n=name: replace_counted(
                     builders[n](spark.table(f"`{source_namespace}`.`{n}`")), namespace, n, SILVER_SCHEMAS[n]
                 )
             ),
@@ -434,15 +436,15 @@ def build_gold(spark: SparkSession, silver_namespace: str = "silver", namespace:
     products = dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2"))
     counts = {}
     for name, df in (("dim_customers", customers), ("dim_products", products)):
-        counts[name] = row_count(spark, _store(df, namespace, name))
+        counts[name] = _store(df, namespace, name)
     fact = fact_sales(s("crm_sales_details"), spark.table(f"`{namespace}`.`dim_products`"), spark.table(f"`{namespace}`.`dim_customers`"))
-    counts["fact_sales"] = row_count(spark, _store(fact, namespace, "fact_sales"))
+    counts["fact_sales"] = _store(fact, namespace, "fact_sales")
     return counts
 
 
-def _store(df: DataFrame, namespace: str, name: str) -> str:
+def _store(df: DataFrame, namespace: str, name: str) -> int:
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return replace_table(df, namespace, name, ddl)
+    return replace_counted(df, namespace, name, ddl)[1]
 
 
 def source_paths(source_dir: str) -> dict[str, str]:

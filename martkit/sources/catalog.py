@@ -8,7 +8,10 @@ atomically per write: a failed write leaves the previous content in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.session import output_path
 from martkit.sources.schemas import struct_of
@@ -44,25 +47,39 @@ def create_layers(spark: SparkSession, layers: dict[str, dict[str, str]]) -> Non
             ensure_table(spark, namespace, table, ddl)
 
 
-def truncate_reload(df: DataFrame, namespace: str, table: str, ddl: str) -> str:
-    """Replace all rows of a table while keeping its declared schema.
+def reload_counted(df: DataFrame, namespace: str, table: str, ddl: str) -> tuple[str, int]:
+    """Replace all rows of a table, keeping its declared schema; return (name, rows written).
 
     Columns are matched by position after selecting the declared names, so a source
-    with extra or reordered columns cannot silently shift values.
+    with extra or reordered columns cannot silently shift values. The row count is
+    observed during the write itself, so no second job reads the table back.
     """
     spark = df.sparkSession
     name = ensure_table(spark, namespace, table, ddl)
     cols = [f.name for f in struct_of(ddl).fields]
-    df.select(*[f"`{c}`" for c in cols]).write.insertInto(name, overwrite=True)
-    return name
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    df.select(*[f"`{c}`" for c in cols]).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(
+        name, overwrite=True
+    )
+    return name, int(obs.get.get("rows", 0))
 
 
-def replace_table(df: DataFrame, namespace: str, table: str, ddl: str) -> str:
-    """Drop a table if present, recreate it with a new schema, and load ``df`` into it."""
+def truncate_reload(df: DataFrame, namespace: str, table: str, ddl: str) -> str:
+    """Replace all rows of a table while keeping its declared schema; return its name."""
+    return reload_counted(df, namespace, table, ddl)[0]
+
+
+def replace_counted(df: DataFrame, namespace: str, table: str, ddl: str) -> tuple[str, int]:
+    """Drop a table if present, recreate it with a new schema and load ``df``; return (name, rows)."""
     spark = df.sparkSession
     create_namespace(spark, namespace)
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
-    return truncate_reload(df, namespace, table, ddl)
+    return reload_counted(df, namespace, table, ddl)
+
+
+def replace_table(df: DataFrame, namespace: str, table: str, ddl: str) -> str:
+    """Drop a table if present, recreate it with a new schema, and load ``df`` into it."""
+    return replace_counted(df, namespace, table, ddl)[0]
 
 
 def store_result(df: DataFrame, namespace: str, table: str) -> str:
