@@ -112,3 +112,68 @@ def _metric(metric: str, column: str | None, value: Column | None, count: Column
         (value if value is not None else F.lit(None)).cast("string").alias("value"),
         (count if count is not None else F.lit(None)).cast("bigint").alias("count"),
     )
+
+
+# Column types of the profiled tables, as Spark reads them (used by the expected-result SQL).
+_MATCH_ENTRY = (
+    "struct<team1:string,team2:string,winner:string,margin:string,ground:string,matchDate:string,scorecard:string>"
+)
+_BATTING_ENTRY = (
+    "struct<match:string,teamInnings:string,battingPos:string,batsmanName:string,runs:string,balls:string,"
+    "4s:string,6s:string,SR:string,dismissal:string>"
+)
+_BOWLING_ENTRY = (
+    "struct<match:string,bowlingTeam:string,bowlerName:string,overs:string,maiden:string,runs:string,"
+    "wickets:string,economy:string,0s:string,4s:string,6s:string,wides:string,noBalls:string>"
+)
+PROFILED_COLUMN_TYPES = {
+    "crm_cust_info": [
+        ("cst_id", "bigint"), ("cst_key", "string"), ("cst_firstname", "string"), ("cst_lastname", "string"),
+        ("cst_marital_status", "string"), ("cst_gndr", "string"), ("cst_create_date", "date"),
+    ],
+    "crm_prd_info": [
+        ("prd_id", "bigint"), ("prd_key", "string"), ("prd_nm", "string"), ("prd_cost", "bigint"),
+        ("prd_line", "string"), ("prd_start_dt", "timestamp_ntz"), ("prd_end_dt", "timestamp_ntz"),
+    ],
+    "crm_sales_details": [
+        ("sls_ord_num", "string"), ("sls_prd_key", "string"), ("sls_cust_id", "bigint"), ("sls_order_dt", "bigint"),
+        ("sls_ship_dt", "bigint"), ("sls_due_dt", "bigint"), ("sls_sales", "bigint"), ("sls_quantity", "bigint"),
+        ("sls_price", "bigint"),
+    ],
+    "erp_cust_az12": [("cid", "string"), ("bdate", "date"), ("gen", "string")],
+    "erp_loc_a101": [("cid", "string"), ("cntry", "string")],
+    "erp_px_cat_g1v2": [("id", "string"), ("cat", "string"), ("subcat", "string"), ("maintenance", "string")],
+    "pizza_sales": [
+        ("pizza_id", "bigint"), ("order_id", "bigint"), ("pizza_name_id", "string"), ("quantity", "bigint"),
+        ("order_date", "date"), ("order_time", "string"), ("unit_price", "decimal(18,2)"),
+        ("total_price", "decimal(18,2)"), ("pizza_size", "string"), ("pizza_category", "string"),
+        ("pizza_ingredients", "string"), ("pizza_name", "string"),
+    ],
+    "world_sales": [
+        ("region", "string"), ("country", "string"), ("item_type", "string"), ("sales_channel", "string"),
+        ("order_priority", "string"), ("order_date", "date"), ("order_id", "bigint"), ("ship_date", "date"),
+        ("units_sold", "bigint"), ("total_revenue", "double"), ("total_cost", "double"),
+    ],
+    "match_results": [("seq", "bigint"), ("matchSummary", f"array<{_MATCH_ENTRY}>")],
+    "batting_summary": [("seq", "bigint"), ("battingSummary", f"array<{_BATTING_ENTRY}>")],
+    "bowling_summary": [("seq", "bigint"), ("bowlingSummary", f"array<{_BOWLING_ENTRY}>")],
+    "player_info": [
+        ("name", "string"), ("team", "string"), ("battingStyle", "string"), ("bowlingStyle", "string"),
+        ("playingRole", "string"), ("description", "string"),
+    ],
+}
+
+
+def _missing_sql(col: str, dtype: str) -> str:
+    if dtype == "double":
+        return f'count(*) FILTER (WHERE "{col}" IS NULL OR isnan("{col}"))'
+    return f'count(*) FILTER (WHERE "{col}" IS NULL)'
+
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{dtype}' AS data_type, "
+    f"CAST(count(*) - {_missing_sql(c, dtype)} AS BIGINT) AS non_null, CAST({_missing_sql(c, dtype)} AS BIGINT) AS missing "
+    f"FROM {t}"
+    for t, cols in PROFILED_COLUMN_TYPES.items()
+    for c, dtype in cols
+)

@@ -37,3 +37,7 @@ def test_nan_counts_as_missing_and_three_copies_make_two(spark):
     assert pr.duplicate_copies(dup).count() == 2
     assert not math.isnan(1.0)
     assert pr.value_counts(df.withColumn("y", F.lit(None).cast("string")), "y").count() == 0
+
+
+def test_columns_match_expected_sql(spark, sf):
+    assert_same(pf.profile_columns_job(spark, sf), sf, pf.PROFILE_COLUMNS_SQL)
