@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators.ranking import ranked
 from martkit.operators.windows import percent_of_total
-from martkit.sources.catalog import create_namespace, row_count, store_result
+from martkit.sources.catalog import create_namespace, store_result_counted
 from martkit.sources.readers import read_table
 
 MONEY = "decimal(18,2)"
@@ -160,7 +160,7 @@ def store_order_analytics(lines: DataFrame, namespace: str = "analytics") -> Dat
 
     def store(item):
         name, build = item
-        return name, row_count(spark, store_result(build(lines), namespace, name))
+        return name, store_result_counted(build(lines), namespace, name)[1]
 
     # The results are small, independent jobs: submitting them together keeps all
     # executor slots busy instead of running one small job at a time.

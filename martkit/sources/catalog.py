@@ -82,10 +82,15 @@ def replace_table(df: DataFrame, namespace: str, table: str, ddl: str) -> str:
     return replace_counted(df, namespace, table, ddl)[0]
 
 
+def store_result_counted(df: DataFrame, namespace: str, table: str) -> tuple[str, int]:
+    """Store a result under its own table name, replacing an earlier version and schema; return (name, rows)."""
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    return replace_counted(df, namespace, table, ddl)
+
+
 def store_result(df: DataFrame, namespace: str, table: str) -> str:
     """Store a result under its own table name, replacing an earlier version and schema."""
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return replace_table(df, namespace, table, ddl)
+    return store_result_counted(df, namespace, table)[0]
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
