@@ -102,6 +102,27 @@ def overview_page(rows: DataFrame, regions: Sequence[object] | None = None, coun
     return evaluate_page(rows, overview_sheets(), selections)
 
 
+def busiest_region(rows: DataFrame) -> object:
+    """The non-null region with the most rows (ties by name); a single value reaches the driver."""
+    top = (
+        rows.where(F.col("region").isNotNull())
+        .groupBy("region")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("region").asc())
+        .first()
+    )
+    return top["region"] if top else None
+
+
+def overview_for_busiest_region(rows: DataFrame) -> DataFrame:
+    """The overview page with the busiest region selected on the region sheet.
+
+    KPIs and profit by country narrow to that region; profit by region stays whole.
+    """
+    region = busiest_region(rows)
+    return overview_page(rows, regions=[region] if region is not None else [])
+
+
 def executive_page(rows: DataFrame, selections: Sequence[Selection] = ()) -> DataFrame:
     """Revenue and share by channel; order counts by order year, ship year and priority."""
     page = evaluate_page(rows, executive_sheets(), selections)
@@ -187,6 +208,10 @@ def overview_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return overview_page(sales_rows(spark, source_dir))
 
 
+def overview_busiest_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return overview_for_busiest_region(sales_rows(spark, source_dir))
+
+
 def executive_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return executive_page(sales_rows(spark, source_dir))
 
@@ -235,6 +260,19 @@ UNION ALL SELECT 'profit_by_region', region, 'profit', CAST(sum(profit) AS DOUBL
           WHERE region IS NOT NULL GROUP BY region
 """
 
+OVERVIEW_BUSIEST_REGION_SQL = _ROWS + """,
+top AS (SELECT region FROM world_sales WHERE region IS NOT NULL GROUP BY region ORDER BY count(*) DESC, region LIMIT 1),
+f AS (SELECT * FROM s WHERE region = (SELECT region FROM top))
+SELECT 'kpi_profit' AS sheet, CAST(NULL AS VARCHAR) AS member, 'profit' AS measure, CAST(sum(profit) AS DOUBLE) AS value
+FROM f HAVING count(*) > 0
+UNION ALL SELECT 'kpi_revenue', NULL, 'revenue', CAST(sum(total_revenue) AS DOUBLE) FROM f HAVING count(*) > 0
+UNION ALL SELECT 'kpi_ship_days', NULL, 'ship_days', CAST(avg(ship_days) AS DOUBLE) FROM f HAVING count(*) > 0
+UNION ALL SELECT 'kpi_units', NULL, 'units', CAST(sum(units_sold) AS DOUBLE) FROM f HAVING count(*) > 0
+UNION ALL SELECT 'profit_by_country', country, 'profit', CAST(sum(profit) AS DOUBLE) FROM f GROUP BY country
+UNION ALL SELECT 'profit_by_region', region, 'profit', CAST(sum(profit) AS DOUBLE) FROM s
+          WHERE region IS NOT NULL GROUP BY region
+"""
+
 EXECUTIVE_SQL = _ROWS + """,
 ch AS (SELECT sales_channel AS member, sum(total_revenue) AS revenue FROM s GROUP BY 1)
 SELECT 'revenue_by_channel' AS sheet, member, 'revenue' AS measure, CAST(revenue AS DOUBLE) AS value FROM ch

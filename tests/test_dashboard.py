@@ -12,6 +12,7 @@ CASES = [
     (db.items_job, db.ITEMS_SQL),
     (db.items_cross_filter_job, db.ITEMS_CROSS_FILTER_SQL),
     (db.value_counts_job, db.VALUE_COUNTS_SQL),
+    (db.overview_busiest_region_job, db.OVERVIEW_BUSIEST_REGION_SQL),
 ]
 
 
