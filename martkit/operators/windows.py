@@ -89,15 +89,19 @@ def assign_surrogate_key(
     session's reliable checkpoint directory before positions are read. A lost executor
     then recomputes from the checkpoint, never from a differently sampled layout.
     Each partition's first key is the row count of all partitions before it; those
-    counts are one row per partition, so the running sum over them is tiny.
+    counts are one row per partition, so the running sum over them is tiny. Unless
+    ``partitions`` is given, the session's shuffle partition count applies and adaptive
+    execution may merge small adjacent ranges.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(f"`{c}`") for c in df.columns]
     keyed = df.withColumn("__spread", F.monotonically_increasing_id())
     full_order = [*order, *[c.asc_nulls_first() for c in cols], F.col("__spread").asc()]
-    frozen = keyed.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution may merge adjacent small ranges; the
+    # merged partitions stay in range order, so positions remain globally ascending.
+    ranged = keyed.repartitionByRange(partitions, *full_order) if partitions else keyed.repartitionByRange(*full_order)
+    frozen = ranged.sortWithinPartitions(*full_order).checkpoint(eager=True)
 
     pos = frozen.withColumn("__mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("__mid"), POSITION_BITS)
