@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,3 +92,55 @@ class SegmentCache:
             self.known.update(zip(new, self.encode_new(new), strict=True))
             for segments in split:
                 yield b"".join(map(self.known.__getitem__, segments))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, held_out: Column, most_rows: int) -> list[tuple[str, int]]:
+    """At most ``most_rows`` labelled texts outside the held-out fold, chosen by a hash of their id.
+
+    Rows without a label, an id or a text are left out. The sample is small enough for one
+    process to fit a classifier on it.
+    """
+    chosen = (
+        labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
+        .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & ~held_out)
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
+        .limit(most_rows)
+    )
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    found = texts.where("text is not null").join(F.broadcast(chosen), "doc_id")
+    return sorted((row.text, row.label) for row in found.select("text", "label").collect())
+
+
+def score_with(documents: DataFrame, held_out: Column, score: Callable[[list[str]], np.ndarray], threshold: float) -> DataFrame:
+    """doc_id, held_out, score and predicted (score >= ``threshold``) of every row; nulls count as empty texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                scores = score([text or "" for text in part.column("text").to_pylist()])
+                columns = [part.column("doc_id"), part.column("held_out"), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "score", "predicted"])
+
+    rows = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), held_out.alias("held_out")
+    )
+    return rows.mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int")
+
+
+def fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int, penalty: float, turns: int = 300) -> np.ndarray:
+    """Weights of a logistic regression on a sparse matrix; the last weight is the intercept.
+
+    Accelerated gradient descent on the mean log-loss with an L2 ``penalty`` on all but the intercept.
+    """
+    n = len(labels)
+    norms = np.bincount(rows, values**2, n)
+    rate = 1 / (0.25 * (norms.max(initial=0) + 1) + penalty)
+    weights = ahead = np.zeros(width + 1)
+    for turn in range(turns):
+        margin = np.bincount(rows, values * ahead[columns], n) + ahead[-1]
+        error = (1 / (1 + np.exp(-margin)) - labels) / n
+        slope = np.append(np.bincount(columns, values * error[rows], width) + penalty * ahead[:-1], error.sum())
+        step = ahead - rate * slope
+        ahead = step + turn / (turn + 3) * (step - weights)
+        weights = step
+    return weights
