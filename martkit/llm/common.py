@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -111,20 +112,27 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, held_ou
     return sorted((row.text, row.label) for row in found.select("text", "label").collect())
 
 
-def score_with(documents: DataFrame, held_out: Column, score: Callable[[list[str]], np.ndarray], threshold: float) -> DataFrame:
-    """doc_id, held_out, score and predicted (score >= ``threshold``) of every row; nulls count as empty texts."""
+class TextModel(Protocol):
+    def score(self, texts: list[str]) -> np.ndarray: ...
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                scores = score([text or "" for text in part.column("text").to_pylist()])
-                columns = [part.column("doc_id"), part.column("held_out"), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "score", "predicted"])
 
-    rows = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), held_out.alias("held_out")
-    )
-    return rows.mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int")
+def model_score(spark: SparkSession, model: TextModel) -> Column:
+    """The model's score of the column ``text``; nulls count as empty texts."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = text_slices(pa.RecordBatch.from_arrays([texts], ["text"]))
+        scores = [shared.value.score([text or "" for text in part.column("text").to_pylist()]) for part in parts]
+        return pa.array(np.concatenate([np.empty(0), *scores]))
+
+    return score(F.col("text").cast("string"))
+
+
+def scored(documents: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+    """doc_id, held_out, score and predicted (1 from ``threshold`` on) of every row."""
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), score.alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int, penalty: float, turns: int = 300) -> np.ndarray:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.common import fit_logistic, in_fold, labelled_sample, read_table, score_with
+from martkit.llm.common import fit_logistic, in_fold, labelled_sample, model_score, read_table, scored
 
 #: Characters whose share of a line is a feature: capitals, digits, symbols, bars, exclamation marks, end marks.
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&<>{}[]\\^~_=+@", b"|", b"!", b".,;:?"]
@@ -133,16 +133,19 @@ def train_line_quality(sample: list[tuple[str, int]], turns: int = 150, rate: fl
     return QualityModel(model.weights, model.arcs, float(fitted[0]), float(fitted[1]))
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, held_out: F.Column, threshold: float = 0.5, sample_rows: int = 2000) -> DataFrame:
-    """Score every text by a model of at most ``sample_rows`` labelled ones that are not held out.
+def quality_score(documents: DataFrame, labels: DataFrame, held_out: F.Column, sample_rows: int = 2000) -> F.Column:
+    """The score of the column ``text`` by a model of at most ``sample_rows`` labelled documents that are not held out."""
+    return model_score(documents.sparkSession, train_line_quality(labelled_sample(documents, labels, "quality", held_out, sample_rows)))
+
+
+def score_quality(documents: DataFrame, labels: DataFrame, held_out: F.Column, threshold: float = 0.5) -> DataFrame:
+    """Score every text by a model of labelled ones that are not held out.
 
     Returns doc_id, held_out, score (0 to 1, higher for better texts) and predicted (1 from
     ``threshold`` on), one row per input row. A null text is scored as an empty one, which
     has no bad lines. Only texts are scored; other columns are ignored.
     """
-    model = train_line_quality(labelled_sample(documents, labels, "quality", held_out, sample_rows))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return score_with(documents, held_out, lambda texts: shared.value.score(texts), threshold)
+    return scored(documents, held_out, quality_score(documents, labels, held_out), threshold)
 
 
 def line_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:

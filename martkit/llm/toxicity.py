@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.common import fit_logistic, in_fold, labelled_sample, read_table, score_with
+from martkit.llm.common import fit_logistic, in_fold, labelled_sample, model_score, read_table, scored
 
 SHORTEST, LONGEST, BITS = 4, 6, 22
 NO_LETTERS = re.compile(r"[\W_]+")
@@ -82,16 +82,19 @@ def train_toxicity(sample: list[tuple[str, int]], least_texts: int = 4, most_fea
     return ToxicityModel(weights, float(fitted[-1]))
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: F.Column, threshold: float = 0.3, sample_rows: int = 3000) -> DataFrame:
-    """Score every text by a model of at most ``sample_rows`` labelled ones that are not held out.
+def toxicity_score(documents: DataFrame, labels: DataFrame, held_out: F.Column, sample_rows: int = 3000) -> F.Column:
+    """The score of the column ``text`` by a model of at most ``sample_rows`` labelled documents that are not held out."""
+    return model_score(documents.sparkSession, train_toxicity(labelled_sample(documents, labels, "toxic", held_out, sample_rows)))
+
+
+def score_toxicity(documents: DataFrame, labels: DataFrame, held_out: F.Column, threshold: float = 0.3) -> DataFrame:
+    """Score every text by a model of labelled ones that are not held out.
 
     Returns doc_id, held_out, score (0 to 1) and predicted (1 from ``threshold`` on), one row
     per input row. A null text is scored as an empty one. Only texts are scored; other
     columns are ignored.
     """
-    model = train_toxicity(labelled_sample(documents, labels, "toxic", held_out, sample_rows))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return score_with(documents, held_out, lambda texts: shared.value.score(texts), threshold)
+    return scored(documents, held_out, toxicity_score(documents, labels, held_out), threshold)
 
 
 def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
