@@ -51,7 +51,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(np.array(margins, float) + self.intercept)))
 
 
-def train_toxicity(sample: list[tuple[str, int]], least_texts: int = 4, most_features: int = 500, penalty: float = 1e-3) -> ToxicityModel:
+def train_toxicity(sample: list[tuple[str, int]], least_texts: int = 4, most_features: int = 2000, penalty: float = 1e-3) -> ToxicityModel:
     """Fit the classifier on texts labelled 1 (toxic) or 0.
 
     N-grams that fewer than ``least_texts`` texts hold are left out, and of the rest those
@@ -76,7 +76,7 @@ def train_toxicity(sample: list[tuple[str, int]], least_texts: int = 4, most_fea
     column[chosen] = np.arange(len(chosen))
     kept = column[bins] >= 0
     rows, columns = rows[kept], column[bins[kept]]
-    fitted = fit_logistic(rows, columns, ratio[chosen][columns], labels, len(chosen), penalty)
+    fitted = fit_logistic(rows, columns, ratio[chosen][columns], labels, len(chosen), penalty, turns=1500)
     weights = np.zeros(size)
     weights[chosen] = fitted[:-1] * ratio[chosen]
     return ToxicityModel(weights, float(fitted[-1]))
