@@ -42,6 +42,8 @@ SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar"
     " widget comment comments respond reply notice cookie cookies consent alert popup modal newsletter subscribe signup login share social related".split()
 )
+#: Keys over which the pages of each host are spread when they meet the host's template.
+HOST_SPREAD = 64
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 
 
@@ -147,7 +149,10 @@ def extract_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
         F.filter("blocks", lambda block: ~F.array_contains("texts", block["token"]))
     )
     text = F.array_join(F.transform(filled, lambda block: block["text"]), "\n")
-    return parsed.join(constant, "host", "left").select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    # a host may hold a third of all pages, so each host's pages are spread over several keys
+    spread = constant.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(HOST_SPREAD - 1))))
+    pages = parsed.withColumn("salt", F.expr(f"cast(pmod(xxhash64(page_id), {HOST_SPREAD}) as int)"))
+    return pages.join(spread, ["host", "salt"], "left").select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
 
 
 def page_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
