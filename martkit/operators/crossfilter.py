@@ -99,7 +99,8 @@ def sheet_predicates(sheets: Sequence[Sheet], selections: Sequence[Selection]) -
 def evaluate_page(df: DataFrame, sheets: Sequence[Sheet], selections: Sequence[Selection] = ()) -> DataFrame:
     """All sheets of a page as (sheet, member, measure, value) rows, from one scan.
 
-    A sheet contributes a member only if at least one row qualifies for it; null
+    A sheet contributes a member only if at least one row qualifies for it, and a sheet
+    without members always contributes its measures; null
     members of sheets that hide them are dropped after aggregating, so those rows still
     count in KPIs.
     """
@@ -145,10 +146,13 @@ def evaluate_page(df: DataFrame, sheets: Sequence[Sheet], selections: Sequence[S
         return full ^ (1 << (n - 1 - member_cols.index(member)))
 
     entries: list[Column] = []
+    totals: list[tuple] = []
     for i, s in enumerate(sheets):
         member = member_of[s.name]
         cond = (F.col("__gid") == gid_of(member)) & (F.col(f"__q{i}") > 0)
-        if member is not None and s.hide_null:
+        if member is None:
+            totals += [(s.name, None, m.name, None) for m in s.measures]
+        elif s.hide_null:
             cond = cond & F.col(member).isNotNull()
         member_value = s.member_text(F.col(member)) if member is not None else F.lit(None).cast("string")
         for j, m in enumerate(s.measures):
@@ -163,7 +167,12 @@ def evaluate_page(df: DataFrame, sheets: Sequence[Sheet], selections: Sequence[S
                     ),
                 )
             )
-    return grouped.select(F.inline(F.array_compact(F.array(*entries))))
+    page = grouped.select(F.inline(F.array_compact(F.array(*entries))))
+    if not totals:
+        return page
+    # sheets without members always show their measures, as nulls if no row qualifies
+    empty = df.sparkSession.createDataFrame(totals, "sheet string, member string, measure string, value double")
+    return page.unionAll(empty).groupBy("sheet", "member", "measure").agg(F.max("value").alias("value"))
 
 
 def with_share(page: DataFrame, sheet: str, measure: str, share_name: str = "share") -> DataFrame:

@@ -1,24 +1,10 @@
-"""Lookup joins: size-checked broadcast, symmetric pair dictionaries, keyed lookups."""
+"""Lookup joins: symmetric pair dictionaries, keyed lookups, joins with many missing keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows; otherwise leave it to the planner.
-
-    The check is a bounded count (it stops after ``max_rows + 1`` rows), so a lookup
-    that grows with the data falls back to a shuffle join instead of an oversized broadcast.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def symmetric_pair_lookup(
     df: DataFrame,
     a: str,
@@ -54,33 +40,23 @@ def map_lookup(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, valu
 
     ``lookup`` must hold one row per key (as ``symmetric_pair_lookup`` produces).
     """
-    small = bounded_broadcast(lookup.select(F.col(lookup_key).alias("__lk"), F.col(value)))
-    return df.join(small, F.col(key) == F.col("__lk"), "left").drop("__lk")
+    entries = lookup.select(F.col(lookup_key).alias("__lk"), F.col(value))
+    return df.join(entries, F.col(key) == F.col("__lk"), "left").drop("__lk")
 
 
 NULL_KEY_SPREAD = 1 << 20
 
 
-def left_join_spreading_nulls(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """``left`` left-joined to ``right`` on ``left_key == right_key``, with null keys spread.
 
-    If a bounded count shows ``right`` is small, it is broadcast and the join is a plain
-    equi-join: nothing is shuffled, so null keys cannot pile up anywhere. Otherwise, in
-    a shuffle join every null key would hash to the same partition, so a large share of
-    rows without a key would land in one task. Both sides then join on the pair
+    In a shuffle join every null key would hash to the same partition, so a large share
+    of rows without a key would land in one task. Both sides therefore join on the pair
     (key is null, key or salt): a left row with a null key carries a salt taken from a
     hash of the whole row, which spreads such rows over all partitions, and because the
     first half of its pair is true it never matches a right row. Non-null keys behave
     exactly as in a plain equi-join; null right keys match nothing, as before.
     """
-    if right.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), "left")
     key_type = left.schema[left_key].dataType
     lk = F.col(left_key)
     salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(NULL_KEY_SPREAD)).cast(key_type)

@@ -41,35 +41,23 @@ def next_start_minus_one(key: str | Column, start: Column, order: Sequence[Colum
     return F.date_sub(F.lead(start).over(w), 1)
 
 
-HOT_HISTORY_ROWS = 5_000_000
-
-
-def with_next_start(
-    df: DataFrame,
-    key: str,
-    start: str,
-    order: Sequence[Column],
-    name: str,
-    hot_history_rows: int = HOT_HISTORY_ROWS,
-) -> DataFrame:
+def with_next_start(df: DataFrame, key: str, start: str, ties: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: the day before the next row's ``start`` within each ``key`` history.
 
-    The largest history is measured first (one small aggregation). If it is below
-    ``hot_history_rows`` the window form is used. Otherwise every row gets its gap-free
-    global position in (key, order) order and is joined to the row at the next
-    position: an equi-join on unique positions, so a history holding a third of the
-    rows is spread over all tasks instead of one. Null keys form one history.
+    Rows follow each other by start (nulls first), then by ``ties``. Of rows that share a
+    start only the last one looks further than its own group, so one window orders the rows
+    of each (key, start) and another the distinct starts of each key. However long a history
+    is, no task gets more of it than one start's rows or its list of dates. Null keys form
+    one history.
     """
-    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0] or 0
-    if largest < hot_history_rows:
-        return df.withColumn(name, next_start_minus_one(key, F.col(start), order))
-    positioned = assign_surrogate_key(df, [F.col(key).asc_nulls_first(), *order], "__pos")
-    following = positioned.select(
-        (F.col("__pos") - 1).alias("__pos"), F.col(key).alias("__next_key"), F.col(start).alias("__next_start")
-    )
-    joined = positioned.join(following, "__pos", "left")
-    end = F.when(F.col(key).eqNullSafe(F.col("__next_key")), F.date_sub(F.col("__next_start"), 1))
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], end.alias(name))
+    dates = df.select(F.col(key).alias("__key"), F.col(start).alias("__start")).distinct()
+    following = F.lead("__start").over(Window.partitionBy("__key").orderBy(F.col("__start").asc_nulls_first()))
+    dates = dates.withColumn("__next", following)
+    more = F.lead(F.lit(True)).over(Window.partitionBy(key, start).orderBy(*ties)).isNotNull()
+    same = F.col(key).eqNullSafe(F.col("__key")) & F.col(start).eqNullSafe(F.col("__start"))
+    end = F.date_sub(F.when(F.col("__more"), F.col(start)).otherwise(F.col("__next")), 1)
+    kept = [F.col(f"`{c}`") for c in df.columns if c != name]
+    return df.withColumn("__more", more).join(dates, same, "left").select(*kept, end.alias(name))
 
 
 def assign_surrogate_key(

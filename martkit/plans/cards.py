@@ -9,17 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from martkit.operators.lookup import bounded_broadcast
 from martkit.sources.readers import snake_case
 from martkit.sources.schemas import CARD_ACTIVITY_SCHEMA, CARD_HOLDER_SCHEMA, struct_of
 
 CARD_DATE_FORMAT = "dd-MM-yyyy"
 DEMOGRAPHICS = ("gender", "age_group", "education_level", "marital_status", "income_group", "customer_job")
-MAX_LOADED_WEEKS = 100_000
 
 
 def read_card_csv(spark: SparkSession, path: str, ddl: str, date_format: str = CARD_DATE_FORMAT) -> DataFrame:
@@ -53,17 +52,18 @@ def append_card_week(activity: DataFrame, path: str) -> DataFrame:
 
     The table is partitioned by week start, so the loaded weeks come from partition
     values. A rerun with the same week adds nothing; the append commits atomically.
+    Rows without a week count as a week of their own.
     Rows are rebalanced on the week before writing, so each week gets few files and a
     large week is still split across tasks.
     """
     spark = activity.sparkSession
-    try:
-        loaded = spark.read.parquet(path).select("week_start_date").distinct()
-    except Exception:
-        loaded = None
     new_rows = activity
-    if loaded is not None:
-        new_rows = activity.join(bounded_broadcast(loaded, MAX_LOADED_WEEKS), "week_start_date", "left_anti")
+    try:
+        loaded = spark.read.parquet(path).select(F.col("week_start_date").alias("loaded")).distinct()
+        new_rows = activity.join(loaded, F.col("week_start_date").eqNullSafe(F.col("loaded")), "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     (
         new_rows.select(*activity.columns)
         .hint("rebalance", "week_start_date")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from martkit.functions.cleanse import day_span, profit
 from martkit.operators.crossfilter import Measure, Selection, Sheet, count_of, evaluate_page, mean_of, sum_of, with_share
 from martkit.operators.relational import long_format
-from martkit.session import output_path
+from martkit.session import output_path, run_id
 from martkit.sources.catalog import create_namespace, row_count, store_result
 from martkit.sources.readers import read_table, read_utf16_tsv
 from martkit.sources.schemas import SALES_FEED_COLUMNS
@@ -240,7 +240,7 @@ def value_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the extract from the regional sales table and store every page."""
     feed = read_table(spark, source_dir, "world_sales").select(*FEED_COLUMNS)
-    return refresh_dashboard(feed, output_path(spark, "extracts", "regional_sales"))
+    return refresh_dashboard(feed, output_path(spark, "extracts", "regional_sales", run_id()))
 
 
 # ---- expected-result SQL (DuckDB dialect), pages without selections -------------------------

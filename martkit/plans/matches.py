@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.cleanse import BATTER_NAME_TOKENS, PLAYER_NAME_TOKENS, flag_non_empty, scrub_text
 from martkit.operators.lookup import map_lookup, symmetric_pair_lookup
-from martkit.session import output_path
+from martkit.session import output_path, run_id
 from martkit.sources.readers import cast_by_position, read_table
 from martkit.sources.schemas import BATTING_SCHEMA, BOWLING_SCHEMA, MATCH_RESULTS_SCHEMA, PLAYER_SCHEMA
 from martkit.sources.writers import write_csv
@@ -131,8 +131,19 @@ def documents_to_csv(src: MatchSources, out_dir: str) -> DataFrame:
 # ---- entry points over a folder of source tables -------------------------------------
 
 
+def _stored_csv(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as CSV with a header to a new folder of this run, and return it."""
+    write_csv(df, output_path(df.sparkSession, "match_csv", run_id(), name))
+    return df
+
+
+def _batting(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = MatchSources(spark, source_dir)
+    return batting_fact(src.batting, match_pair_lookup(src.results))
+
+
 def match_summary_dim_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return match_summary_dim(MatchSources(spark, source_dir).results)
+    return _stored_csv(match_summary_dim(MatchSources(spark, source_dir).results), "dim_match_summary")
 
 
 def match_pair_lookup_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,29 +151,28 @@ def match_pair_lookup_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def batting_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = MatchSources(spark, source_dir)
-    return batting_fact(src.batting, match_pair_lookup(src.results))
+    return _stored_csv(_batting(spark, source_dir), "fact_batting_summary")
 
 
 def bowling_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     src = MatchSources(spark, source_dir)
-    return bowling_fact(src.bowling, match_pair_lookup(src.results))
+    return _stored_csv(bowling_fact(src.bowling, match_pair_lookup(src.results)), "fact_bowling_summary")
 
 
 def players_dim_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return players_dim(MatchSources(spark, source_dir).players)
+    return _stored_csv(players_dim(MatchSources(spark, source_dir).players), "dim_players")
 
 
 def documents_to_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return documents_to_csv(MatchSources(spark, source_dir), output_path(spark, "match_csv"))
+    return documents_to_csv(MatchSources(spark, source_dir), output_path(spark, "match_csv", run_id()))
 
 
 def batting_unmatched_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return batting_unmatched(batting_fact_job(spark, source_dir))
+    return batting_unmatched(_batting(spark, source_dir))
 
 
 def batting_leaderboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return batting_leaderboard(batting_fact_job(spark, source_dir))
+    return batting_leaderboard(_batting(spark, source_dir))
 
 
 # ---- expected-result SQL (DuckDB dialect) ----------------------------------------------------

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.operators.lookup import bounded_broadcast, left_join_spreading_nulls
+from martkit.operators.lookup import left_join_spreading_nulls
 from martkit.operators.relational import preview_rows
 from martkit.plans import quality_jobs as qj
 from martkit.plans import warehouse as wh
 from martkit.plans import warehouse_jobs as wj
-from martkit.session import output_path
+from martkit.session import output_path, run_id
 from martkit.sources.readers import read_table
 from martkit.sources.writers import write_partitioned_extract
 
@@ -69,7 +69,7 @@ def sales_by_country_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def sales_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
-    dim = bounded_broadcast(products.select(F.col("product_key").alias("__pk"), "category"))
+    dim = products.select(F.col("product_key").alias("__pk"), "category")
     joined = fact.join(dim, F.col("product_key") == F.col("__pk"), "left")
     return joined.groupBy("category", F.trunc("order_date", "month").alias("month")).agg(
         F.sum("sales_amount").alias("sales_amount"),
@@ -94,19 +94,15 @@ def with_valid_product_version(sales: DataFrame, products: DataFrame) -> DataFra
     """Each order line with the product version valid on its order date (and its cost).
 
     An equi-join on the product number with the validity range as a join condition;
-    lines without a matching version appear once with nulls. The version history is
-    broadcast when a bounded count shows it is small, so the hot product number does
-    not concentrate in one shuffle partition; otherwise adaptive execution splits the
-    skewed partition.
+    lines without a matching version appear once with nulls. Adaptive execution
+    splits the partition of a hot product number.
     """
-    versions = bounded_broadcast(
-        products.select(
-            F.col("prd_key").alias("__pk"),
-            F.col("prd_start_dt").alias("__start"),
-            F.col("prd_end_dt").alias("__end"),
-            F.col("prd_id").alias("product_id"),
-            F.col("prd_cost").alias("cost"),
-        )
+    versions = products.select(
+        F.col("prd_key").alias("__pk"),
+        F.col("prd_start_dt").alias("__start"),
+        F.col("prd_end_dt").alias("__end"),
+        F.col("prd_id").alias("product_id"),
+        F.col("prd_cost").alias("cost"),
     )
     cond = (
         (F.col("sls_prd_key") == F.col("__pk"))
@@ -129,7 +125,7 @@ def yearly_sales_growth_by_category(fact: DataFrame, products: DataFrame) -> Dat
     The window runs over the already aggregated (category, year) rows, a handful per
     category, so it adds no meaningful shuffle.
     """
-    dim = bounded_broadcast(products.select(F.col("product_key").alias("__pk"), "category"))
+    dim = products.select(F.col("product_key").alias("__pk"), "category")
     yearly = (
         fact.where(F.col("order_date").isNotNull())
         .join(dim, F.col("product_key") == F.col("__pk"), "left")
@@ -207,18 +203,18 @@ def hot_product_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_country_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, customers, _ = wj.published_fact(spark, source_dir)
+    fact, customers, _ = wj.fact_and_dimensions(spark, source_dir)
     return sales_by_country_year(fact, customers)
 
 
 def sales_by_category_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, _, products = wj.published_fact(spark, source_dir)
+    fact, _, products = wj.fact_and_dimensions(spark, source_dir)
     return sales_by_category_month(fact, products)
 
 
 def yearly_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, _, _ = wj.published_fact(spark, source_dir)
-    return yearly_extract(fact, output_path(spark, "extracts", "fact_sales_by_year"))
+    fact, _, _ = wj.fact_and_dimensions(spark, source_dir)
+    return yearly_extract(fact, output_path(spark, "extracts", "fact_sales_by_year", run_id()))
 
 
 def valid_product_version_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,22 +223,22 @@ def valid_product_version_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def fact_orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, _, _ = wj.published_fact(spark, source_dir, keep_natural_keys=True)
+    fact, _, _ = wj.fact_and_dimensions(spark, source_dir, keep_natural_keys=True)
     return qj.fact_orphans(fact)
 
 
 def yearly_sales_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, _, products = wj.published_fact(spark, source_dir)
+    fact, _, products = wj.fact_and_dimensions(spark, source_dir)
     return yearly_sales_growth_by_category(fact, products)
 
 
 def monthly_running_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, _, _ = wj.published_fact(spark, source_dir)
+    fact, _, _ = wj.fact_and_dimensions(spark, source_dir)
     return monthly_running_sales(fact)
 
 
 def customer_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact, _, _ = wj.published_fact(spark, source_dir)
+    fact, _, _ = wj.fact_and_dimensions(spark, source_dir)
     return customer_segments(fact)
 
 

@@ -34,8 +34,8 @@ from martkit.functions.cleanse import (
     strip_prefix,
     timestamp_literal,
 )
-from martkit.operators.lookup import bounded_broadcast, left_join_spreading_nulls
-from martkit.operators.windows import HOT_HISTORY_ROWS, assign_surrogate_key, keep_latest, with_next_start
+from martkit.operators.lookup import left_join_spreading_nulls
+from martkit.operators.windows import assign_surrogate_key, keep_latest, with_next_start
 from martkit.sources.catalog import create_namespace, ensure_table, reload_counted, replace_counted
 from martkit.sources.readers import read_typed_source, table_path
 from martkit.sources.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS, WAREHOUSE_SOURCES
@@ -100,15 +100,13 @@ def product_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_validity(rows: DataFrame, hot_history_rows: int = HOT_HISTORY_ROWS) -> DataFrame:
+def with_validity(rows: DataFrame) -> DataFrame:
     """Rebuild end dates within each history of the full raw key (``source_key``).
 
     A version ends the day before the next version starts (start nulls first, ties by
-    id); the last version stays open. The raw end date is never used. A history large
-    enough to overload one task is handled by a position join instead of a window.
+    id); the last version stays open. The raw end date is never used.
     """
-    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()]
-    return with_next_start(rows, "source_key", "prd_start_dt", order, "prd_end_dt", hot_history_rows)
+    return with_next_start(rows, "source_key", "prd_start_dt", [F.col("prd_id").asc_nulls_first()], "prd_end_dt")
 
 
 PRODUCT_COLUMNS = ("prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt")
@@ -239,9 +237,9 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category attributes, numbered after the filter.
 
-    The category lookup is broadcast only after a bounded row count confirms it is small.
+    The category lookup is a fixed list of a few dozen rows, so it is broadcast.
     """
-    cats = bounded_broadcast(categories.select(F.col("id").alias("__cat_id"), "cat", "subcat", "maintenance"))
+    cats = F.broadcast(categories.select(F.col("id").alias("__cat_id"), "cat", "subcat", "maintenance"))
     current = products.where(F.col("prd_end_dt").isNull())
     joined = current.join(cats, F.col("cat_id") == F.col("__cat_id"), "left").select(
         F.col("prd_id").alias("product_id"),
@@ -275,14 +273,12 @@ FACT_COLUMNS = (
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, keep_natural_keys: bool = False) -> DataFrame:
     """Cleansed order lines keyed by product and customer surrogate keys.
 
-    Unknown products or customers keep the line with a null key. The product dimension
-    is broadcast when a bounded count shows it is small (one product number carries a
-    large share of lines, so a shuffle join on it would skew); the customer dimension
-    grows with the data and is left to the planner, whose adaptive execution splits
-    skewed partitions, and lines without a customer id are spread rather than hashed
-    to one partition.
+    Unknown products or customers keep the line with a null key. Both
+    dimensions grow with the data, so the planner picks the joins by size and adaptive
+    execution splits the partition of a hot product or customer. Lines without a
+    customer id are spread rather than hashed to one partition.
     """
-    prod = bounded_broadcast(products.select(F.col("product_number").alias("__pn"), "product_key"))
+    prod = products.select(F.col("product_number").alias("__pn"), "product_key")
     cust = customers.select(F.col("customer_id").alias("__cid"), "customer_key")
     with_product = sales.join(prod, F.col("sls_prd_key") == F.col("__pn"), "left")
     joined = left_join_spreading_nulls(with_product, cust, "sls_cust_id", "__cid")

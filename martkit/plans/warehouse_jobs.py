@@ -102,18 +102,15 @@ def gold_dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(spark, wh.dim_products(silver.products, silver.categories), "dim_products")
 
 
-def published_fact(spark: SparkSession, source_dir: str, keep_natural_keys: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Publish both dimensions and the fact; returns (fact, dim_customers, dim_products)."""
+def fact_and_dimensions(spark: SparkSession, source_dir: str, keep_natural_keys: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Publish both dimensions and compute the fact on them; returns (fact, dim_customers, dim_products)."""
     silver = SilverFrames(spark, source_dir)
     customers, products = publish_dimensions(spark, silver)
-    fact = _publish(spark, wh.fact_sales(silver.sales, products, customers, keep_natural_keys=True), "fact_sales")
-    if not keep_natural_keys:
-        fact = fact.select(*wh.FACT_COLUMNS)
-    return fact, customers, products
+    return wh.fact_sales(silver.sales, products, customers, keep_natural_keys), customers, products
 
 
 def gold_fact_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return published_fact(spark, source_dir)[0]
+    return _publish(spark, fact_and_dimensions(spark, source_dir)[0], "fact_sales")
 
 
 def warehouse_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:

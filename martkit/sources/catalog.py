@@ -2,8 +2,9 @@
 
 Every stored table is created at an explicit location under the output root, so a
 table re-registered by a new session picks up (and then replaces) the files of the
-previous run instead of failing on an existing folder. Loads replace a table's rows
-atomically per write: a failed write leaves the previous content in place.
+previous run instead of failing on an existing folder. Every load writes a new folder and then
+points the table at it, so readers and failed loads keep the previous content. Folders
+of earlier versions are left for a retention job to remove.
 """
 
 from __future__ import annotations
@@ -34,34 +35,34 @@ def ensure_table(spark: SparkSession, namespace: str, table: str, ddl: str) -> s
     create_namespace(spark, namespace)
     name = f"`{namespace}`.`{table}`"
     if not table_exists(spark, f"{namespace}.{table}"):
-        location = table_location(spark, namespace, table)
+        location = f"{table_location(spark, namespace, table)}/{uuid.uuid4().hex}"
         spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
     return name
 
 
-def create_layers(spark: SparkSession, layers: dict[str, dict[str, str]]) -> None:
-    """Create each namespace and its empty typed tables (idempotent)."""
-    for namespace, tables in layers.items():
-        create_namespace(spark, namespace)
-        for table, ddl in tables.items():
-            ensure_table(spark, namespace, table, ddl)
-
-
 def reload_counted(df: DataFrame, namespace: str, table: str, ddl: str) -> tuple[str, int]:
     """Replace all rows of a table, keeping its declared schema; return (name, rows written).
 
-    Columns are matched by position after selecting the declared names, so a source
-    with extra or reordered columns cannot silently shift values. The row count is
-    observed during the write itself, so no second job reads the table back.
+    The rows go to a new folder, and the table is pointed at it only after the write has
+    succeeded. A failed load keeps the old rows, and queries that already read the table go
+    on with its earlier files, which stay where they are. Columns are matched by name and
+    cast to the declared types. The row count is observed during the write itself.
     """
+    location, rows = _write_version(df, namespace, table, ddl)
     spark = df.sparkSession
     name = ensure_table(spark, namespace, table, ddl)
-    cols = [f.name for f in struct_of(ddl).fields]
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return name, rows
+
+
+def _write_version(df: DataFrame, namespace: str, table: str, ddl: str) -> tuple[str, int]:
+    """Write ``df`` as the next version of a table; return (folder, rows written)."""
+    location = f"{table_location(df.sparkSession, namespace, table)}/{uuid.uuid4().hex}"
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    df.select(*[f"`{c}`" for c in cols]).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(
-        name, overwrite=True
-    )
-    return name, int(obs.get.get("rows", 0))
+    typed = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in struct_of(ddl).fields])
+    typed.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(location)
+    return location, int(obs.get.get("rows", 0))
 
 
 def truncate_reload(df: DataFrame, namespace: str, table: str, ddl: str) -> str:
@@ -70,11 +71,20 @@ def truncate_reload(df: DataFrame, namespace: str, table: str, ddl: str) -> str:
 
 
 def replace_counted(df: DataFrame, namespace: str, table: str, ddl: str) -> tuple[str, int]:
-    """Drop a table if present, recreate it with a new schema and load ``df``; return (name, rows)."""
+    """Load ``df`` into a table with a new schema, as ``reload_counted`` does; return (name, rows).
+
+    An existing table of another schema is dropped once the new rows are written.
+    """
     spark = df.sparkSession
+    name = f"{namespace}.{table}"
+    shape = lambda fields: [(f.name, f.dataType) for f in fields]
+    if table_exists(spark, name) and shape(spark.table(name).schema) == shape(struct_of(ddl)):
+        return reload_counted(df, namespace, table, ddl)
+    location, rows = _write_version(df, namespace, table, ddl)
     create_namespace(spark, namespace)
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
-    return reload_counted(df, namespace, table, ddl)
+    spark.sql(f"CREATE TABLE `{namespace}`.`{table}` ({ddl}) USING parquet LOCATION '{location}'")
+    return f"`{namespace}`.`{table}`", rows
 
 
 def replace_table(df: DataFrame, namespace: str, table: str, ddl: str) -> str:
@@ -93,17 +103,6 @@ def store_result(df: DataFrame, namespace: str, table: str) -> str:
     return store_result_counted(df, namespace, table)[0]
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Full read of a stored table or view."""
-    return spark.table(name)
-
-
-def publish_view(df: DataFrame, name: str) -> str:
-    """Name a query without storing its rows (a session-scoped view)."""
-    df.createOrReplaceTempView(name)
-    return name
-
-
 def row_count(spark: SparkSession, name: str) -> int:
     """Row count of a stored table (answered from Parquet footers)."""
     return spark.table(name).count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as CSV with a header, replacing ``path``; return the rows written.
+    """Write ``df`` as CSV with a header to the new folder ``path``; return the rows written.
 
     Empty strings are written as empty fields (like nulls), values are not trimmed,
     and fields holding the separator or quotes are quoted with doubled quotes. The
@@ -18,7 +18,7 @@ def write_csv(df: DataFrame, path: str) -> int:
     obs = Observation(f"csv_rows_{uuid.uuid4().hex}")
     (
         df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
+        .write
         .option("header", True)
         .option("emptyValue", "")
         .option("escape", '"')
@@ -30,7 +30,7 @@ def write_csv(df: DataFrame, path: str) -> int:
 
 
 def write_partitioned_extract(df: DataFrame, path: str, partition_col: str) -> int:
-    """Write a Parquet extract partitioned by ``partition_col``, replacing ``path``.
+    """Write a Parquet extract partitioned by ``partition_col`` to the new folder ``path``.
 
     The rows pass through a ``rebalance`` on the partition column: adaptive execution
     then merges small output partitions and splits a skewed one (a year holding most
@@ -42,7 +42,7 @@ def write_partitioned_extract(df: DataFrame, path: str, partition_col: str) -> i
     (
         df.hint("rebalance", partition_col)
         .observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
+        .write
         .partitionBy(partition_col)
         .parquet(path)
     )

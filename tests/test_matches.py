@@ -74,7 +74,7 @@ def test_batting_flag_and_names(spark):
         "batsmanName:string, runs:string, balls:string, `4s`:string, `6s`:string, SR:string, dismissal:string>>",
     )
     lookup = spark.createDataFrame([("A Vs B", "m1")], "match_key string, match_id string")
-    rows = mt.batting_fact(batting, lookup).collect()
+    rows = sorted(mt.batting_fact(batting, lookup).collect(), key=lambda row: row.battingPos)
     assert [r.batsmanName for r in rows] == ["Lee", "Kay\u2020", None]
     assert [r.out_not_out for r in rows] == ["not_out", "out", "not_out"]
     assert [r.match_id for r in rows] == ["m1", "m1", None]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.plans import warehouse as wh
 from martkit.plans import warehouse_jobs as wj
+from martkit.sources import catalog
 from tests.oracle import assert_same, sorted_rows
 
 SILVER = [
@@ -136,12 +137,30 @@ def test_refresh_is_repeatable(spark, small):
     assert len(audit) == 14 and all(r.status == "ok" and r.seconds >= 0 for r in audit)
 
 
-def test_hot_history_path_gives_the_same_end_dates(spark, sf):
-    raw = spark.read.parquet(f"{sf}/crm_prd_info.parquet")
-    rows = wh.product_rows(raw)
-    by_window = sorted_rows(wh.with_validity(rows))
-    by_positions = sorted_rows(wh.with_validity(rows, hot_history_rows=1))
-    assert by_window == by_positions
+def test_end_dates_follow_start_then_id(spark):
+    rows = [("a", 3, "2020-01-05"), ("a", 1, "2020-01-05"), ("a", 2, None), ("a", 4, "2020-03-01"), (None, 5, "2021-01-01"), (None, 6, "2021-01-03")]
+    df = spark.createDataFrame(rows, "source_key string, prd_id long, d string").selectExpr(
+        "source_key", "prd_id", "cast(d as date) prd_start_dt", "date'1999-01-01' prd_end_dt"
+    )
+    ends = {r.prd_id: str(r.prd_end_dt) for r in wh.with_validity(df).collect()}
+    assert ends == {2: "2020-01-04", 1: "2020-01-04", 3: "2020-02-29", 4: "None", 5: "2021-01-02", 6: "None"}
+
+
+def test_failed_load_keeps_rows_and_readers_keep_their_version(spark):
+    load = lambda df: catalog.truncate_reload(df, "silver", "versions_test", "id bigint")
+    load(spark.range(3))
+    before = spark.table("silver.versions_test")
+    with pytest.raises(Exception, match="made up"):
+        load(spark.range(5).selectExpr("if(id = 4, raise_error('made up'), id) id"))
+    assert spark.table("silver.versions_test").count() == 3
+    load(spark.range(7))
+    assert sorted(r.id for r in before.collect()) == [0, 1, 2]
+    assert spark.table("silver.versions_test").count() == 7
+
+
+def test_stored_fact_has_the_nine_published_columns(spark, small):
+    assert wj.gold_fact_sales_job(spark, small).columns == list(wh.FACT_COLUMNS)
+    assert spark.table("gold.fact_sales").columns == list(wh.FACT_COLUMNS)
 
 
 def test_restart_after_a_stop_gives_the_same_tables(spark, small):
