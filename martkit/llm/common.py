@@ -59,17 +59,14 @@ CROWDED_SPACE = re.compile(r" \s|\s ")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-def spaced_segments(text: str) -> list[str]:
-    """Cut a text before each single space between two visible characters.
+def spaced_segments(text: str) -> tuple[str, list[str]]:
+    """Cut a text at each single space between two visible characters: the first part and the others.
 
-    Byte-level BPE tokenizers split words there in any context, so the segments can be
-    encoded on their own and their ids joined. Joined segments give the text again.
+    Byte-level BPE tokenizers split words there in any context, so the parts can be encoded
+    on their own, all but the first with their space in front, and their ids joined.
     """
-    if CROWDED_SPACE.search(text):
-        first, *rest = LONE_SPACE.split(text)
-    else:
-        first, *rest = text.split(" ")
-    return [first, *map(" ".__add__, rest)]
+    parts = LONE_SPACE.split(text) if CROWDED_SPACE.search(text) else text.split(" ")
+    return parts.pop(0), parts
 
 
 class SegmentCache:
@@ -89,10 +86,10 @@ class SegmentCache:
             split = [spaced_segments(text or "") for text in texts[first : first + 256]]
             if len(self.known) > self.capacity:
                 self.known.clear()
-            new = list({segment for segments in split for segment in segments if segment not in self.known})
-            self.known.update(zip(new, self.encode_new(new), strict=True))
-            for segments in split:
-                yield b"".join(map(self.known.__getitem__, segments))
+            new = list(set().union(*(rest for _, rest in split)).difference(self.known))
+            self.known.update(zip(new, self.encode_new([f" {part}" for part in new]), strict=True))
+            for start, (_, rest) in zip(self.encode_new([start for start, _ in split]), split, strict=True):
+                yield start + b"".join(map(self.known.__getitem__, rest))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, held_out: Column, most_rows: int) -> list[tuple[str, int]]:

@@ -30,7 +30,7 @@ def gram_bins(text: str) -> list[np.ndarray]:
             break
         hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[n - 1 :]
         if n >= SHORTEST:
-            bins.append((hashes * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - BITS)).astype(np.int64))
+            bins.append((hashes * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - BITS)).astype(np.int32))
     return bins
 
 
@@ -62,23 +62,24 @@ def train_toxicity(sample: list[tuple[str, int]], least_texts: int = 4, most_fea
     size = 1 << BITS
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(size), 20.0 if labels.any() else -20.0)
-    held = [np.unique(np.concatenate(gram_bins(text) or [np.empty(0, np.int64)])) for text, _ in sample]
-    rows = np.repeat(np.arange(len(held)), [len(h) for h in held])
-    bins = np.concatenate(held)
-    toxic = np.bincount(bins, labels[rows], size)
-    clean = np.bincount(bins, 1 - labels[rows], size)
-    ratio = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((clean + 1) / ((1 - labels).sum() + 2))
+    toxic, clean = np.zeros(size, np.int32), np.zeros(size, np.int32)
+    held = []
+    for text, label in sample:
+        held.append(np.unique(np.concatenate([np.empty(0, np.int32), *gram_bins(text)])))
+        (toxic if label else clean)[held[-1]] += 1
     known = np.flatnonzero(toxic + clean >= least_texts)
+    toxic, clean = toxic[known], clean[known]
+    ratio = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((clean + 1) / ((1 - labels).sum() + 2))
     # by how surely the ratio differs from none
-    strength = np.abs(ratio[known]) * np.sqrt(toxic[known] + clean[known])
-    chosen = known[np.argsort(-strength, kind="stable")[:most_features]]
-    column = np.full(size, -1)
+    best = np.argsort(-np.abs(ratio) * np.sqrt(toxic + clean), kind="stable")[:most_features]
+    chosen, ratio = known[best], ratio[best]
+    column = np.full(size, -1, np.int32)
     column[chosen] = np.arange(len(chosen))
-    kept = column[bins] >= 0
-    rows, columns = rows[kept], column[bins[kept]]
-    fitted = fit_logistic(rows, columns, ratio[chosen][columns], labels, len(chosen), penalty, turns=1500)
-    weights = np.zeros(size)
-    weights[chosen] = fitted[:-1] * ratio[chosen]
+    found = [own[own >= 0] for own in (column[bins] for bins in held)]
+    rows, columns = np.repeat(np.arange(len(found)), [len(own) for own in found]), np.concatenate(found)
+    fitted = fit_logistic(rows, columns, ratio[columns], labels, len(chosen), penalty, turns=1500)
+    weights = np.zeros(size, np.float32)
+    weights[chosen] = fitted[:-1] * ratio
     return ToxicityModel(weights, float(fitted[-1]))
 
 
