@@ -139,7 +139,7 @@ class BytePairCoder:
         known |= {i: np.array([i], "<u4").tobytes() for i in self.added.values()}
         return [b"".join(map(known.__getitem__, found)) for found in parts]
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text; a null counts as empty."""
         for ids in self.cache.encode(texts):
             yield np.frombuffer(ids, "<u4")
@@ -171,7 +171,7 @@ def bpe_round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch):
                 rows = []
-                for ids in bpe.encode(part.column("text").to_pylist()):
+                for ids in bpe.encode(part.column("text")):
                     listed = ids.tolist()
                     rows.append((len(listed), sha(",".join(map(decimal.__getitem__, listed))), sha(bpe.decode(listed))))
                 columns = zip(*rows, strict=True)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import compress
 from typing import Protocol
 
 import numpy as np
@@ -57,6 +58,8 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 8
 #: A space beside other white space; where it occurs, single spaces are looked for one by one.
 CROWDED_SPACE = re.compile(r" \s|\s ")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Marks that often follow a word.
+MARKS = "!#$%&*,.:;?"
 
 
 def spaced_segments(text: str) -> tuple[str, list[str]]:
@@ -72,24 +75,85 @@ def spaced_segments(text: str) -> tuple[str, list[str]]:
 class SegmentCache:
     """Remembers the encoding of segments, so each distinct one is encoded about once per worker.
 
-    ``encode_new`` turns a list of distinct segments into one ``bytes`` each. The cache
-    starts afresh beyond ``capacity`` segments; results do not depend on that.
+    ``encode_texts`` turns each text of a list into its ids as little-endian 32-bit numbers.
+    ``encode_words`` may do so faster for texts that each begin with their only space and
+    neither go on nor end with white space. The cache starts afresh beyond ``capacity``
+    segments; results do not depend on that.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], capacity: int = 800_000) -> None:
-        self.encode_new, self.capacity = encode_new, capacity
+    def __init__(
+        self,
+        encode_texts: Callable[[list[str]], list[bytes]],
+        encode_words: Callable[[list[str]], list[bytes]] | None = None,
+        capacity: int = 800_000,
+    ) -> None:
+        self.encode_texts, self.encode_words, self.capacity = encode_texts, encode_words or encode_texts, capacity
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The joined encodings of each text's segments; a null counts as empty."""
-        for first in range(0, len(texts), 256):
-            split = [spaced_segments(text or "") for text in texts[first : first + 256]]
-            if len(self.known) > self.capacity:
-                self.known.clear()
-            new = list(set().union(*(rest for _, rest in split)).difference(self.known))
-            self.known.update(zip(new, self.encode_new([f" {part}" for part in new]), strict=True))
-            for start, (_, rest) in zip(self.encode_new([start for start, _ in split]), split, strict=True):
-                yield start + b"".join(map(self.known.__getitem__, rest))
+    def learn(self, segments: Iterable[str], encode_new: Callable[[list[str]], list[bytes]]) -> None:
+        """Encode those segments, each with a space in front, that are not known yet."""
+        new = [segment for segment in segments if segment not in self.known]
+        self.known.update(zip(new, encode_new([f" {segment}" for segment in new]), strict=True))
+
+    def learn_words(self, words: list[str]) -> None:
+        """The same for words. Marks after a letter are cut off first: byte-level BPE tokenizers split there."""
+        stems: dict[str, str] = {}
+        for word in words:
+            if word[-1] in MARKS and word not in self.known:
+                stem = word.rstrip(MARKS)
+                if stem and stem[-1] < "\u0250" and stem[-1].isalpha():
+                    stems[word] = stem
+        self.learn({*words}.difference(stems).union(stems.values()), self.encode_words)
+        tails = [*{word[len(stem) :] for word, stem in stems.items()}]
+        marks = dict(zip(tails, self.encode_texts(tails), strict=True))
+        self.known.update((word, self.known[stem] + marks[word[len(stem) :]]) for word, stem in stems.items())
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The encoding of each text; a null counts as empty.
+
+        Arrow cuts all texts at their spaces and finds the distinct segments. The first and
+        the last segment of a text may hold white space at its ends and are encoded anew.
+        """
+        if len(self.known) > self.capacity:
+            self.known.clear()
+        texts = texts.fill_null("")
+        cut = pc.split_pattern(texts, " ")
+        bounds, coded = cut.offsets.to_numpy(), cut.values.dictionary_encode()
+        firsts, lasts = (cut.values.take(pa.array(at)).to_pylist() for at in (bounds[:-1], bounds[1:] - 1))
+        codes = coded.indices.to_numpy()
+        inner = np.ones(len(codes), bool)
+        inner[bounds[:-1]] = inner[bounds[1:] - 1] = False
+        used = np.flatnonzero(np.bincount(codes[inner]))
+        segments = coded.dictionary.take(pa.array(used)).to_numpy(zero_copy_only=False).tolist()
+        is_word = [s != "" and not s[0].isspace() and not s[-1].isspace() for s in segments]
+        words = [*compress(segments, is_word)]
+        self.learn_words(words)
+        found = [*map(self.known.__getitem__, words)]
+        pool = np.frombuffer(b"".join(found), "<u4")
+        lengths, begins = np.zeros((2, len(coded.dictionary)), np.int64)
+        lengths[used[is_word]] = sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins[used[is_word]] = np.cumsum(sizes) - sizes
+        crowded = np.zeros(len(coded.dictionary), bool)
+        crowded[used] = ~np.array(is_word, bool)
+
+        starts = self.encode_texts(firsts)
+        ends = self.encode_texts([f" {last}" for last in lasts])
+        for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
+            middle = codes[a + 1 : b - 1]
+            if b - a == 1:
+                yield starts[row]
+            elif firsts[row][-1:].isspace() or lasts[row][:1].isspace() or crowded[middle].any():
+                yield self.encode_crowded(texts[row].as_py())
+            else:
+                counts = lengths[middle]
+                shifts = begins[middle] - np.cumsum(counts) + counts
+                yield starts[row] + pool[np.repeat(shifts, counts) + np.arange(counts.sum())].tobytes() + ends[row]
+
+    def encode_crowded(self, text: str) -> bytes:
+        """The encoding of a text in which some spaces stand beside other white space."""
+        start, rest = spaced_segments(text)
+        self.learn(dict.fromkeys(rest), self.encode_texts)
+        return self.encode_texts([start])[0] + b"".join(map(self.known.__getitem__, rest))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, held_out: Column, most_rows: int) -> list[tuple[str, int]]:

@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ BLOCK_SCHEMA = (
     "offsets array<long>, frames binary, n_block_tokens long, dictionary string"
 )
 
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
+
 
 @lru_cache(maxsize=1)
 def library_encoder(path: str) -> SegmentCache:
@@ -41,11 +45,23 @@ def library_encoder(path: str) -> SegmentCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_new(segments: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(segments, add_special_tokens=False)
+    vocabulary = tokenizer.get_vocab()
+    has_space = np.zeros(max(vocabulary.values()) + 1, bool)
+    has_space[[i for token, i in vocabulary.items() if token[0] == SPACE]] = True
+
+    def encode_texts(texts: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
 
-    return SegmentCache(encode_new)
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Encode many words as one text, and cut its ids where a token begins with a space."""
+        found: list[bytes] = []
+        for joined in encode_texts(["".join(words[first : first + 1000]) for first in range(0, len(words), 1000)]):
+            cuts = (4 * np.flatnonzero(has_space[np.frombuffer(joined, "<u4")])).tolist()
+            found += [joined[a:b] for a, b in zip(cuts, [*cuts[1:], len(joined)], strict=True)]
+        return found
+
+    return SegmentCache(encode_texts, encode_words)
 
 
 def train_dictionary(documents: DataFrame, tokenizer_path: str, sample_rows: int = 400, size: int = 32_768) -> bytes:
@@ -54,7 +70,7 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, sample_rows: int
     It only affects how small the frames get. Empty if the rows are too few to train one.
     """
     texts = [row.text[:20_000] for row in documents.select("text").where("text != ''").limit(sample_rows).collect()]
-    samples = list(library_encoder(tokenizer_path).encode(texts))
+    samples = list(library_encoder(tokenizer_path).encode(pa.array(texts, pa.string())))
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:
@@ -79,10 +95,11 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_
         encoder, part, before = library_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch in batches:
             for run in text_slices(batch):
+                encoded = encoder.encode(run.column("text"))
                 for first in range(0, run.num_rows, docs_per_block):
                     piece = run.slice(first, docs_per_block)
                     lengths, frames = [], []
-                    for ids in encoder.encode(piece.column("text").to_pylist()):
+                    for ids in islice(encoded, piece.num_rows):
                         lengths.append(len(ids) // 4 + 1)
                         frames.append(compressor.compress(ids + end))
                     doc_ids = piece.column("doc_id").to_pylist()

@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -18,6 +19,9 @@ TEXTS = [
     "  two  spaces \n\n and lines\t",
     "Größe coûteux año 日本語 ²½ \x1c \x85 \xa0 ​",
     "a <|endoftext|> b<|endoftext|>",
+    " starts and <|endoftext|> ends with a space ",
+    "one\n two three \x1cfour five\u3000 six seven\n",
+    "many words here \u0120 and there\nwith lines\n",
     "ab" * 4000,
     "x" * 3000 + " " * 40,
     "The quick brown fox, it's quick!",
@@ -37,7 +41,7 @@ def documents(spark):
 
 def test_ids_equal_the_library(path):
     library = Tokenizer.from_file(path)
-    for text, ids in zip(TEXTS, BytePairCoder(path).encode(TEXTS), strict=True):
+    for text, ids in zip(TEXTS, BytePairCoder(path).encode(pa.array(TEXTS)), strict=True):
         assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
