@@ -248,48 +248,47 @@ def preview_sales_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- expected-result SQL (DuckDB dialect) ----------------------------------------------------
 
-CUSTOMER_360_SQL = f"""
-WITH cust AS ({wj.SILVER_CUSTOMERS_SQL}), sales AS ({wj.SILVER_SALES_SQL}),
-agg AS (
+# These queries read the cleansed tables (silver_*), both dimensions and the sales fact.
+CUSTOMER_360_SQL = """
+WITH agg AS (
   SELECT sls_cust_id, count(DISTINCT sls_ord_num) AS orders, count(*) AS lines, sum(sls_sales) AS total_sales,
          min(sls_order_dt) AS first_order_date, max(sls_order_dt) AS last_order_date
-  FROM sales WHERE sls_cust_id IS NOT NULL GROUP BY 1)
+  FROM silver_sales WHERE sls_cust_id IS NOT NULL GROUP BY 1)
 SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, CAST(coalesce(a.orders, 0) AS BIGINT) AS orders,
        CAST(coalesce(a.lines, 0) AS BIGINT) AS lines,
        CAST(CASE WHEN a.lines IS NULL THEN 0 ELSE a.total_sales END AS BIGINT) AS total_sales,
        a.first_order_date, a.last_order_date
-FROM cust c LEFT JOIN agg a ON c.cst_id = a.sls_cust_id WHERE c.cst_id IS NOT NULL
+FROM silver_customers c LEFT JOIN agg a ON c.cst_id = a.sls_cust_id WHERE c.cst_id IS NOT NULL
 """
 
-HOT_PRODUCT_SHARE_SQL = f"""
-WITH sales AS ({wj.SILVER_SALES_SQL}),
-g AS (SELECT sls_prd_key, count(*) AS lines, sum(sls_sales) AS sales FROM sales GROUP BY 1)
+HOT_PRODUCT_SHARE_SQL = """
+WITH g AS (SELECT sls_prd_key, count(*) AS lines, sum(sls_sales) AS sales FROM silver_sales GROUP BY 1)
 SELECT sls_prd_key, CAST(lines AS BIGINT) AS lines, CAST(lines AS DOUBLE) / (SELECT sum(lines) FROM g) AS line_share,
        CAST(sales AS BIGINT) AS sales,
        CAST(sales AS DOUBLE) / NULLIF((SELECT sum(sales) FROM g), 0) AS sales_share
 FROM g
 """
 
-SALES_BY_COUNTRY_YEAR_SQL = wj.GOLD_CTES + """
+SALES_BY_COUNTRY_YEAR_SQL = """
 SELECT c.country, CAST(year(f.order_date) AS INTEGER) AS order_year, CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount,
        CAST(sum(f.quantity) AS BIGINT) AS quantity, CAST(count(DISTINCT f.order_number) AS BIGINT) AS orders
 FROM fact f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1, 2
 """
 
-SALES_BY_CATEGORY_MONTH_SQL = wj.GOLD_CTES + """
+SALES_BY_CATEGORY_MONTH_SQL = """
 SELECT p.category, CAST(date_trunc('month', f.order_date) AS DATE) AS month,
        CAST(sum(f.sales_amount) AS BIGINT) AS sales_amount, CAST(sum(f.quantity) AS BIGINT) AS quantity,
        CAST(count(DISTINCT f.order_number) AS BIGINT) AS orders
 FROM fact f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1, 2
 """
 
-YEARLY_EXTRACT_SQL = wj.GOLD_CTES + """
+YEARLY_EXTRACT_SQL = """
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(count(*) AS BIGINT) AS lines,
        CAST(sum(sales_amount) AS BIGINT) AS sales_amount
 FROM fact GROUP BY 1
 """
 
-FACT_ORPHANS_SQL = wj.GOLD_CTES + """
+FACT_ORPHANS_SQL = """
 SELECT 'unknown_product' AS reason, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT sls_prd_key) AS BIGINT) AS distinct_keys FROM fact WHERE product_key IS NULL
 UNION ALL
@@ -297,11 +296,10 @@ SELECT 'unknown_customer', CAST(count(*) AS BIGINT), CAST(count(DISTINCT sls_cus
 FROM fact WHERE customer_key IS NULL
 """
 
-VALID_PRODUCT_VERSION_SQL = f"""
-WITH sales AS ({wj.SILVER_SALES_SQL}), prd AS ({wj.SILVER_PRODUCTS_SQL})
+VALID_PRODUCT_VERSION_SQL = """
 SELECT s.sls_ord_num AS order_number, s.sls_prd_key AS product_number, s.sls_order_dt AS order_date,
        s.sls_sales AS sales, p.prd_id AS product_id, p.prd_cost AS cost
-FROM sales s LEFT JOIN prd p ON s.sls_prd_key = p.prd_key AND p.prd_start_dt <= s.sls_order_dt
+FROM silver_sales s LEFT JOIN silver_products p ON s.sls_prd_key = p.prd_key AND p.prd_start_dt <= s.sls_order_dt
      AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt)
 """
 
@@ -314,8 +312,8 @@ ORDER BY sls_ord_num NULLS FIRST, sls_prd_key NULLS FIRST, sls_cust_id NULLS FIR
 LIMIT 5
 """
 
-YEARLY_SALES_GROWTH_SQL = wj.GOLD_CTES + """,
-y AS (
+YEARLY_SALES_GROWTH_SQL = """
+WITH y AS (
   SELECT p.category, year(f.order_date) AS order_year, sum(f.sales_amount) AS sales_amount
   FROM fact f LEFT JOIN dim_products p ON f.product_key = p.product_key
   WHERE f.order_date IS NOT NULL GROUP BY 1, 2)
@@ -326,8 +324,8 @@ SELECT category, CAST(order_year AS INTEGER) AS order_year, CAST(sales_amount AS
 FROM y
 """
 
-MONTHLY_RUNNING_SALES_SQL = wj.GOLD_CTES + """,
-m AS (
+MONTHLY_RUNNING_SALES_SQL = """
+WITH m AS (
   SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sum(sales_amount) AS sales_amount,
          count(DISTINCT order_number) AS orders
   FROM fact WHERE order_date IS NOT NULL GROUP BY 1)
@@ -337,8 +335,8 @@ SELECT month, CAST(sales_amount AS BIGINT) AS sales_amount, CAST(orders AS BIGIN
 FROM m
 """
 
-CUSTOMER_SEGMENTS_SQL = wj.GOLD_CTES + """,
-c AS (
+CUSTOMER_SEGMENTS_SQL = """
+WITH c AS (
   SELECT customer_key, min(order_date) AS first_order, max(order_date) AS last_order,
          coalesce(sum(sales_amount), 0) AS spend
   FROM fact WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1),

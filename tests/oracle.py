@@ -44,17 +44,19 @@ def rows_of_spark(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def rows_of_sql(source_dir, sql):
+def rows_of_sql(source_dir, sql, tables=None):
     con = duck(source_dir)
+    for name, table in (tables or {}).items():
+        con.register(name, table)
     try:
         return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
     finally:
         con.close()
 
 
-def assert_same(df, source_dir, sql, ordered=False):
+def assert_same(df, source_dir, sql, ordered=False, tables=None):
     got = rows_of_spark(df)
-    want = rows_of_sql(source_dir, sql)
+    want = rows_of_sql(source_dir, sql, tables)
     if not ordered:
         got = sorted(got, key=_key)
         want = sorted(want, key=_key)

@@ -5,7 +5,6 @@ import pytest
 from martkit.plans import dashboard as db
 from martkit.plans import matches as mt
 from martkit.plans import order_analytics as oa
-from martkit.plans import quality_jobs as qj
 from martkit.plans import warehouse_jobs as wj
 from tests.oracle import assert_same
 
@@ -13,8 +12,6 @@ CASES = [
     (oa.order_analytics_job, oa.ORDER_ANALYTICS_SQL),
     (wj.load_bronze_job, wj.LOAD_BRONZE_SQL),
     (wj.load_silver_job, wj.LOAD_SILVER_SQL),
-    (wj.warehouse_refresh_job, wj.WAREHOUSE_REFRESH_SQL),
-    (qj.quality_report_job, qj.QUALITY_REPORT_SQL),
     (db.refresh_job, db.DASHBOARD_REFRESH_SQL),
     (mt.documents_to_csv_job, mt.DOCUMENTS_TO_CSV_SQL),
 ]

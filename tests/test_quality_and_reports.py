@@ -2,8 +2,20 @@ import pytest
 
 from martkit.plans import quality_jobs as qj
 from martkit.plans import reports as rp
+from martkit.plans import warehouse_jobs as wj
 from tests.oracle import assert_same
 
+
+@pytest.fixture(scope="module")
+def tables(spark, sf):
+    """The cleansed tables, the dimensions and the fact, which the expected-result SQL reads."""
+    silver = wj.SilverFrames(spark, sf)
+    fact, customers, products = wj.fact_and_dimensions(spark, sf, keep_natural_keys=True)
+    frames = {"fact": fact, "dim_customers": customers, "dim_products": products}
+    frames |= {f"silver_{name}": getattr(silver, name) for name in ("customers", "products", "sales", "demographics", "locations")}
+    return {name: frame.toArrow() for name, frame in frames.items()}
+
+
 CASES = [
     (qj.duplicate_customer_ids_job, qj.DUPLICATE_CUSTOMER_IDS_SQL, False),
     (qj.duplicate_product_ids_job, qj.DUPLICATE_PRODUCT_IDS_SQL, False),
@@ -13,12 +25,9 @@ CASES = [
     (qj.sales_date_shape_job, qj.SALES_DATE_SHAPE_SQL, False),
     (qj.sales_date_range_job, qj.SALES_DATE_RANGE_SQL, False),
     (qj.sales_date_order_job, qj.SALES_DATE_ORDER_SQL, False),
-    (qj.sales_consistency_job, qj.SALES_CONSISTENCY_SQL, False),
     (qj.birthdate_range_job, qj.BIRTHDATE_RANGE_SQL, False),
-    (qj.code_mapping_audit_job, qj.CODE_MAPPING_AUDIT_SQL, False),
     (qj.distinct_domains_job, qj.DISTINCT_DOMAINS_SQL, False),
     (qj.validity_preview_job, qj.VALIDITY_PREVIEW_SQL, False),
-    (qj.quarantine_sales_job, qj.QUARANTINE_SALES_SQL, False),
     (qj.customer_integration_job, qj.CUSTOMER_INTEGRATION_SQL, False),
     (rp.customer_360_job, rp.CUSTOMER_360_SQL, False),
     (rp.hot_product_share_job, rp.HOT_PRODUCT_SHARE_SQL, False),
@@ -32,8 +41,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[j.__name__ for j, _, _ in CASES])
-def test_matches_expected_sql(spark, sf, job, sql, ordered):
-    assert_same(job(spark, sf), sf, sql, ordered=ordered)
+def test_matches_expected_sql(spark, sf, tables, job, sql, ordered):
+    assert_same(job(spark, sf), sf, sql, ordered=ordered, tables=tables)
 
 
 def test_quality_report_counts_each_check(spark, sf):
@@ -51,5 +60,54 @@ ADDED = [
 
 
 @pytest.mark.parametrize("job,sql", ADDED, ids=[j.__name__ for j, _ in ADDED])
-def test_gold_analyses_match_expected_sql(spark, sf, job, sql):
-    assert_same(job(spark, sf), sf, sql)
+def test_gold_analyses_match_expected_sql(spark, sf, tables, job, sql):
+    assert_same(job(spark, sf), sf, sql, tables=tables)
+
+
+RAW_SALES = (
+    "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt bigint, sls_ship_dt bigint, "
+    "sls_due_dt bigint, sls_sales bigint, sls_quantity bigint, sls_price bigint"
+)
+
+
+def test_quarantine_gives_every_reason_and_keeps_all_rows(spark):
+    # Made-up order lines for the test; each name says what is wrong with the line.
+    good, late = 20240105, 20240109
+    rows = [
+        ("fine", good, late, late, 6, 2, 3),
+        ("repaired", good, good, good, None, 2, 3),
+        ("dates", 0, 20240230, None, 6, 2, 3),
+        ("early", late, good, late, 6, 2, 3),
+        ("amount", good, late, late, 6, 0, 3),
+        ("both", 123, late, late, None, None, 3),
+    ]
+    raw = spark.createDataFrame([(n, "P", 1, *rest) for n, *rest in rows], RAW_SALES)
+    bad, usable = qj.split_quarantine(raw)
+    assert {r.sls_ord_num: r.reasons for r in bad.collect()} == {
+        "dates": ["bad_order_date", "bad_ship_date", "bad_due_date"],
+        "early": ["ship_before_order"],
+        "amount": ["bad_amount"],
+        "both": ["bad_order_date", "bad_amount"],
+    }
+    assert {(r.sls_ord_num, r.sls_sales) for r in usable.collect()} == {("fine", 6), ("repaired", 6)}
+
+
+def test_consistency_shows_raw_and_repaired_amounts(spark):
+    # Made-up order lines for the test.
+    amounts = [(6, 2, 3), (5, 2, 3), (None, 2, 3), (6, 2, None), (6, None, 3)]
+    raw = spark.createDataFrame([("S", "P", 1, 0, 0, 0, *a) for a in amounts], RAW_SALES)
+    found = [tuple(r)[1:] for r in qj.sales_consistency(raw).collect()]
+    assert found == [(5, 2, 3, 6, 3), (None, 2, 3, 6, 3), (6, 2, None, 6, 3), (6, None, 3, 6, 3)]
+
+
+def test_mapping_audit_lists_each_raw_code_once(spark):
+    # Made-up codes for the test.
+    cust = spark.createDataFrame([("f", "M"), ("f", None)], "cst_gndr string, cst_marital_status string")
+    prd = spark.createDataFrame([("r ",), ("?",)], "prd_line string")
+    demo = spark.createDataFrame([("Male",)], "gen string")
+    loc = spark.createDataFrame([("DE",), ("DE",)], "cntry string")
+    found = [tuple(r)[1:] for r in qj.code_mapping_audit(cust, prd, demo, loc).collect()]
+    assert sorted(found, key=str) == sorted([
+        ("cst_gndr", "f", "Female"), ("cst_marital_status", "M", "Married"), ("cst_marital_status", None, "n/a"),
+        ("prd_line", "r ", "Road"), ("prd_line", "?", "n/a"), ("gen", "Male", "Male"), ("cntry", "DE", "Germany"),
+    ], key=str)

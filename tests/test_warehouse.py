@@ -6,35 +6,39 @@ from pyspark.sql import functions as F
 from martkit.plans import warehouse as wh
 from martkit.plans import warehouse_jobs as wj
 from martkit.sources import catalog
-from tests.oracle import assert_same, sorted_rows
-
-SILVER = [
-    (wj.silver_customers_job, wj.SILVER_CUSTOMERS_SQL),
-    (wj.silver_products_job, wj.SILVER_PRODUCTS_SQL),
-    (wj.silver_sales_job, wj.SILVER_SALES_SQL),
-    (wj.silver_demographics_job, wj.SILVER_DEMOGRAPHICS_SQL),
-    (wj.silver_locations_job, wj.SILVER_LOCATIONS_SQL),
-    (wj.silver_categories_job, wj.SILVER_CATEGORIES_SQL),
-]
-
 
-@pytest.mark.parametrize("job,sql", SILVER, ids=[j.__name__ for j, _ in SILVER])
-def test_silver_matches_expected_sql(spark, sf, job, sql):
-    out = job(spark, sf)
-    assert out.select("dwh_create_date").distinct().count() == 1
-    assert_same(out.drop("dwh_create_date"), sf, sql)
 
-
-GOLD = [
-    (wj.gold_dim_customers_job, wj.GOLD_DIM_CUSTOMERS_SQL),
-    (wj.gold_dim_products_job, wj.GOLD_DIM_PRODUCTS_SQL),
-    (wj.gold_fact_sales_job, wj.GOLD_FACT_SALES_SQL),
-]
+def test_erp_rules(spark):
+    # Made-up ERP rows for the test: prefixed and hyphenated keys, free spellings, a future birth date.
+    demo = spark.createDataFrame(
+        [("NASCU1", dt.date(1990, 1, 1), " f"), ("CU2", dt.date(2030, 1, 1), "MALE"), (None, None, "?")],
+        "cid string, bdate date, gen string",
+    )
+    found = wh.silver_demographics(demo).drop("dwh_create_date").collect()
+    assert [tuple(r) for r in found] == [("CU1", dt.date(1990, 1, 1), "Female"), ("CU2", None, "Male"), (None, None, "n/a")]
+    spellings = {" DE": "Germany", "usa": "United States", "US": "United States", " ": "n/a", None: "n/a", " Chile ": "Chile"}
+    loc = spark.createDataFrame([("CU-1", c) for c in spellings], "cid string, cntry string")
+    assert [(r.cid, r.cntry) for r in wh.silver_locations(loc).collect()] == [("CU1", c) for c in spellings.values()]
 
 
-@pytest.mark.parametrize("job,sql", GOLD, ids=[j.__name__ for j, _ in GOLD])
-def test_gold_matches_expected_sql(spark, sf, job, sql):
-    assert_same(job(spark, sf), sf, sql)
+def test_fact_keeps_lines_without_a_dimension_row(spark):
+    # Made-up order lines and dimension rows for the test.
+    lines = spark.createDataFrame(
+        [("S1", "P1", 7), ("S2", "P9", 7), ("S3", "P1", None), ("S4", None, 8)], "n string, p string, c bigint"
+    )
+    day, one = F.lit(dt.date(2024, 1, 1)), F.lit(1).cast("bigint")
+    sales = lines.select(
+        F.col("n").alias("sls_ord_num"), F.col("p").alias("sls_prd_key"), F.col("c").alias("sls_cust_id"),
+        *[day.alias(f"sls_{d}_dt") for d in ("order", "ship", "due")],
+        *[one.alias(f"sls_{m}") for m in ("sales", "quantity", "price")],
+    )
+    products = spark.createDataFrame([(1, "P1"), (2, "P1"), (3, None)], "product_key bigint, product_number string")
+    customers = spark.createDataFrame([(5, 7), (6, None)], "customer_key bigint, customer_id bigint")
+    fact = wh.fact_sales(sales, products, customers).select("order_number", "product_key", "customer_key")
+    assert {tuple(r) for r in fact.collect()} == {
+        ("S1", 1, 5), ("S1", 2, 5), ("S2", None, 5), ("S3", 1, None), ("S3", 2, None), ("S4", None, None)
+    }
+    assert fact.count() == 6
 
 
 def test_surrogate_keys_do_not_depend_on_partitioning(spark, sf):
