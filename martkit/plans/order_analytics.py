@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.ranking import ranked
@@ -189,6 +189,27 @@ def orders_by_month_approx_job(spark: SparkSession, source_dir: str) -> DataFram
     return orders_by_month_approx(order_lines(spark, source_dir))
 
 
+def units_sold(lines: DataFrame) -> DataFrame:
+    """Units sold per category and per pizza, each ranked by units (ties by name, nulls first).
+
+    One pass groups the lines both ways; the ranking only meets one row for each name.
+    """
+    grouped = lines.groupingSets([["pizza_category"], ["pizza_name"]], "pizza_category", "pizza_name").agg(
+        F.grouping("pizza_name").alias("is_category"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units")
+    )
+    named = grouped.select(
+        F.when(F.col("is_category") == 1, "category").otherwise("pizza").alias("dimension"),
+        F.when(F.col("is_category") == 1, F.col("pizza_category")).otherwise(F.col("pizza_name")).alias("name"),
+        "units",
+    )
+    order = Window.partitionBy("dimension").orderBy(F.col("units").desc(), F.col("name").asc_nulls_first())
+    return named.withColumn("position", F.row_number().over(order).cast("bigint"))
+
+
+def units_sold_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return units_sold(order_lines(spark, source_dir))
+
+
 def orders_by_hour_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders_by_hour(order_lines(spark, source_dir))
 

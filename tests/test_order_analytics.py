@@ -65,3 +65,13 @@ def test_store_all_results(spark, small):
 
 def test_orders_by_hour_matches_expected_sql(spark, sf):
     assert_same(oa.orders_by_hour_job(spark, sf), sf, oa.ORDERS_BY_HOUR_SQL)
+
+
+def test_units_sold_sums_quantities_and_ranks_both_ways(spark):
+    # Made-up order lines for the test.
+    rows = [("Veg", "B", 3), ("Veg", "B", 1), ("Veg", "B", None), ("Veg", "A", 4), (None, None, 4), ("Old", "C", None)]
+    lines = spark.createDataFrame(rows, "pizza_category string, pizza_name string, quantity bigint")
+    assert {tuple(r) for r in oa.units_sold(lines).collect()} == {
+        ("category", "Veg", 8, 1), ("category", None, 4, 2), ("category", "Old", 0, 3),
+        ("pizza", None, 4, 1), ("pizza", "A", 4, 2), ("pizza", "B", 4, 3), ("pizza", "C", 0, 4),
+    }
