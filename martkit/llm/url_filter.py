@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 from martkit.llm.common import read_table
 
 
+#: Letters and digits are tokens of their own, so ``casino`` is one of ``casino777``.
+TOKEN = "[a-z]+|[0-9]+"
+#: Words before and after a spam word in hosts that are about the matter and do not sell it.
+AGAINST = "anti|no|stop|block|against|report"
+ABOUT = "education|learning|literacy|school|care|health|safety|prevention|addiction|help|filter|filters|blocker|research"
+
+
 @dataclass(frozen=True)
 class UrlRule:
     """``pattern`` is searched in ``.`` + host + path; a higher ``rank`` wins."""
@@ -34,13 +41,17 @@ def site_rule(host: str, path: str, verdict: str) -> UrlRule:
     """
     # the last part of a path may go on in a URL, so only parts closed by a slash are tokens
     closed = path.rpartition("/")[0]
-    tokens = tuple(re.findall(r"[a-z0-9]+", f"{host}/{closed}".lower()))
+    tokens = tuple(re.findall(TOKEN, f"{host}/{closed}".lower()))
     return UrlRule(host + path, rf"^[^/]*\.{re.escape(host)}{re.escape(path)}", tokens, verdict, len(host + path))
 
 
-def word_rule(*tokens: str) -> UrlRule:
-    """Block hosts with these words side by side, joined by hyphens."""
-    return UrlRule(None, rf"^[^/]*[.-]{'-'.join(tokens)}[.-]", tokens, "block", 0)
+def word_rule(phrase: str) -> UrlRule:
+    """Block hosts that hold a word, or words joined by hyphens, with or without digits at its ends.
+
+    Hosts that are about the matter, like ``anti-spam`` or ``adult-education``, do not count.
+    """
+    pattern = rf"^[^/]*(?<![a-z])(?<!\b(?:{AGAINST})-){phrase}(?![a-z])(?!-(?:{ABOUT})\b)"
+    return UrlRule(None, pattern, tuple(phrase.split("-")), "block", 0)
 
 
 SITE_RULES = [
@@ -49,14 +60,20 @@ SITE_RULES = [
     site_rule("example.com", "/de/", "block"),
     site_rule("org", "/fr/", "allow"),
 ]
-#: Words of hosts that sell pills, bets, loans or adult content.
-SPAM_RULES = [
-    word_rule("cheap", "pills"),
-    word_rule("free", "bets"),
-    word_rule("online", "casino"),
-    word_rule("payday", "loans"),
-    word_rule("adult", "videos"),
-]
+#: Words in the hosts of spam, by what these hosts offer.
+SPAM_WORDS = {
+    "advertising": "ads adserver adservers adserve adtrack adtracker adclick adclicks advert adverts popads popunder popunders"
+    " ad-server ad-servers ad-track ad-tracker ad-tracking ad-click ad-clicks banner-exchange",
+    "spam": "spam spammer spammers spamming linkfarm link-farm clickbait free-traffic buy-followers buy-backlinks",
+    "gambling": "casino casinos bets betting sportsbet sportsbook sportsbooks bookmaker bookmakers poker roulette blackjack jackpot jackpots"
+    " baccarat gambling slot-machine slot-machines online-slots free-spins",
+    "adult": "adult adults porn porno porns pornography xxx sex sexy sexcam sexcams nude nudes erotic erotica escort escorts hentai milf camgirl"
+    " camgirls webcam-girls",
+    "pills": "pills viagra cialis levitra tramadol xanax steroids online-pharmacy cheap-pharmacy cheap-meds weight-loss-pill diet-pill",
+    "loans": "payday paydayloan paydayloans quick-loan quick-loans instant-loan instant-loans cash-advance easy-money fast-cash get-rich",
+    "fakes": "warez keygen keygens cracked-software replica-watch replica-watches replica-bags fake-id free-iphone",
+}
+SPAM_RULES = [word_rule(phrase) for phrases in SPAM_WORDS.values() for phrase in phrases.split()]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -80,7 +97,7 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule]) -> DataFrame:
         "page_id", host.alias("host"), path.alias("path"), F.concat(F.lit("."), host, path).alias("site")
     )
     tokens = judged.select("site").distinct().select(
-        "site", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("site"), F.lit("([a-z0-9]+)"), 1))).alias("token")
+        "site", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("site"), F.lit(f"({TOKEN})"), 1))).alias("token")
     )
     schema = "rule string, pattern string, tokens array<string>, verdict string, rank int"
     table = spark.createDataFrame([astuple(rule) for rule in rules], schema)

@@ -21,6 +21,14 @@ def test_longest_site_rule_wins(spark):
     assert filter_urls(pages.limit(0), SITE_RULES).count() == 0
 
 
+def test_spam_words_block_hosts_that_no_rule_spells_out(spark):
+    spam = ["m.casino-win.com", "www.spam-farm.org", "ads-track.com", "adult-x.net", "x.casino777.com", "lucky.casino", "win-big-jackpot.com:80", "ad-server2.com"]
+    fine = ["anti-spam.org", "adult-education.org", "sussex.org", "loads.com", "spamalot.com", "server.com", "news.com/casino"]
+    pages = spark.createDataFrame([*enumerate(f"http://{host}/a" for host in spam + fine)], "page_id long, url string")
+    found = {r.page_id: r.verdict for r in filter_urls(pages, SPAM_RULES).collect()}
+    assert found == dict(enumerate(["block"] * len(spam) + ["allow"] * len(fine)))
+
+
 def test_only_the_article_is_left(spark):
     def page(i, extra=""):
         return (
