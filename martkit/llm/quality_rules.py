@@ -2,7 +2,7 @@
 
 Lines that many documents of one host share are menus, notices or templates. A document is
 depleted, and rejected, if little is left of it without them. Everything is built-in
-DataFrame functions; texts are never shuffled, only line hashes and counts are.
+DataFrame functions; verdicts store and shuffle only line hashes and counts, never texts.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.common import read_table
+from martkit.llm.common import read_table, staged
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -75,30 +75,60 @@ def has_word(line: Column) -> Column:
     return F.translate(line, SPACES, "") != ""
 
 
-def depleted_documents(documents: DataFrame, host: str, most_documents: int, least_left: float) -> DataFrame:
-    """The distinct doc_ids that keep less than ``least_left`` of their words without frequent lines.
+def line_key(line: Column) -> Column:
+    """Equal for lines that are equal in lower case and with single spaces."""
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"\s+", " ")))
 
-    A line, in lower case and with single spaces, is frequent if more than
-    ``most_documents`` documents of the same host hold it. A line counts once per document.
-    """
-    normal = lambda line: F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
-    lines = documents.where("doc_id is not null and text is not null").select(
+
+def document_lines(documents: DataFrame, host: str) -> DataFrame:
+    """row (a hash of the whole row's id, host and text), doc_id, host, line and n (its words) of every line with words."""
+    rows = documents.select(
+        row_key(host).alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.col(host).cast("string").alias("host"),
+        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
         F.explode(
-            F.array_distinct(
-                F.transform(
-                    F.filter(F.split(F.col("text").cast("string"), "\n"), has_word),
-                    lambda line: F.struct(F.xxhash64(normal(line)).alias("line"), F.size(words(line)).alias("n")),
-                )
+            F.transform(
+                F.filter(F.split(F.col("text").cast("string"), "\n"), has_word),
+                lambda line: F.struct(line_key(line).alias("line"), F.size(words(line)).alias("n")),
             )
         ).alias("l"),
-    ).select("doc_id", F.coalesce("host", F.lit("")).alias("host"), "l.line", "l.n")
-    frequent = (
-        lines.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("documents")).where(F.col("documents") > most_documents)
     )
+    return rows.select("row", "doc_id", "host", "l.line", "l.n")
+
+
+def row_key(host: str) -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col(host).cast("string"), F.col("text").cast("string"))
+
+
+def frequent_lines(lines: DataFrame, most_documents: int) -> DataFrame:
+    """host and line of the lines that more than ``most_documents`` documents of a host hold."""
+    counts = lines.where("doc_id is not null").groupBy("host", "line").agg(F.count_distinct("doc_id").alias("documents"))
+    return counts.where(F.col("documents") > most_documents).select("host", "line")
+
+
+def remove_frequent_lines(documents: DataFrame, host: str = "source", most_documents: int = 50) -> DataFrame:
+    """The documents with all their columns, their texts without the lines that many documents of the host share.
+
+    A line, in lower case and with single spaces, is frequent if more than
+    ``most_documents`` documents of the same host hold it. All its occurrences go; other
+    lines, blank ones among them, stay as they are. Rows without a doc_id do not count as
+    documents but lose their frequent lines too.
+    """
+    lines = staged(document_lines(documents, host))
+    found = lines.join(frequent_lines(lines, most_documents), ["host", "line"]).groupBy("row").agg(F.collect_set("line").alias("frequent"))
+    text = F.col("document.text").cast("string")
+    left = F.filter(F.split(text, "\n"), lambda line: ~(has_word(line) & F.array_contains("frequent", line_key(line))))
+    cleaned = F.when(F.col("frequent").isNull(), text).otherwise(F.array_join(left, "\n"))
+    rows = documents.select(row_key(host).alias("row"), F.struct("*").alias("document")).join(found, "row", "left")
+    return rows.select(*(cleaned.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns))
+
+
+def depleted_documents(documents: DataFrame, host: str, most_documents: int, least_left: float) -> DataFrame:
+    """The distinct doc_ids that keep less than ``least_left`` of their words in ``remove_frequent_lines``."""
+    lines = staged(document_lines(documents.where("doc_id is not null"), host).drop("row"))
+    frequent = frequent_lines(lines, most_documents).withColumn("frequent", F.lit(True))
     left = lines.join(frequent, ["host", "line"], "left").groupBy("doc_id").agg(
-        F.sum("n").alias("words"), F.sum(F.when(F.col("documents").isNull(), F.col("n")).otherwise(0)).alias("left")
+        F.sum("n").alias("words"), F.sum(F.when(F.col("frequent").isNull(), F.col("n")).otherwise(0)).alias("left")
     )
     return left.where(F.col("left") < least_left * F.col("words")).select("doc_id")
 

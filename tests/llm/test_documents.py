@@ -13,7 +13,7 @@ from martkit.llm.decontamination import edit_distance_within, find_benchmark_ite
 from martkit.llm.language_model import score_texts
 from martkit.llm.line_quality import score_quality
 from martkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from martkit.llm.quality_rules import judge_quality
+from martkit.llm.quality_rules import judge_quality, remove_frequent_lines
 from martkit.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, block long, component string"
@@ -102,6 +102,22 @@ def test_quality_rules(spark):
     assert (found[102].n_words, found[102].word_chars, found[102].n_symbols, found[102].n_repeat_words) == (8, 8, 2, 6)
 
 
+def test_frequent_lines_are_removed_with_all_their_repeats(spark):
+    rng = random.Random(8)
+    own = {i: sentence(rng, 60) for i in range(6)}
+    texts = [(i, f"Home | About us\n{own[i]}\n\nhome |  ABOUT us\nend {i}") for i in range(5)]
+    texts += [(5, "Home | About us\n" * 60 + own[5]), (6, None), (7, ""), (None, "Home | About us\nx"), (8, "no such line")]
+    documents = table(spark, texts)
+    cleaned = remove_frequent_lines(documents, most_documents=5)
+    assert cleaned.columns == documents.columns
+    found = {r.doc_id: r.text for r in cleaned.collect()}
+    assert found == {i: f"{own[i]}\n\nend {i}" for i in range(5)} | {5: own[5], 6: None, 7: "", None: "x", 8: "no such line"}
+    assert remove_frequent_lines(documents, most_documents=6).where("text like '%About us%'").count() == 7
+    # the repeats make up most of document 5, so little is left of it
+    verdicts = {r.doc_id: r for r in judge_quality(documents, most_documents=5).collect()}
+    assert verdicts[0].kept and not verdicts[5].kept
+
+
 def test_classifiers_learn_from_whole_texts(spark):
     rng = random.Random(7)
     rows, labels = [(900, None), (901, "")], []
