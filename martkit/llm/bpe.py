@@ -8,7 +8,6 @@ that hold a failing pair go through exact merging.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import json
 import os
@@ -37,7 +36,7 @@ def byte_letters() -> dict[str, int]:
 
 
 class BytePairCoder:
-    """Encodes and decodes as the ``tokenizers`` library does with a byte-level BPE file."""
+    """Encodes as the ``tokenizers`` library does with a byte-level BPE file."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
@@ -144,10 +143,6 @@ class BytePairCoder:
         for ids in self.cache.encode(texts):
             yield np.frombuffer(ids, "<u4")
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.token_of.__getitem__, ids)).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def coder(path: str) -> BytePairCoder:
@@ -155,33 +150,76 @@ def coder(path: str) -> BytePairCoder:
     return BytePairCoder(path)
 
 
-def bpe_round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Encode and decode every text; one row per input row.
-
-    Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas) and
-    decoded_sha256 (of the decoded text in UTF-8). A null text counts as empty; repeated
-    rows give repeated results; other columns are ignored. ``tokenizer_path`` must be
-    readable on every executor.
+@lru_cache(maxsize=1)
+def token_bytes(path: str) -> pa.BinaryArray:
+    """What each token id stands for; decoding needs none of the merges."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    letters = byte_letters()
+    tokens = {i: bytes(map(letters.__getitem__, token)) for token, i in spec["model"]["vocab"].items()}
+    tokens |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+    return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
+
+
+def decode_lists(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.StringArray:
+    """The text of each list of token ids; bytes that are no UTF-8 become U+FFFD."""
+    pieces = tokens.take(ids.flatten())
+    # the pieces lie one after the other, so a text is the bytes between its first and its last piece
+    bounds = np.frombuffer(pieces.buffers()[1], np.int32)[ids.offsets.to_numpy() - ids.offsets[0].as_py()]
+    texts = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds.tobytes()), pieces.buffers()[2]])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+
+
+def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """doc_id and ids, the token ids of the text, one row per input row.
+
+    A null text counts as empty and has no ids; repeated rows give repeated results; other
+    columns are ignored. ``tokenizer_path`` must be readable on every executor.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(tokenizer_path)
-        decimal = [str(i) for i in range(bpe.size)]
-        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in batches:
             for part in text_slices(batch):
-                rows = []
-                for ids in bpe.encode(part.column("text")):
-                    listed = ids.tolist()
-                    rows.append((len(listed), sha(",".join(map(decimal.__getitem__, listed))), sha(bpe.decode(listed))))
-                columns = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *(pa.array(c) for c in columns)],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-                )
-
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, schema)
+                found = [*bpe.encode(part.column("text"))]
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(ends, np.concatenate(found).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+
+    return documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, "doc_id long, ids array<int>")
+
+
+def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """doc_id, ids and text, the text that the token ids stand for, one row per input row.
+
+    Null ids become an empty list. Other columns are ignored.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = token_bytes(tokenizer_path)
+        for batch in batches:
+            for part in text_slices(batch, "ids", 2_000_000):
+                yield pa.RecordBatch.from_arrays([*part.columns, decode_lists(part.column("ids"), tokens)], ["doc_id", "ids", "text"])
+
+    rows = encoded.selectExpr("cast(doc_id as long) doc_id", "coalesce(cast(ids as array<int>), cast(array() as array<int>)) ids")
+    return rows.mapInArrow(run, "doc_id long, ids array<int>, text string")
+
+
+def bpe_round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Digests of every text encoded and decoded again, to compare with other coders.
+
+    Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas) and
+    decoded_sha256 (of the decoded text in UTF-8), one row per input row.
+    """
+    return decode_ids(encode_texts(documents, tokenizer_path), tokenizer_path).selectExpr(
+        "doc_id",
+        "cast(size(ids) as long) n_tokens",
+        "sha2(array_join(cast(ids as array<string>), ','), 256) ids_sha256",
+        "sha2(text, 256) decoded_sha256",
+    )
 
 
 def bpe_round_trip_job(spark: SparkSession, source_dir: str) -> DataFrame:

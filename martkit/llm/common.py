@@ -42,9 +42,12 @@ def staged(df: DataFrame) -> DataFrame:
 def text_slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``most_bytes`` of text, so memory stays bounded.
 
-    Rows are never cut: one text above the limit forms a slice of its own.
+    Rows are never cut: one text above the limit forms a slice of its own. In a column of
+    lists, their elements count instead of bytes.
     """
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
+    values = batch.column(column)
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    sizes = pc.fill_null(length(values), 0).to_pylist()
     first, total = 0, 0
     for row, size in enumerate(sizes):
         if total and total + size > most_bytes:

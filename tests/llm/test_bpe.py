@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from martkit.llm.bpe import BytePairCoder, bpe_round_trip
+from martkit.llm.bpe import BytePairCoder, bpe_round_trip, decode_ids, encode_texts
 from martkit.llm.token_store import read_document, read_token_index, write_token_store
 
 TEXTS = [
@@ -53,6 +53,24 @@ def test_round_trip_restores_every_text(documents, path):
     assert found[50].n_tokens == 0
 
 
+def test_ids_and_decoded_texts_are_returned(documents, path):
+    library = Tokenizer.from_file(path)
+    encoded = encode_texts(documents, path)
+    expected = {50 - i: library.encode(text or "", add_special_tokens=False).ids for i, text in enumerate(TEXTS)}
+    assert {row.doc_id: row.ids for row in encoded.collect()} == expected
+    assert {row.doc_id: row.text for row in decode_ids(encoded, path).collect()} == {50 - i: text or "" for i, text in enumerate(TEXTS)}
+    digests = {row.doc_id: (row.n_tokens, row.ids_sha256) for row in bpe_round_trip(documents, path).collect()}
+    assert digests == {i: (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()) for i, ids in expected.items()}
+
+
+def test_cut_characters_and_missing_ids_are_decoded(spark, path):
+    ids = Tokenizer.from_file(path).encode("a \U0001f9ff", add_special_tokens=False).ids
+    encoded = spark.createDataFrame([(1, ids), (2, ids[:-1]), (3, None), (4, [])], "doc_id long, ids array<int>").coalesce(1)
+    found = {row.doc_id: row.text for row in decode_ids(encoded, path).collect()}
+    assert (found[1], found[3], found[4]) == ("a \U0001f9ff", "", "")
+    assert found[2].startswith("a") and found[2].endswith("\ufffd")
+
+
 def test_store_keeps_ascending_order_and_opens_single_documents(spark, documents, path, tmp_path):
     write_token_store(documents, f"{tmp_path}/s", path, end_id=2)
     library, start = Tokenizer.from_file(path), 0
