@@ -1,11 +1,11 @@
-"""Main text of web pages by equivalence-class template deduction.
+"""Main text of web pages by element names and by what the pages of a host share.
 
 Tokens of a page are its tags and its blocks of text. Across the pages of one host, tokens
 with the same occurrence vector (as often on the same pages) form an equivalence class.
-Classes that hold tags and span several pages make up the host's template; a block of text
-in such a class is part of the template, like a notice or a slogan, however it is marked.
-What fills the template's slots is data. Of that, the text of the article is kept: slots
-that their elements name as menus, adverts, comments and so on are left out.
+A block of text in one class with the tag before it and other tags, over several different
+articles, is part of the host's template, like a notice or a slogan, however it is marked.
+Of the rest, the text of the article is kept: an ``article`` or ``main`` element if there is
+one, without what its elements name as menus, adverts, comments and so on.
 """
 
 from __future__ import annotations
@@ -42,25 +42,30 @@ SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar"
     " widget comment comments respond reply notice cookie cookies consent alert popup modal newsletter subscribe signup login share social related".split()
 )
+#: The start and end tags of two elements: more than the one that holds a block.
+LEAST_TAGS = 4
 #: Keys over which the pages of each host are spread when they meet the host's template.
 HOST_SPREAD = 64
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 
 
-def parse_page(source: str) -> tuple[list[str], Counter]:
-    """The candidate blocks of a page in order, and how often it holds each tag (as text with its names).
+def parse_page(source: str) -> tuple[list[tuple[str, str]], Counter]:
+    """The candidate blocks of a page in order, each with the tag before it, and how often the page holds each tag.
+
+    Tags are texts with their names.
 
     Inside an ``article`` or ``main`` element, if there is one with text, else everywhere.
     """
-    blocks: list[tuple[bool, str]] = []
+    blocks: list[tuple[bool, str, str]] = []
     tags: Counter = Counter()
     holders: list[tuple[str, bool, bool]] = []  # name, beside the article, within an article
     aside = within = False
     pending: list[str] = []
+    tag = ""
 
     def close_block() -> None:
         if pending and (text := " ".join(html.unescape("".join(pending)).split())):
-            blocks.append((within, text))
+            blocks.append((within, text, tag))
         pending.clear()
 
     for match in PIECES.finditer(source):
@@ -78,7 +83,8 @@ def parse_page(source: str) -> tuple[list[str], Counter]:
             continue
         close_block()
         words = " ".join(found.strip("\"'") for found in NAMES.findall(match[4])) if match[4] else ""
-        tags[f"{match[2]}{name} {words}"] += 1
+        tag = f"{match[2]}{name} {words}"
+        tags[tag] += 1
         if name not in HOLDERS or match[4].endswith("/"):
             continue
         if not match[2]:
@@ -93,12 +99,15 @@ def parse_page(source: str) -> tuple[list[str], Counter]:
                 if opened == name:
                     break
     close_block()
-    inside = [text for within, text in blocks if within]
-    return inside or [text for _, text in blocks], tags
+    inside = [block for within, *block in blocks if within]
+    return [(text, tag) for text, tag in inside or [block for _, *block in blocks]], tags
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, blocks, and tokens: the page's blocks and tags by hash, each with its count."""
+    """page_id, url, host (by hash), blocks, and tokens: the page's blocks and tags by hash, each with its count.
+
+    A block's token has the tag before it as ``frame`` and a hash of all the page's blocks as ``article``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,18 +115,24 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
                 all_blocks, all_tokens = [], []
                 for source in part.column("html").to_pylist():
                     blocks, tags = parse_page(source or "")
-                    tokens = [(is_text, text, n) for is_text, counts in ((True, Counter(blocks)), (False, tags)) for text, n in counts.items()]
-                    all_blocks.append([{"text": text, "token": hash_text(text)} for text in blocks])
-                    all_tokens.append([{"is_text": i, "token": hash_text(text), "n": n} for i, text, n in tokens])
+                    article = hash_text("\n".join(text for text, _ in blocks))
+                    all_blocks.append([{"text": text, "token": hash_text(f"{tag}\n{text}")} for text, tag in blocks])
+                    all_tokens.append(
+                        [{"token": hash_text(f"{tag}\n{text}"), "n": n, "frame": hash_text(tag), "article": article} for (text, tag), n in Counter(blocks).items()]
+                        + [{"token": hash_text(tag), "n": n} for tag, n in tags.items()]
+                    )
                 columns = [*(part.column(c) for c in ("page_id", "url", "host")), pa.array(all_blocks, block_type), pa.array(all_tokens, token_type)]
                 yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "host", "blocks", "tokens"])
 
     block_type = pa.list_(pa.struct([("text", pa.string()), ("token", pa.int64())]))
-    token_type = pa.list_(pa.struct([("is_text", pa.bool_()), ("token", pa.int64()), ("n", pa.int32())]))
+    token_type = pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int32()), ("frame", pa.int64()), ("article", pa.int64())]))
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")
-    ).withColumn("host", host_and_path(F.col("url"))[0])
-    schema = "page_id long, url string, host string, blocks array<struct<text: string, token: long>>, tokens array<struct<is_text: boolean, token: long, n: int>>"
+    ).withColumn("host", F.xxhash64(host_and_path(F.col("url"))[0]))
+    schema = (
+        "page_id long, url string, host long, blocks array<struct<text: string, token: long>>, "
+        "tokens array<struct<token: long, n: int, frame: long, article: long>>"
+    )
     return rows.mapInArrow(run, schema)
 
 
@@ -126,21 +141,28 @@ def hash_text(text: str) -> int:
 
 
 def template_texts(parsed: DataFrame, least_pages: int) -> DataFrame:
-    """host and texts: the hashes of blocks that share their occurrence vector with tags."""
+    """host and texts: the tokens of blocks that belong to the host's template.
+
+    Such a block shares its occurrence vector with the tag right before it and with at least
+    ``LEAST_TAGS`` tags in all, over ``least_pages`` different articles. Copies of one article
+    say nothing about what is constant, so they count once.
+    """
     tokens = parsed.select("page_id", "host", F.inline("tokens"))
-    vectors = tokens.groupBy("host", "is_text", "token").agg(
-        F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("pages")
+    vectors = tokens.groupBy("host", "token", "frame").agg(
+        F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("pages"), F.count_distinct("article").alias("articles")
     ).where(F.col("pages") >= least_pages)
-    frames = vectors.where("not is_text").select("host", "vector", "pages").distinct()
-    return vectors.where("is_text").join(frames, ["host", "vector", "pages"]).groupBy("host").agg(F.collect_list("token").alias("texts"))
+    tags = vectors.where("frame is null").groupBy("host", "vector", "pages").agg(F.collect_set("token").alias("tags"))
+    texts = vectors.where(F.col("frame").isNotNull() & (F.col("articles") >= least_pages)).join(tags, ["host", "vector", "pages"])
+    framed = texts.where(F.array_contains("tags", F.col("frame")) & (F.size("tags") >= LEAST_TAGS))
+    return framed.groupBy("host").agg(F.collect_list("token").alias("texts"))
 
 
 def extract_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     """The article text of every page: page_id, url, text and n_chars, one row per input row.
 
     Character references are decoded, white space inside a block becomes one space, and
-    blocks are joined by line ends. Texts count as template only if ``least_pages`` pages of
-    the host share them and some of its tags. A null page or one without text gives an empty
+    blocks are joined by line ends. Texts count as template only if ``least_pages`` different
+    articles of the host share them and the tags around them. A null page or one without text gives an empty
     string. Other columns are ignored.
     """
     parsed = parsed_pages(pages)

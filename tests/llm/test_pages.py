@@ -46,3 +46,15 @@ def test_only_the_article_is_left(spark):
         assert found[i].n_chars == len(found[i].text)
     assert (found[20].text, found[21].text, found[22].text) == ("", "plain <text>", "")
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_copied_pages_and_shared_passages_keep_their_text(spark):
+    def page(*blocks):
+        return f"<html><body><article>{''.join(blocks)}</article></body></html>"
+
+    table = "<table><tr><td>1</td></tr></table>"
+    copies = [(i, f"http://copies.org/{i}", f"<!-- {i} -->" + page("<h1>Same title</h1>", "<p>Same text</p>")) for i in range(8)]
+    shared = [(i, f"http://shared.org/{i}", page(f"<p>Own {i}</p>", *(["<p>Shared passage</p>", table] if i % 2 else []))) for i in range(20, 36)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(copies + shared, "page_id long, url string, html string")).collect()}
+    assert {found[i] for i in range(8)} == {"Same title\nSame text"}
+    assert all(("Shared passage" in found[i]) == bool(i % 2) for i in range(20, 36))
