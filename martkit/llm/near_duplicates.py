@@ -165,9 +165,16 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
-    """The documents without all but one of each near-duplicate group, with all their columns."""
+    """The documents without all but one of each near-duplicate group, with all their columns.
+
+    Of the rows that share a doc_id, one is left. Rows without a doc_id all stay.
+    """
     copies = near_duplicates(documents, percent).where("not kept").select("doc_id")
-    return documents.join(copies.distinct(), "doc_id", "left_anti").select(documents.columns)
+    left = documents.join(copies.distinct(), "doc_id", "left_anti").select(documents.columns)
+    # only the rows of repeated ids are brought together, so other texts are not shuffled for it
+    repeated = staged(documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    single = left.join(repeated, "doc_id", "left_anti").select(documents.columns)
+    return single.unionByName(left.join(repeated, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id"]))
 
 
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:

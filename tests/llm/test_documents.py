@@ -60,6 +60,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_one_row_is_left_of_repeated_rows(spark):
+    text = sentence(random.Random(9), 40)
+    documents = table(spark, [(1, text), (1, text), (1, text), (2, text), (3, "other words"), (3, "other words"), (4, None), (None, "x"), (None, "x")])
+    assert sorted(r.doc_id or 0 for r in drop_near_duplicates(documents).collect()) == [0, 0, 1, 3, 4]
+
+
 def test_benchmark_items_are_found_with_few_edits(spark):
     rng = random.Random(4)
     item = sentence(rng, 30)
