@@ -33,6 +33,8 @@ BLOCK_SCHEMA = (
     "offsets array<long>, frames binary, n_block_tokens long, dictionary string"
 )
 
+#: Characters of all texts together from which a dictionary is trained.
+SAMPLE_CHARS = 8_000_000
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
 
@@ -67,9 +69,18 @@ def library_encoder(path: str) -> SegmentCache:
 def train_dictionary(documents: DataFrame, tokenizer_path: str, sample_rows: int = 400, size: int = 32_768) -> bytes:
     """A zstandard dictionary from the ids of at most ``sample_rows`` documents.
 
-    It only affects how small the frames get. Empty if the rows are too few to train one.
+    They are chosen by a hash of their doc_id over the whole table, and their whole texts
+    are used as long as these hold ``SAMPLE_CHARS`` characters in all. The dictionary only
+    affects how small the frames get. Empty if the rows are too few to train one.
     """
-    texts = [row.text[:20_000] for row in documents.select("text").where("text != ''").limit(sample_rows).collect()]
+    lengths = documents.where("doc_id is not null and text != ''").groupBy("doc_id").agg(F.max(F.length("text")).alias("n"))
+    chosen, total = [], 0
+    for row in lengths.orderBy(F.xxhash64("doc_id")).limit(sample_rows).collect():
+        if total + row.n <= SAMPLE_CHARS:
+            chosen.append(row.doc_id)
+            total += row.n
+    rows = documents.where(F.col("doc_id").isin(chosen) & (F.col("text") != "")).dropDuplicates(["doc_id"])
+    texts = [row.text for row in rows.orderBy("doc_id").collect()]
     samples = list(library_encoder(tokenizer_path).encode(pa.array(texts, pa.string())))
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from martkit.llm.bpe import BytePairCoder, bpe_round_trip, decode_ids, encode_texts
-from martkit.llm.token_store import read_document, read_token_index, write_token_store
+from martkit.llm.token_store import read_document, read_token_index, train_dictionary, write_token_store
 
 TEXTS = [
     None,
@@ -85,6 +85,12 @@ def test_store_keeps_ascending_order_and_opens_single_documents(spark, documents
     assert read_document(spark, f"{tmp_path}/s", 7) is None
 
 
+def test_dictionary_does_not_depend_on_the_order_of_rows(spark, path):
+    rows = [(i, " ".join(f"{'red' if i < 600 else 'blue'} {i * k % 97}" for k in range(60))) for i in range(1200)]
+    forward, backward = (spark.createDataFrame(r, "doc_id long, text string").coalesce(1) for r in (rows, rows[::-1]))
+    assert train_dictionary(forward, path) == train_dictionary(backward, path) != b""
+
+
 def test_empty_table(spark, documents, path, tmp_path):
     empty = documents.limit(0)
     assert bpe_round_trip(empty, path).count() == 0
