@@ -1,65 +1,26 @@
-"""Projections, filters, set-like steps and sorts over DataFrames."""
+"""Defaults, positions, previews and long formats of DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select, reorder and alias columns: ``{source: target}`` in output order."""
-    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename some columns, keeping the rest."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def filter_compare(df: DataFrame, col: str, op: str, value: object) -> DataFrame:
-    """Equality or inequality filter (``==``, ``!=``, ``<``, ``<=``, ``>``, ``>=``)."""
-    c = F.col(col)
-    ops = {"==": c == value, "!=": c != value, "<": c < value, "<=": c <= value, ">": c > value, ">=": c >= value}
-    return df.where(ops[op])
-
-
-def filter_in(df: DataFrame, col: str, values: Iterable[object]) -> DataFrame:
-    return df.where(F.col(col).isin(list(values)))
-
-
-def current_versions(df: DataFrame, end_col: str) -> DataFrame:
-    """Open-ended rows of a versioned dimension."""
-    return df.where(F.col(end_col).isNull())
-
-
 def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace nulls of the given columns by their defaults; other values (negatives too) stay."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
-def concat_batches(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate batches by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
-def hide_null_member(agg: DataFrame, dim: str) -> DataFrame:
-    """All aggregated members except the null one (hidden after aggregating, not filtered)."""
-    return agg.where(F.col(dim).isNotNull())
+def sort_by_measure(df: DataFrame, group: str, measure: str, dim: str, decimals: int = 2) -> DataFrame:
+    """Add ``position``: 1, 2, ... within each ``group``, the greatest measure first.
 
-
-def sort_by_dimension(df: DataFrame, col: str) -> DataFrame:
-    return df.orderBy(F.col(col).asc_nulls_first())
-
-
-def sort_by_measure(df: DataFrame, measure: str, dim: str) -> DataFrame:
-    return df.orderBy(F.col(measure).desc_nulls_last(), F.col(dim).asc_nulls_first())
+    Measures are compared after rounding; nulls come last, and ties follow each other by ``dim``.
+    Meant for aggregated rows: one task orders the members of a group.
+    """
+    order = [F.round(measure, decimals).desc_nulls_last(), F.col(dim).asc_nulls_first()]
+    return df.withColumn("position", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("bigint"))
 
 
 def preview_rows(df: DataFrame, order: Sequence[Column], n: int = 5) -> DataFrame:

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from martkit.functions.cleanse import day_span, profit
 from martkit.operators.crossfilter import Measure, Selection, Sheet, count_of, evaluate_page, mean_of, sum_of, with_share
-from martkit.operators.relational import long_format
-from martkit.session import output_path, run_id
+from martkit.operators.relational import long_format, sort_by_measure
+from martkit.session import output_path
 from martkit.sources.catalog import create_namespace, row_count, store_result
 from martkit.sources.readers import read_table, read_utf16_tsv
 from martkit.sources.schemas import SALES_FEED_COLUMNS
+from martkit.sources.versions import replace_folder
 from martkit.sources.writers import write_partitioned_extract
 
 SKETCH_LG_K = 14  # 2^14 buckets: about 0.8% standard error once the sketch leaves its exact modes
@@ -51,9 +52,10 @@ def with_row_measures(sales: DataFrame) -> DataFrame:
 
 
 def write_extract(rows: DataFrame, path: str) -> DataFrame:
-    """Store the rows as a Parquet extract partitioned by order year; return the stored rows."""
-    write_partitioned_extract(rows.withColumn("order_year", F.year("order_date")), path, "order_year")
-    return rows.sparkSession.read.parquet(path).select(*EXTRACT_COLUMNS)
+    """Store the rows as a Parquet extract partitioned by order year, replacing an earlier one; return the stored rows."""
+    by_year = rows.withColumn("order_year", F.year("order_date"))
+    folder, _ = replace_folder(rows.sparkSession, path, lambda new: write_partitioned_extract(by_year, new, "order_year"))
+    return rows.sparkSession.read.parquet(folder).select(*EXTRACT_COLUMNS)
 
 
 def _year_text(c):
@@ -134,6 +136,13 @@ def items_page(rows: DataFrame, selection: Selection | None = None) -> DataFrame
     return evaluate_page(rows, items_sheets(), [selection] if selection else [])
 
 
+def sheet_order(rows: DataFrame) -> DataFrame:
+    """Members of the sheets that are sorted by their measure, with the position that each sheet shows them at."""
+    region = next(s for s in overview_sheets() if s.name == "profit_by_region")
+    page = evaluate_page(rows, [region, *items_sheets()])
+    return sort_by_measure(page, "sheet", "value", "member").select("sheet", "member", "position", "value")
+
+
 def revenue_trend(rows: DataFrame) -> DataFrame:
     """Revenue and mean ship days per order year (null dates one row)."""
     return rows.groupBy(F.year("order_date").cast("int").alias("order_year")).agg(
@@ -224,6 +233,10 @@ def items_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return items_page(sales_rows(spark, source_dir))
 
 
+def sheet_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sheet_order(sales_rows(spark, source_dir))
+
+
 def items_cross_filter_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item sheets after selecting 'Bedding' on the revenue sheet."""
     return items_page(sales_rows(spark, source_dir), Selection("revenue_by_item", ("Bedding",)))
@@ -240,7 +253,7 @@ def value_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the extract from the regional sales table and store every page."""
     feed = read_table(spark, source_dir, "world_sales").select(*FEED_COLUMNS)
-    return refresh_dashboard(feed, output_path(spark, "extracts", "regional_sales", run_id()))
+    return refresh_dashboard(feed, output_path(spark, "extracts", "regional_sales"))
 
 
 # ---- expected-result SQL (DuckDB dialect), pages without selections -------------------------

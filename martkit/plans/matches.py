@@ -9,16 +9,20 @@ the last match between two teams wins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.cleanse import BATTER_NAME_TOKENS, PLAYER_NAME_TOKENS, flag_non_empty, scrub_text
 from martkit.operators.lookup import map_lookup, symmetric_pair_lookup
-from martkit.session import output_path, run_id
-from martkit.sources.readers import cast_by_position, read_table
+from martkit.session import output_path
+from martkit.sources.catalog import create_namespace, store_result_counted
+from martkit.sources.readers import cast_by_position, read_json_elements, read_json_envelopes, read_json_records, read_table
 from martkit.sources.schemas import BATTING_SCHEMA, BOWLING_SCHEMA, MATCH_RESULTS_SCHEMA, PLAYER_SCHEMA
+from martkit.sources.versions import replace_folder
 from martkit.sources.writers import write_csv
 
 MATCH_FIELDS = ("team1", "team2", "winner", "margin", "ground", "matchDate")
@@ -49,10 +53,9 @@ def match_pair_lookup(results: DataFrame) -> DataFrame:
     return symmetric_pair_lookup(entries, "team1", "team2", "scorecard", [F.col("seq"), F.col("pos")])
 
 
-def batting_fact(batting: DataFrame, lookup: DataFrame) -> DataFrame:
-    """One row per batter innings: out flag, cleaned name, match id; the dismissal text is dropped."""
-    rows = batting.select(F.inline("battingSummary"))
-    flagged = rows.select(
+def batting_fact(innings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Batter innings with an out flag, cleaned name and match id; the dismissal text is dropped."""
+    flagged = innings.select(
         *[
             scrub_text("batsmanName", BATTER_NAME_TOKENS).alias("batsmanName") if c == "batsmanName" else _q(c)
             for c in BATTING_FIELDS
@@ -62,10 +65,9 @@ def batting_fact(batting: DataFrame, lookup: DataFrame) -> DataFrame:
     return map_lookup(flagged, "match", lookup, "match_key", "match_id")
 
 
-def bowling_fact(bowling: DataFrame, lookup: DataFrame) -> DataFrame:
-    """One row per bowler innings with the match id; every field, names included, unchanged."""
-    rows = bowling.select(F.inline("bowlingSummary")).select(*[_q(c) for c in BOWLING_FIELDS])
-    return map_lookup(rows, "match", lookup, "match_key", "match_id")
+def bowling_fact(innings: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Bowler innings with the match id; every field, names included, unchanged."""
+    return map_lookup(innings.select(*[_q(c) for c in BOWLING_FIELDS]), "match", lookup, "match_key", "match_id")
 
 
 def players_dim(players: DataFrame) -> DataFrame:
@@ -98,56 +100,129 @@ def batting_leaderboard(batting: DataFrame) -> DataFrame:
     )
 
 
+def player_report(players: DataFrame, batting: DataFrame, bowling: DataFrame) -> DataFrame:
+    """Batting and bowling record of every player, by name and team.
+
+    Takes the player dimension and both facts. Innings belong to the player whose name and team
+    equal theirs after both names are cleaned alike; players without any have zeros. An average is
+    null without dismissals or wickets.
+    """
+    clean = lambda name: scrub_text(name, PLAYER_NAME_TOKENS)
+    innings = batting.withColumn("batsmanName", clean("batsmanName"))
+    bats = batting_leaderboard(innings).withColumnsRenamed({"batsmanName": "__batter", "teamInnings": "__batting_team"})
+    bowls = bowling.groupBy(clean("bowlerName").alias("__bowler"), F.col("bowlingTeam").alias("__bowling_team")).agg(
+        F.count(F.lit(1)).alias("spells"),
+        F.coalesce(F.sum(_integer_text("runs")), F.lit(0)).alias("runs_conceded"),
+        F.coalesce(F.sum(_integer_text("wickets")), F.lit(0)).alias("wickets"),
+    )
+    found = (
+        players.select("name", "team").distinct()
+        .join(bats, (F.col("name") == F.col("__batter")) & (F.col("team") == F.col("__batting_team")), "left")
+        .join(bowls, (F.col("name") == F.col("__bowler")) & (F.col("team") == F.col("__bowling_team")), "left")
+    )
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    average = lambda runs, per: F.when(F.col(per) > 0, F.col(runs).cast("double") / F.col(per))
+    return found.select(
+        "name", "team", *map(count, ("innings", "runs", "balls", "outs")), "strike_rate",
+        average("runs", "outs").alias("batting_average"),
+        *map(count, ("spells", "runs_conceded", "wickets")),
+        average("runs_conceded", "wickets").alias("bowling_average"),
+    )
+
+
+@dataclass(frozen=True)
 class MatchSources:
-    """The four match document sets of a folder of tables, typed by their declared schemas."""
+    """Match results as documents in their order; batting and bowling innings and players as rows."""
+
+    results: DataFrame
+    batting: DataFrame
+    bowling: DataFrame
+    players: DataFrame
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, source_dir: str) -> MatchSources:
+        """The four document sets of a folder of tables, typed by their declared schemas."""
+        table = lambda name, ddl: cast_by_position(read_table(spark, source_dir, name), ddl)
+        return cls(
+            table("match_results", MATCH_RESULTS_SCHEMA),
+            table("batting_summary", BATTING_SCHEMA).select(F.inline("battingSummary")),
+            table("bowling_summary", BOWLING_SCHEMA).select(F.inline("bowlingSummary")),
+            table("player_info", PLAYER_SCHEMA),
+        )
+
+    @classmethod
+    def from_json(cls, spark: SparkSession, results: str, batting: str, bowling: str, players: str) -> MatchSources:
+        """The document sets as files, each holding a JSON array.
+
+        The order of match results decides which match two teams' innings refer to: elements
+        follow each other by their ``seq`` if they have one, else by file name and place.
+        """
+        documents = read_json_elements(spark, results, MATCH_RESULTS_SCHEMA)
+        order = F.struct(F.col("seq"), F.col("file"), F.col("place"))
+        return cls(
+            documents.select(order.alias("seq"), "matchSummary"),
+            read_json_envelopes(spark, batting, BATTING_SCHEMA, "battingSummary"),
+            read_json_envelopes(spark, bowling, BOWLING_SCHEMA, "bowlingSummary"),
+            read_json_records(spark, players, PLAYER_SCHEMA),
+        )
+
+    def outputs(self) -> dict[str, DataFrame]:
+        """The two dimensions and two facts, by their published names."""
+        lookup = match_pair_lookup(self.results)
+        return {
+            "dim_match_summary": match_summary_dim(self.results),
+            "fact_batting_summary": batting_fact(self.batting, lookup),
+            "fact_bowling_summary": bowling_fact(self.bowling, lookup),
+            "dim_players": players_dim(self.players),
+        }
+
+
+def _store_all(outputs: dict[str, DataFrame], store: Callable[[str, DataFrame], int]) -> list[tuple[str, int]]:
+    """Store independent outputs at the same time, so that their tasks share the executors."""
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        return list(pool.map(lambda item: (item[0], store(*item)), outputs.items()))
+
 
-    def __init__(self, spark: SparkSession, source_dir: str):
-        self.results = cast_by_position(read_table(spark, source_dir, "match_results"), MATCH_RESULTS_SCHEMA)
-        self.batting = cast_by_position(read_table(spark, source_dir, "batting_summary"), BATTING_SCHEMA)
-        self.bowling = cast_by_position(read_table(spark, source_dir, "bowling_summary"), BOWLING_SCHEMA)
-        self.players = cast_by_position(read_table(spark, source_dir, "player_info"), PLAYER_SCHEMA)
+def replace_csv(df: DataFrame, path: str) -> tuple[str, int]:
+    """Store ``df`` as CSV with a header in place of an earlier version; return (folder, rows)."""
+    return replace_folder(df.sparkSession, path, lambda folder: write_csv(df, folder))
 
 
 def documents_to_csv(src: MatchSources, out_dir: str) -> DataFrame:
-    """Write the two dimensions and two facts as CSV folders with headers; report rows written."""
+    """Write the two dimensions and two facts as CSV with headers, replacing earlier ones; report rows written."""
+    report = _store_all(src.outputs(), lambda name, df: replace_csv(df, f"{out_dir.rstrip('/')}/{name}")[1])
+    return src.results.sparkSession.createDataFrame(report, "output_name string, rows bigint")
+
+
+def documents_to_tables(src: MatchSources, namespace: str = "matches") -> DataFrame:
+    """Store the two dimensions and two facts as tables, replacing earlier ones; report each player's record."""
     spark = src.results.sparkSession
-    lookup = match_pair_lookup(src.results)
-    outputs = {
-        "dim_match_summary": match_summary_dim(src.results),
-        "fact_batting_summary": batting_fact(src.batting, lookup),
-        "fact_bowling_summary": bowling_fact(src.bowling, lookup),
-        "dim_players": players_dim(src.players),
-    }
-    def write(item):
-        name, df = item
-        return name, write_csv(df, f"{out_dir.rstrip('/')}/{name}")
-
-    # Four independent writes, submitted together so their tasks share the executors.
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        report = list(pool.map(write, outputs.items()))
-    return spark.createDataFrame(report, "output_name string, rows bigint")
+    create_namespace(spark, namespace)
+    _store_all(src.outputs(), lambda name, df: store_result_counted(df, namespace, name)[1])
+    stored = lambda name: spark.table(f"`{namespace}`.`{name}`")
+    return player_report(stored("dim_players"), stored("fact_batting_summary"), stored("fact_bowling_summary"))
 
 
 # ---- entry points over a folder of source tables -------------------------------------
 
 
 def _stored_csv(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as CSV with a header to a new folder of this run, and return it."""
-    write_csv(df, output_path(df.sparkSession, "match_csv", run_id(), name))
+    """Store ``df`` as CSV with a header, and return it."""
+    replace_csv(df, output_path(df.sparkSession, "match_csv", name))
     return df
 
 
 def _batting(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = MatchSources(spark, source_dir)
+    src = MatchSources.from_tables(spark, source_dir)
     return batting_fact(src.batting, match_pair_lookup(src.results))
 
 
 def match_summary_dim_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored_csv(match_summary_dim(MatchSources(spark, source_dir).results), "dim_match_summary")
+    return _stored_csv(match_summary_dim(MatchSources.from_tables(spark, source_dir).results), "dim_match_summary")
 
 
 def match_pair_lookup_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return match_pair_lookup(MatchSources(spark, source_dir).results)
+    return match_pair_lookup(MatchSources.from_tables(spark, source_dir).results)
 
 
 def batting_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,16 +230,16 @@ def batting_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bowling_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = MatchSources(spark, source_dir)
+    src = MatchSources.from_tables(spark, source_dir)
     return _stored_csv(bowling_fact(src.bowling, match_pair_lookup(src.results)), "fact_bowling_summary")
 
 
 def players_dim_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored_csv(players_dim(MatchSources(spark, source_dir).players), "dim_players")
+    return _stored_csv(players_dim(MatchSources.from_tables(spark, source_dir).players), "dim_players")
 
 
 def documents_to_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return documents_to_csv(MatchSources(spark, source_dir), output_path(spark, "match_csv", run_id()))
+    return documents_to_csv(MatchSources.from_tables(spark, source_dir), output_path(spark, "match_csv"))
 
 
 def batting_unmatched_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from martkit.operators.relational import preview_rows
 from martkit.plans import quality_jobs as qj
 from martkit.plans import warehouse as wh
 from martkit.plans import warehouse_jobs as wj
-from martkit.session import output_path, run_id
+from martkit.session import output_path
 from martkit.sources.readers import read_table
+from martkit.sources.versions import replace_folder
 from martkit.sources.writers import write_partitioned_extract
 
 
@@ -68,6 +69,22 @@ def sales_by_country_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_country_and_category(spark: SparkSession, views: str = "reporting") -> DataFrame:
+    """Yearly sales, units and orders per customer country and product category, from the published views.
+
+    Lines without a known customer, product or order date count under null.
+    """
+    country = spark.table(f"{views}.dim_customers").select(F.col("customer_key").alias("__ck"), "country")
+    category = spark.table(f"{views}.dim_products").select(F.col("product_key").alias("__pk"), "category")
+    lines = left_join_spreading_nulls(spark.table(f"{views}.fact_sales"), country, "customer_key", "__ck")
+    joined = left_join_spreading_nulls(lines, category, "product_key", "__pk")
+    return joined.groupBy("country", "category", F.year("order_date").alias("order_year")).agg(
+        F.sum("sales_amount").alias("sales_amount"),
+        F.sum("quantity").alias("quantity"),
+        F.count_distinct("order_number").alias("orders"),
+    )
+
+
 def sales_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
     dim = products.select(F.col("product_key").alias("__pk"), "category")
     joined = fact.join(dim, F.col("product_key") == F.col("__pk"), "left")
@@ -79,12 +96,13 @@ def sales_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def yearly_extract(fact: DataFrame, path: str) -> DataFrame:
-    """Write the fact partitioned by order year (replacing ``path``); report rows and sales per year.
+    """Write the fact partitioned by order year, replacing an earlier extract; report rows and sales per year.
 
     The report is read back from the written extract, so it describes what was stored.
     """
-    write_partitioned_extract(fact.withColumn("order_year", F.year("order_date")), path, "order_year")
-    stored = fact.sparkSession.read.parquet(path)
+    by_year = fact.withColumn("order_year", F.year("order_date"))
+    folder, _ = replace_folder(fact.sparkSession, path, lambda new: write_partitioned_extract(by_year, new, "order_year"))
+    stored = fact.sparkSession.read.parquet(folder)
     return stored.groupBy(F.col("order_year").cast("int").alias("order_year")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("sales_amount")
     )
@@ -214,7 +232,7 @@ def sales_by_category_month_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def yearly_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, _, _ = wj.fact_and_dimensions(spark, source_dir)
-    return yearly_extract(fact, output_path(spark, "extracts", "fact_sales_by_year", run_id()))
+    return yearly_extract(fact, output_path(spark, "extracts", "fact_sales_by_year"))
 
 
 def valid_product_version_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ from martkit.functions.cleanse import (
 )
 from martkit.operators.lookup import left_join_spreading_nulls
 from martkit.operators.windows import assign_surrogate_key, keep_latest, with_next_start
-from martkit.sources.catalog import create_namespace, ensure_table, reload_counted, replace_counted
+from martkit.sources.catalog import create_namespace, ensure_table, publish_view, replace_counted, switch_tables, write_version
 from martkit.sources.readers import read_typed_source, table_path
 from martkit.sources.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS, WAREHOUSE_SOURCES
 
@@ -332,10 +332,11 @@ def _run_layer(
     layer: str,
     steps: list[tuple[str, Callable[[], str]]],
     audit: LoadAudit | None,
+    publish: Callable[[], None] = lambda: None,
 ) -> dict[str, int]:
     """Run each (table, load) step in order; record each, stop the layer at the first failure.
 
-    Each load returns (stored table, rows written).
+    Each load returns (stored table, rows written). ``publish`` runs once all of them are done.
     """
     counts: dict[str, int] = {}
     batch_start = dt.datetime.now()
@@ -352,6 +353,7 @@ def _run_layer(
                 raise
             if audit:
                 audit.record(layer, table, "ok", counts[table], started, time.monotonic() - s0)
+        publish()
         if audit:
             audit.record(layer, "batch", "ok", sum(counts.values()), batch_start, time.monotonic() - t0)
     except Exception:
@@ -373,18 +375,22 @@ def load_bronze(
 ) -> dict[str, int]:
     """Fully refresh the six raw tables from their source files with declared types.
 
-    Sources are read by position; a value that does not fit fails the table's load
-    (recorded in the audit) and the remaining tables of the batch are not loaded.
+    Sources are read by position. The load takes effect as a whole: the tables switch to their
+    new rows once all six are written. A value that does not fit fails its table's load
+    (recorded in the audit), the remaining tables of the batch are not loaded, and all tables
+    keep their earlier rows.
     """
     create_namespace(spark, namespace)
-    steps = [
-        (
-            name,
-            (lambda n=name: reload_counted(read_typed_source(spark, sources[n], BRONZE_SCHEMAS[n], fmt), namespace, n, BRONZE_SCHEMAS[n])),
-        )
-        for name in WAREHOUSE_SOURCES
-    ]
-    return _run_layer(spark, "bronze", steps, audit)
+    versions: dict[str, tuple[str, str]] = {}
+
+    def load(name: str) -> tuple[str, int]:
+        ddl = BRONZE_SCHEMAS[name]
+        location, rows = write_version(read_typed_source(spark, sources[name], ddl, fmt), namespace, name, ddl)
+        versions[name] = (ddl, location)
+        return name, rows
+
+    steps = [(name, lambda n=name: load(n)) for name in WAREHOUSE_SOURCES]
+    return _run_layer(spark, "bronze", steps, audit, lambda: switch_tables(spark, namespace, versions))
 
 
 def load_silver(
@@ -443,6 +449,14 @@ def _store(df: DataFrame, namespace: str, name: str) -> int:
     return replace_counted(df, namespace, name, ddl)[1]
 
 
+GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+
+
+def publish_gold_views(spark: SparkSession, namespace: str = "gold", views: str = "reporting") -> list[str]:
+    """Views of the three gold tables for reports; they stay valid when the warehouse is refreshed."""
+    return [publish_view(spark, f"`{namespace}`.`{name}`", views, name) for name in GOLD_TABLES]
+
+
 def source_paths(source_dir: str) -> dict[str, str]:
     return {name: table_path(source_dir, name) for name in WAREHOUSE_SOURCES}
 

@@ -10,6 +10,7 @@ of earlier versions are left for a retention job to remove.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +49,42 @@ def reload_counted(df: DataFrame, namespace: str, table: str, ddl: str) -> tuple
     on with its earlier files, which stay where they are. Columns are matched by name and
     cast to the declared types. The row count is observed during the write itself.
     """
-    location, rows = _write_version(df, namespace, table, ddl)
-    spark = df.sparkSession
-    name = ensure_table(spark, namespace, table, ddl)
+    location, rows = write_version(df, namespace, table, ddl)
+    ensure_table(df.sparkSession, namespace, table, ddl)
+    return _set_location(df.sparkSession, namespace, table, location), rows
+
+
+def _set_location(spark: SparkSession, namespace: str, table: str, location: str) -> str:
+    name = f"`{namespace}`.`{table}`"
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)
-    return name, rows
+    return name
+
+
+def table_folder(spark: SparkSession, namespace: str, table: str) -> str:
+    """The folder that a stored table reads now."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED `{namespace}`.`{table}`").where("col_name = 'Location'").first().data_type
+
 
+def switch_tables(spark: SparkSession, namespace: str, versions: Mapping[str, tuple[str, str]]) -> None:
+    """Point several tables at versions written before: ``{table: (declared schema, folder)}``.
 
-def _write_version(df: DataFrame, namespace: str, table: str, ddl: str) -> tuple[str, int]:
+    If one of them can't be switched, all are pointed back at their earlier folders.
+    """
+    earlier = {}
+    for table, (ddl, _) in versions.items():
+        ensure_table(spark, namespace, table, ddl)
+        earlier[table] = table_folder(spark, namespace, table)
+    try:
+        for table, (_, location) in versions.items():
+            _set_location(spark, namespace, table, location)
+    except Exception:
+        for table, location in earlier.items():
+            _set_location(spark, namespace, table, location)
+        raise
+
+
+def write_version(df: DataFrame, namespace: str, table: str, ddl: str) -> tuple[str, int]:
     """Write ``df`` as the next version of a table; return (folder, rows written)."""
     location = f"{table_location(df.sparkSession, namespace, table)}/{uuid.uuid4().hex}"
     obs = Observation(f"rows_{uuid.uuid4().hex}")
@@ -80,7 +108,7 @@ def replace_counted(df: DataFrame, namespace: str, table: str, ddl: str) -> tupl
     shape = lambda fields: [(f.name, f.dataType) for f in fields]
     if table_exists(spark, name) and shape(spark.table(name).schema) == shape(struct_of(ddl)):
         return reload_counted(df, namespace, table, ddl)
-    location, rows = _write_version(df, namespace, table, ddl)
+    location, rows = write_version(df, namespace, table, ddl)
     create_namespace(spark, namespace)
     spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table}`")
     spark.sql(f"CREATE TABLE `{namespace}`.`{table}` ({ddl}) USING parquet LOCATION '{location}'")
@@ -103,6 +131,18 @@ def store_result(df: DataFrame, namespace: str, table: str) -> str:
     return store_result_counted(df, namespace, table)[0]
 
 
+def publish_view(spark: SparkSession, table: str, namespace: str, view: str) -> str:
+    """A lasting view of all columns of a stored table; return its name.
+
+    The view names the table, not its files, so it shows each later version of the table.
+    """
+    create_namespace(spark, namespace)
+    columns = ", ".join(f"`{c}`" for c in spark.table(table).columns)
+    name = f"`{namespace}`.`{view}`"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {table}")
+    return name
+
+
 def row_count(spark: SparkSession, name: str) -> int:
     """Row count of a stored table (answered from Parquet footers)."""
     return spark.table(name).count()

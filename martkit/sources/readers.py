@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.sources.schemas import struct_of
@@ -44,9 +44,13 @@ def cast_by_position(df: DataFrame, ddl: str) -> DataFrame:
 def read_typed_csv(spark: SparkSession, path: str, ddl: str, **options: str) -> DataFrame:
     """Comma-separated text with a header, mapped by position onto a declared schema.
 
-    ``FAILFAST`` makes a malformed row fail the read instead of becoming nulls.
+    An empty field is null. Quoted fields may hold separators, line breaks and doubled quotes;
+    other text, spaces included, stays as it is. A field that doesn't fit its type or a row of
+    another width fails the read. As records may span lines, each file is read by one task:
+    deliver a large source as several files, or set ``multiLine`` to false if it has no such records.
     """
     reader = spark.read.schema(struct_of(ddl)).option("header", True).option("mode", "FAILFAST")
+    reader = reader.option("multiLine", True).option("escape", '"')
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.csv(path)
@@ -99,11 +103,21 @@ def read_json_envelopes(spark: SparkSession, path: str, ddl: str, field: str) ->
     return docs.select(F.inline(F.col(field)))
 
 
-def read_json_first_envelope(spark: SparkSession, path: str, element_ddl: str, field: str) -> DataFrame:
+def read_json_elements(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The top-level elements of JSON arrays with their order: file, place and the declared columns.
+
+    ``place`` counts the elements of a file from 0. Each file is parsed as one value, which
+    suits documents whose order matters; read others with ``read_json_records``.
+    """
+    fields = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in struct_of(ddl).fields)
+    text = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file"), "value")
+    parsed = F.from_json("value", f"array<struct<{fields}>>", {"mode": "FAILFAST"})
+    return text.select("file", F.posexplode(parsed).alias("place", "element")).select("file", "place", "element.*")
+
+
+def read_json_first_envelope(spark: SparkSession, path: str, ddl: str, field: str) -> DataFrame:
     """Rows of the array under ``field`` in the first top-level element of each file only."""
-    text = spark.read.text(path, wholetext=True)
-    parsed = F.from_json(F.col("value"), f"array<{element_ddl}>")
-    return text.select(F.inline(parsed.getItem(0).getField(field)))
+    return read_json_elements(spark, path, ddl).where("place = 0").select(F.inline(field))
 
 
 def read_json_records(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -115,8 +129,3 @@ def snake_case(header: str) -> str:
     """Normalise a header: strip a byte-order mark and spaces, lower-case, spaces to underscores."""
     cleaned = header.replace("\ufeff", "").strip()
     return re.sub(r"[^0-9a-zA-Z]+", "_", cleaned).strip("_").lower()
-
-
-def trimmed(col: Column) -> Column:
-    """Trim spaces from both ends of a text column."""
-    return F.trim(col)

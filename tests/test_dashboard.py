@@ -86,3 +86,20 @@ def test_approx_orders_within_bound(spark, sf):
 def test_refresh_reports_every_sheet(spark, small):
     report = dict(rows_of_spark(db.refresh_job(spark, small)))
     assert len(report) == 15 and report["kpi_profit"] == 1
+
+
+def test_sheet_positions_with_ties_and_nulls(spark):
+    # Made-up sales for the test: equal to the cent, a null measure, a null member.
+    sales = [("b", 5.001, 1.0), ("a", 5.004, 1.0), ("c", 7.0, 1.0), ("d", None, 1.0), ("e", -2.0, 1.0), (None, 99.0, 1.0)]
+    rows = spark.createDataFrame(sales, "item_type string, total_revenue double, total_cost double").selectExpr(
+        "*", "item_type region", "total_revenue - total_cost profit", "1L order_id"
+    )
+    found = {}
+    for r in db.sheet_order(rows).orderBy("sheet", "position").collect():
+        found.setdefault(r.sheet, []).append((r.position, r.member))
+    by_value = [(1, "c"), (2, "a"), (3, "b"), (4, "e"), (5, "d")]
+    by_name = list(enumerate("abcde", 1))
+    assert found == {
+        "revenue_by_item": by_value, "profit_by_item": by_value, "profit_by_region": by_value,
+        "cost_by_item": by_name, "orders_by_item": by_name,
+    }

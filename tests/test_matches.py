@@ -1,4 +1,5 @@
 import csv
+import dataclasses
 import glob
 import json
 import os
@@ -9,6 +10,7 @@ import pytest
 from martkit.plans import matches as mt
 from martkit.sources.readers import read_json_envelopes, read_json_first_envelope, read_json_records
 from martkit.sources.schemas import MATCH_RESULTS_SCHEMA
+from martkit.sources.versions import current_folder
 from martkit.sources.writers import write_csv
 from tests.oracle import assert_same
 
@@ -45,7 +47,7 @@ def test_rematch_takes_over_and_json_readers(spark):
     element = MATCH_RESULTS_SCHEMA.split(", ", 1)[1]
     all_rows = read_json_envelopes(spark, path, element, "matchSummary")
     assert all_rows.count() == 3
-    first_only = read_json_first_envelope(spark, path, "struct<" + element.replace(" array", ":array") + ">", "matchSummary")
+    first_only = read_json_first_envelope(spark, path, element, "matchSummary")
     assert first_only.count() == 2
     results = spark.createDataFrame(
         [(i, d["matchSummary"]) for i, d in enumerate(docs)], MATCH_RESULTS_SCHEMA
@@ -72,7 +74,7 @@ def test_batting_flag_and_names(spark):
         ],
         "seq bigint, battingSummary array<struct<match:string, teamInnings:string, battingPos:string, "
         "batsmanName:string, runs:string, balls:string, `4s`:string, `6s`:string, SR:string, dismissal:string>>",
-    )
+    ).selectExpr("inline(battingSummary)")
     lookup = spark.createDataFrame([("A Vs B", "m1")], "match_key string, match_id string")
     rows = sorted(mt.batting_fact(batting, lookup).collect(), key=lambda row: row.battingPos)
     assert [r.batsmanName for r in rows] == ["Lee", "Kay\u2020", None]
@@ -99,3 +101,40 @@ def test_documents_to_csv_counts(spark, small):
     assert report["dim_players"] == mt.players_dim_job(spark, small).count()
     assert report["fact_batting_summary"] == mt.batting_fact_job(spark, small).count()
     assert len(report) == 4
+
+
+def test_players_from_json_files_with_a_rematch(spark):
+    # Made-up match documents for the test: teams A and B meet again in a later element.
+    innings = lambda name, team, runs, out: {"match": "A Vs B", "teamInnings": team, "batsmanName": name, "runs": runs, "balls": "10", "dismissal": out}
+    spell = lambda name, runs, wickets: {"match": "B Vs A", "bowlingTeam": "A", "bowlerName": name, "runs": runs, "wickets": wickets}
+    documents = {
+        "results": [{"matchSummary": [_match("A", "B", "m1")]}, {"matchSummary": None}, {"matchSummary": [_match("B", "A", "m2")]}],
+        "batting": [
+            {"battingSummary": [innings("Lee\u2020", "A", "30", "b Kay"), innings("Lee\u00a0", "A", "-", ""), innings("Lee", "B", "9", "b Ann")]},
+            {"battingSummary": [innings("Lee", "A", "12", "run out"), innings(None, "A", "1", "")]},
+        ],
+        "bowling": [{"bowlingSummary": [spell("Lee", "24", "3"), spell("Lee\u2020", "6", "0"), spell("Kay", "7", "0")]}],
+        "players": [{"name": "Lee\u2020", "team": "A"}, {"name": "Lee", "team": "A"}, {"name": "Kay", "team": "A"}, {"name": "Zed", "team": None}],
+    }
+    folder = tempfile.mkdtemp(prefix="players-json-")
+    for name, content in documents.items():
+        with open(f"{folder}/{name}.json", "w", encoding="utf-8") as f:
+            json.dump(content, f, indent=1)
+    src = mt.MatchSources.from_json(spark, *[f"{folder}/{name}.json" for name in documents])
+    for _ in range(2):
+        report = mt.documents_to_tables(src, "matches_test")
+    assert {tuple(r) for r in report.collect()} == {
+        ("Lee", "A", 3, 42, 30, 2, 140.0, 21.0, 2, 30, 3, 10.0),
+        ("Kay", "A", 0, 0, 0, 0, None, None, 1, 7, 0, None),
+        ("Zed", None, 0, 0, 0, 0, None, None, 0, 0, 0, None),
+    }
+    assert {r.match_id for r in spark.table("matches_test.fact_batting_summary").collect()} == {"m2"}
+
+
+def test_csv_outputs_are_replaced(spark, small):
+    src = mt.MatchSources.from_tables(spark, small)
+    out = tempfile.mkdtemp(prefix="match-csv-")
+    for players in (src.players, src.players.limit(3)):
+        mt.documents_to_csv(dataclasses.replace(src, players=players), out)
+    current = spark.read.option("header", True).csv(current_folder(spark, f"{out}/dim_players"))
+    assert current.count() == 3

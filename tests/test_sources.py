@@ -5,10 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.plans import dashboard as db
+from martkit.plans import reports
 from martkit.plans import warehouse as wh
 from martkit.session import run_id
-from martkit.sources.readers import read_utf16_tsv
+from martkit.sources import catalog
+from martkit.sources.readers import read_typed_csv, read_utf16_tsv
 from martkit.sources.schemas import SALES_FEED_COLUMNS, WAREHOUSE_SOURCES
+from martkit.sources.versions import current_folder, replace_folder
+from martkit.sources.writers import write_csv
 
 # Made-up source rows for the test, one small CSV per source table.
 CSV_ROWS = {
@@ -57,6 +61,59 @@ def test_malformed_row_fails_and_is_audited(spark):
     assert status == {"crm_cust_info": "ok", "crm_prd_info": "failed", "batch": "failed"}
 
 
+def test_failed_load_keeps_all_tables_as_they_were(spark):
+    wh.load_bronze(spark, _write_sources(tempfile.mkdtemp(prefix="bronze-good-")), "csv", namespace="bronze_whole")
+    before = {n: spark.table(f"bronze_whole.{n}").collect() for n in WAREHOUSE_SOURCES}
+    # Only the last table has a row that doesn't fit, and the first one has a new row.
+    bad = dict(CSV_ROWS, crm_cust_info=[*CSV_ROWS["crm_cust_info"], "5,K5,New,Row,M,F,2020-01-01"])
+    bad["erp_px_cat_g1v2"] = [*CSV_ROWS["erp_px_cat_g1v2"], "CC_DD,Bikes,Road,Yes,surplus"]
+    with pytest.raises(Exception):
+        wh.load_bronze(spark, _write_sources(tempfile.mkdtemp(prefix="bronze-bad-"), bad), "csv", namespace="bronze_whole")
+    assert {n: spark.table(f"bronze_whole.{n}").collect() for n in WAREHOUSE_SOURCES} == before
+
+
+def test_tables_switch_back_together(spark):
+    for name in ("first", "second"):
+        catalog.truncate_reload(spark.range(2), "switched", name, "id bigint")
+    location, _ = catalog.write_version(spark.range(9), "switched", "first", "id bigint")
+    with pytest.raises(Exception):
+        catalog.switch_tables(spark, "switched", {"first": ("id bigint", location), "second": ("id bigint", "")})
+    assert [spark.table(f"switched.{name}").count() for name in ("first", "second")] == [2, 2]
+
+
+def test_csv_text_stays_as_it_is(spark):
+    # Made-up texts for the test; null and empty text both become an empty field.
+    texts = [" padded ", "a,b", 'say "hi"', '"', "two\nlines", "carriage\r\nreturn", "back\\slash\\", "\\\"", "é\u00a0", "#x", None, ""]
+    path = f"{tempfile.mkdtemp(prefix='csv-text-')}/texts"
+    write_csv(spark.createDataFrame([(i, t, "end") for i, t in enumerate(texts)], "id bigint, text string, last string"), path)
+    rows = read_typed_csv(spark, path, "id bigint, text string, last string").orderBy("id").collect()
+    assert [(r.text, r.last) for r in rows] == [(t or None, "end") for t in texts]
+
+
+def test_folder_is_replaced_and_readers_keep_their_version(spark):
+    path = f"{tempfile.mkdtemp(prefix='versions-')}/numbers"
+    put = lambda df: replace_folder(spark, path, lambda folder: df.write.parquet(folder) or 0)[0]
+    assert current_folder(spark, path) is None
+    first = spark.read.parquet(put(spark.range(3)))
+    with pytest.raises(Exception, match="made up"):
+        put(spark.range(5).selectExpr("if(id = 4, raise_error('made up'), id) id"))
+    assert spark.read.parquet(current_folder(spark, path)).count() == 3
+    second = put(spark.range(7))
+    assert current_folder(spark, path) == second
+    assert (first.count(), spark.read.parquet(second).count()) == (3, 7)
+
+
+def test_gold_views_show_the_refreshed_warehouse(spark):
+    wh.refresh_warehouse(spark, _write_sources(tempfile.mkdtemp(prefix="gold-csv-")), "csv")
+    wh.publish_gold_views(spark)
+    found = lambda: {tuple(r) for r in reports.sales_by_country_and_category(spark).collect()}
+    assert found() == {("Germany", " Bikes", 2021, 20, 2, 1), ("Germany", " Bikes", None, 20, 2, 1)}
+    more = dict(CSV_ROWS, crm_cust_info=[*CSV_ROWS["crm_cust_info"], "7,K1,Bo,Ek,M,M,2020-01-01"])
+    more["crm_sales_details"] = [*CSV_ROWS["crm_sales_details"], "SO3,P9,7,20220105,20220110,20220201,5,1,5", "SO3,P9,7,20220105,20220110,20220201,5,1,5"]
+    wh.refresh_warehouse(spark, _write_sources(tempfile.mkdtemp(prefix="gold-csv-"), more), "csv")
+    assert ("Germany", None, 2022, 10, 2, 1) in found()
+
+
 def test_utf16_feed_is_read_with_declared_types(spark):
     folder = tempfile.mkdtemp(prefix="feed-")
     header = "\t".join(h for h, _, _ in SALES_FEED_COLUMNS)
