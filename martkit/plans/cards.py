@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from martkit.sources.readers import snake_case
+from martkit.sources.readers import read_table, snake_case
 from martkit.sources.schemas import CARD_ACTIVITY_SCHEMA, CARD_HOLDER_SCHEMA, struct_of
 
 CARD_DATE_FORMAT = "dd-MM-yyyy"
+NO_HOLDER = "no holder record"
 DEMOGRAPHICS = ("gender", "age_group", "education_level", "marital_status", "income_group", "customer_job")
 
 
@@ -52,15 +53,21 @@ def append_card_week(activity: DataFrame, path: str) -> DataFrame:
 
     The table is partitioned by week start, so the loaded weeks come from partition
     values. A rerun with the same week adds nothing; the append commits atomically.
-    Rows without a week count as a week of their own.
+    Rows without a week may arrive at any time: those that the table lacks are added,
+    repeated ones included.
     Rows are rebalanced on the week before writing, so each week gets few files and a
     large week is still split across tasks.
     """
     spark = activity.sparkSession
     new_rows = activity
     try:
-        loaded = spark.read.parquet(path).select(F.col("week_start_date").alias("loaded")).distinct()
-        new_rows = activity.join(loaded, F.col("week_start_date").eqNullSafe(F.col("loaded")), "left_anti")
+        stored = spark.read.schema(activity.schema).parquet(path)
+        loaded = stored.where("week_start_date is not null").select("week_start_date").distinct()
+        dated = activity.where("week_start_date is not null").join(loaded, "week_start_date", "left_anti")
+        content = F.sha2(F.to_json(F.struct(*activity.columns)), 256)
+        undated = activity.where("week_start_date is null").withColumn("__content", content)
+        known = stored.where("week_start_date is null").select(content.alias("__content")).distinct()
+        new_rows = dated.select(activity.columns).unionAll(undated.join(known, "__content", "left_anti").select(activity.columns))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -100,9 +107,13 @@ def spend_by_demographic(activity: DataFrame, holders: DataFrame, attributes: Se
     """Card spending and revenue per value of each demographic attribute.
 
     Revenue is annual fees plus transaction amount plus interest earned. One grouping-
-    sets pass covers every attribute; clients without activity count with zero spend.
+    sets pass covers every attribute; holders without activity count with zero spend. The
+    activity of clients who are no known holders, or of rows without a client, has a value
+    of its own in each attribute, so that every attribute adds up to all spending.
     """
-    joined = with_bands(holders).join(_per_client(activity), "client_num", "left")
+    known = with_bands(holders).withColumn("__known", F.lit(True))
+    joined = known.join(_per_client(activity), "client_num", "full")
+    joined = joined.withColumns({a: F.when(F.col("__known"), F.col(a).cast("string")).otherwise(NO_HOLDER) for a in attributes})
     revenue = (
         F.coalesce(F.col("annual_fees"), F.lit(0))
         + F.coalesce(F.col("transaction_amount"), F.lit(0))
@@ -129,6 +140,25 @@ def spend_by_demographic(activity: DataFrame, holders: DataFrame, attributes: Se
     )
 
 
+def weekly_trend(activity: DataFrame) -> DataFrame:
+    """Clients, transactions, spend and revenue per week, with the change against the week seven days before.
+
+    Takes ``week_start`` dates; rows without one form a week of their own. A change is null if the
+    earlier week is missing or had none.
+    """
+    amount = lambda c, kind: F.coalesce(F.sum(c), F.lit(0)).cast(kind)
+    interest = amount("interest_earned", "decimal(18,2)")
+    weeks = activity.groupBy("week_start").agg(
+        F.count_distinct("client_num").alias("clients"),
+        amount("total_trans_ct", "bigint").alias("transactions"),
+        amount("total_trans_amt", "bigint").alias("spend"),
+        (amount("annual_fees", "bigint") + amount("total_trans_amt", "bigint") + interest).cast("decimal(18,2)").alias("revenue"),
+    )
+    before = weeks.select(F.date_add("week_start", 7).alias("__next"), F.col("spend").alias("__spend"), F.col("revenue").alias("__revenue"))
+    change = lambda c: F.try_divide((F.col(c) - F.col(f"__{c}")).cast("double"), F.col(f"__{c}").cast("double")).alias(f"{c}_change")
+    return weeks.join(before, F.col("week_start") == F.col("__next"), "left").select(weeks.columns + [change("spend"), change("revenue")])
+
+
 def risk_by_segment(activity: DataFrame, holders: DataFrame, segments: Sequence[str] = ("card_category", "customer_job")) -> DataFrame:
     """Delinquency rate and mean utilisation per segment over all activity rows.
 
@@ -165,3 +195,21 @@ def score_gap(respondents: DataFrame, group: str, score: str) -> DataFrame:
     )
     best = per_group.select(F.max("mean_score")).scalar()
     return per_group.withColumn("gap_to_best", best - F.col("mean_score"))
+
+
+# ---- entry points over a folder of source tables -------------------------------------
+
+
+def weekly_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly card report; week texts that form no date count as missing."""
+    week = F.try_to_date(F.trim("week_start_date"), CARD_DATE_FORMAT)
+    return weekly_trend(read_table(spark, source_dir, "card_activity").withColumn("week_start", week))
+
+
+def satisfaction_by_industry_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job satisfaction per industry; names compare without case and surplus spaces, scores beyond 0 to 10 don't count."""
+    answers = read_table(spark, source_dir, "survey_respondents").select(
+        F.nullif(F.lower(F.trim(F.regexp_replace("industry", r"\s+", " "))), F.lit("")).alias("industry"),
+        F.when(F.col("job_satisfaction").between(0, 10), F.col("job_satisfaction")).alias("job_satisfaction"),
+    )
+    return score_gap(answers, "industry", "job_satisfaction")
