@@ -39,6 +39,42 @@ def staged(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Cells of a member filter, and of one slice of it.
+FILTER_BITS, FILTER_SLICE_BITS = 27, 22
+
+
+def member_filter(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test whether an id may be among ``ids``, a single column: never false for one that is.
+
+    A bit field of 16 MB answers it, whatever the number of ids; up to some 20 million of them, it
+    keeps out most others. Use it to drop rows while they are read, before an exact join.
+    """
+    cell_of = lambda column: F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS))
+    cells = ids.select(cell_of(F.col(ids.columns[0])).alias("cell")).withColumn("slice", F.shiftright("cell", FILTER_SLICE_BITS))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices: dict[int, np.ndarray] = {}
+        for batch in batches:
+            found = batch.column("cell").to_numpy()
+            for number in np.unique(found >> FILTER_SLICE_BITS).tolist():
+                marked = slices.setdefault(number, np.zeros(1 << FILTER_SLICE_BITS, bool))
+                marked[found[found >> FILTER_SLICE_BITS == number] & ((1 << FILTER_SLICE_BITS) - 1)] = True
+        for number, marked in slices.items():
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([np.packbits(marked).tobytes()])], ["slice", "bits"])
+
+    bits = np.zeros((1 << (FILTER_BITS - FILTER_SLICE_BITS), (1 << FILTER_SLICE_BITS) // 8), np.uint8)
+    for row in cells.repartition("slice").mapInArrow(mark, "slice long, bits binary").collect():
+        bits[row.slice] = np.frombuffer(row.bits, np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+    @F.arrow_udf("boolean")
+    def may_hold(cells: pa.Array) -> pa.Array:
+        at = cells.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
+
+    return lambda column: may_hold(cell_of(column))
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``most_bytes`` of text, so memory stays bounded.
 

@@ -102,7 +102,7 @@ def sketch(texts: DataFrame) -> np.ndarray:
 
     counted = texts.mapInArrow(count, "slice int, counts binary").repartition("slice").sortWithinPartitions("slice")
     bits = np.zeros((2 << (CELL_BITS - SLICE_BITS), (1 << SLICE_BITS) // 8), np.uint8)
-    for row in counted.mapInArrow(merge, "slice int, bits binary").toLocalIterator():
+    for row in counted.mapInArrow(merge, "slice int, bits binary").collect():
         bits[row.slice] = np.frombuffer(row.bits, np.uint8)
     return bits.reshape(2, -1)
 

@@ -60,6 +60,33 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+    """Parts of five texts: copies of one text, and texts that only reach the group through each other."""
+    monkeypatch.setattr("martkit.llm.near_duplicates.PART_TEXTS", 5)
+    rng = random.Random(12)
+    base = sentence(rng, 200).split()
+    copies = [(i, " ".join(w if rng.random() > 0.002 else "x" for w in base)) for i in range(100, 140)]
+    chain = [(10 - i, " ".join([f"n{i}" for i in range(12 * i)] + base[12 * i :])) for i in range(8)]
+    rows = copies + chain + [(i, sentence(rng, 100)) for i in range(200, 210)]
+    sets = {i: shingle_set(t) for i, t in rows}
+    label = {i: i for i in sets}
+    for _ in range(9):
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                    label[a] = label[b] = min(label[a], label[b])
+    assert {r.doc_id: r.component_id for r in near_duplicates(table(spark, rows)).collect()} == label
+    assert label[139] == 3
+
+
+def test_texts_under_one_id_are_judged_on_their_own(spark):
+    rng = random.Random(13)
+    first, second = sentence(rng, 80), sentence(rng, 80)
+    rows = [(50, first), (50, second), (51, f"{first} x"), (52, f"{second} y"), (7, f"{second} z")]
+    found = sorted((r.doc_id, r.component_id) for r in near_duplicates(table(spark, rows)).collect())
+    assert found == [(7, 7), (50, 7), (50, 50), (51, 50), (52, 7)]
+
+
 def test_one_row_is_left_of_repeated_rows(spark):
     text = sentence(random.Random(9), 40)
     documents = table(spark, [(1, text), (1, text), (1, text), (2, text), (3, "other words"), (3, "other words"), (4, None), (None, "x"), (None, "x")])
