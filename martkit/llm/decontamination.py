@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -27,27 +28,38 @@ def plain(text: str | None) -> str:
     return NO_LETTERS.sub(" ", (text or "").lower()).strip()
 
 
-def edit_distance_within(item: str, text: str) -> int:
-    """The least edit distance between ``item`` and any part of ``text`` (Myers' bit vectors)."""
+def edit_distances(item: str, text: str) -> Iterator[int]:
+    """The edit distance between ``item`` and each beginning of ``text``, from one letter on (Myers' bit vectors)."""
     places: defaultdict[str, int] = defaultdict(int)
     for i, letter in enumerate(item):
         places[letter] |= 1 << i
     every, last = (1 << len(item)) - 1, 1 << (len(item) - 1)
     up, down, score = every, 0, len(item)
-    best = score
     for letter in text:
         equal = places.get(letter, 0)
         vertical = equal | down
         across = (((equal & up) + up) ^ up) | equal
         rise, fall = down | (every & ~(across | up)), up & across
-        if rise & last:
-            score += 1
-        elif fall & last:
-            score -= 1
-            best = min(best, score)
-        rise, fall = rise << 1, fall << 1
+        score += bool(rise & last) - bool(fall & last)
+        yield score
+        rise, fall = rise << 1 | 1, fall << 1
         up = every & (fall | ~(vertical | rise))
         down = rise & vertical
+
+
+def least_distance(item: str, text: str, starts: range, budget: int) -> int:
+    """The least edit distance between ``item`` and a run of whole words of ``text``; ``budget`` + 1 if it is larger.
+
+    The run begins within ``starts``. ``text`` begins and ends with a space.
+    """
+    best = budget + 1
+    for start in starts:
+        if text[start - 1] != " ":
+            continue
+        part = text[start : start + len(item) + best]
+        for end, distance in enumerate(edit_distances(item, part[:-1]), start + 1):
+            if distance < best and text[end] == " ":
+                best = distance
     return best
 
 
@@ -68,7 +80,7 @@ class ItemMatcher:
 
     def find(self, text: str | None) -> dict[int, int]:
         """item_id and least edit distance of every item that the text holds within its budget."""
-        text, found, tried = plain(text), {}, set()
+        text, found, tried = f" {plain(text)} ", {}, set()
         if not self.items:
             return found
         for end, (length, owners) in self.automaton.iter(text):
@@ -79,10 +91,13 @@ class ItemMatcher:
                 if found.get(item_id) == 0 or (n, place) in tried:
                     continue
                 tried.add((n, place))
-                # all hits of one place share a window that leaves each of them its whole budget
+                # hits of one place are verified together; edits before a hit shift the item's beginning by the budget at most
                 first = place * (budget + 1)
-                window = text[max(0, first - budget) : first + len(item) + 2 * budget + 1]
-                distance = 0 if item in window else edit_distance_within(item, window)
+                starts = range(max(1, first - budget), min(first + 2 * budget + 1, len(text) - 1))
+                if f" {item} " in text[starts.start - 1 : starts.stop + len(item) + 1]:
+                    distance = 0
+                else:
+                    distance = least_distance(item, text, starts, budget) if budget else 1
                 if distance <= budget:
                     found[item_id] = min(distance, found.get(item_id, distance))
         return found
@@ -94,19 +109,22 @@ def find_benchmark_items(
     """Every pair of a document and a test item that it holds: doc_id, item_id, distance.
 
     An item may differ by ``error_rate`` edits per character after both are put in lower
-    case without punctuation. Items go to the executors in blocks of ``block_chars``
-    characters at most, each matched against all documents. Null or empty texts and items
+    case without punctuation, and it must take up whole words. Items go to the executors in
+    blocks of ``block_chars`` characters, each matched against all documents; the driver passes
+    them on one after the other and keeps none. Null or empty texts and items
     match nothing; repeated rows give one pair. Other columns are ignored.
     """
     rows = documents.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    blocks: list[list[tuple[int, str]]] = [[]]
-    size = 0
-    for item in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
-        if size and size + len(item.text) > block_chars:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item.item_id, item.text))
-        size += len(item.text)
+
+    def blocks() -> Iterator[list[tuple[int, str]]]:
+        block, size = [], 0
+        for item in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
+            if size and size + len(item.text) > block_chars:
+                yield block
+                block, size = [], 0
+            block.append((item.item_id, item.text))
+            size += len(item.text)
+        yield block
 
     def search(block: list[tuple[int, str]]) -> DataFrame:
         shared = rows.sparkSession.sparkContext.broadcast(block)
@@ -122,9 +140,7 @@ def find_benchmark_items(
 
         return rows.mapInArrow(run, "doc_id long, item_id long, distance long")
 
-    found = search(blocks[0])
-    for block in blocks[1:]:
-        found = found.unionAll(search(block))
+    found = reduce(DataFrame.unionAll, map(search, blocks()))
     return found.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))
 
 

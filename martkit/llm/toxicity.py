@@ -7,6 +7,7 @@ on the scaled features gives the score.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.common import fit_logistic, in_fold, labelled_sample, model_score, read_table, scored
+from martkit.llm.common import in_fold, labelled_sample, model_score, read_table, scored
 
 SHORTEST, LONGEST, BITS = 4, 6, 22
 NO_LETTERS = re.compile(r"[\W_]+")
@@ -51,12 +52,41 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(np.array(margins, float) + self.intercept)))
 
 
-def train_toxicity(sample: list[tuple[str, int]], least_texts: int = 4, most_features: int = 2000, penalty: float = 1e-3) -> ToxicityModel:
+def fit_weights(held: list[np.ndarray], scale: np.ndarray, labels: np.ndarray, penalty: float, turns: int = 50) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression with an L2 ``penalty``, by dual coordinate ascent.
+
+    ``held`` lists the features of each text, which have the values ``scale``. Each step moves one
+    text's share in the weights to its best value, so memory and time follow the features that are held.
+    """
+    weights, intercept = np.zeros(len(scale)), 0.0
+    signs, shares = 2 * labels - 1, np.zeros(len(held))
+    order = np.random.default_rng(1)
+    for _ in range(turns):
+        moved = 0.0
+        for i in order.permutation(len(held)):
+            values = scale[held[i]]
+            margin = float(signs[i] * (weights[held[i]] @ values + intercept))
+            stiffness = float(values @ values + 1) / (penalty * len(held))
+            old, low, high = float(shares[i]), 0.0, 1.0
+            for _ in range(40):  # the best share lies where this slope, which only rises, is zero
+                share = (low + high) / 2
+                slope = math.log(share / (1 - share)) + margin + stiffness * (share - old)
+                low, high = (low, share) if slope > 0 else (share, high)
+            step = signs[i] * (share - old) / (penalty * len(held))
+            weights[held[i]] += step * values
+            intercept += step
+            shares[i] = share
+            moved += abs(share - old)
+        if moved < 1e-4 * len(held):
+            break
+    return weights, intercept
+
+
+def train_toxicity(sample: list[tuple[str, int]], least_texts: int = 4, penalty: float = 1e-3) -> ToxicityModel:
     """Fit the classifier on texts labelled 1 (toxic) or 0.
 
-    N-grams that fewer than ``least_texts`` texts hold are left out, and of the rest those
-    with the weakest ratios beyond ``most_features``. Without texts of both labels the score
-    is the share of toxic ones, or 0 without any.
+    Every n-gram that at least ``least_texts`` texts hold has a weight. Without texts of both
+    labels the score is the share of toxic ones, or 0 without any.
     """
     labels = np.array([label for _, label in sample], float)
     size = 1 << BITS
@@ -67,20 +97,10 @@ def train_toxicity(sample: list[tuple[str, int]], least_texts: int = 4, most_fea
     for text, label in sample:
         held.append(np.unique(np.concatenate([np.empty(0, np.int32), *gram_bins(text)])))
         (toxic if label else clean)[held[-1]] += 1
-    known = np.flatnonzero(toxic + clean >= least_texts)
-    toxic, clean = toxic[known], clean[known]
+    known = toxic + clean >= least_texts
     ratio = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((clean + 1) / ((1 - labels).sum() + 2))
-    # by how surely the ratio differs from none
-    best = np.argsort(-np.abs(ratio) * np.sqrt(toxic + clean), kind="stable")[:most_features]
-    chosen, ratio = known[best], ratio[best]
-    column = np.full(size, -1, np.int32)
-    column[chosen] = np.arange(len(chosen))
-    found = [own[own >= 0] for own in (column[bins] for bins in held)]
-    rows, columns = np.repeat(np.arange(len(found)), [len(own) for own in found]), np.concatenate(found)
-    fitted = fit_logistic(rows, columns, ratio[columns], labels, len(chosen), penalty, turns=1500)
-    weights = np.zeros(size, np.float32)
-    weights[chosen] = fitted[:-1] * ratio
-    return ToxicityModel(weights, float(fitted[-1]))
+    weights, intercept = fit_weights([own[known[own]] for own in held], ratio, labels, penalty)
+    return ToxicityModel((weights * ratio).astype(np.float32), float(intercept))
 
 
 def toxicity_score(documents: DataFrame, labels: DataFrame, held_out: F.Column, sample_rows: int = 3000) -> F.Column:

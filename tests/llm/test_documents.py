@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.llm.common import in_fold
-from martkit.llm.decontamination import edit_distance_within, find_benchmark_items, remove_contaminated
+from martkit.llm.decontamination import edit_distances, find_benchmark_items, remove_contaminated
 from martkit.llm.language_model import score_texts
 from martkit.llm.line_quality import score_quality
 from martkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -104,7 +104,40 @@ def test_benchmark_items_are_found_with_few_edits(spark):
     assert found == [(1, 7, 0), (2, 7, 2)]
     assert sorted(r.doc_id for r in remove_contaminated(documents, benchmark).collect()) == [3, 4, 5]
     assert find_benchmark_items(documents, benchmark.limit(0)).count() == 0
-    assert edit_distance_within("abcd", "xxabxcdxx") == 1
+    assert [*edit_distances("abcd", "abxcd")] == [3, 2, 2, 2, 1]
+
+
+def test_benchmark_items_equal_a_plain_search(spark):
+    rng = random.Random(14)
+    words = lambda n: " ".join("".join(rng.choice("ab") for _ in range(rng.randrange(1, 5))) for _ in range(n))
+    items = [(i, words(rng.choice([2, 12, 25]))) for i in range(40)] + [(90, "the cat"), (91, "is it")]
+    texts = [(100, "bathe cattle; this item"), (101, "The cat!")]
+    for i in range(60):
+        item = list(rng.choice(items)[1])
+        for _ in range(rng.randrange(5)):
+            item[rng.randrange(len(item))] = rng.choice(["", "a", "b", " ", "ab"])
+        texts.append((i, words(rng.randrange(4)) + rng.choice([" ", ""]) + "".join(item) + rng.choice([" ", ""]) + words(rng.randrange(4))))
+
+    def least(item, text):
+        """The least distance to any run of whole words, by one table for each first word."""
+        best = len(item)
+        for start in (i for i in range(len(text)) if text[i - 1 : i] in ("", " ")):
+            row = [*range(len(item) + 1)]
+            for end in range(start, len(text)):
+                before, row = row, [row[0] + 1]
+                for i, letter in enumerate(item):
+                    row.append(min(before[i + 1] + 1, row[i] + 1, before[i] + (letter != text[end])))
+                if text[end + 1 : end + 2] in ("", " "):
+                    best = min(best, row[-1])
+        return best
+
+    plain = lambda text: " ".join(re.findall("[a-z]+", text.lower()))
+    expected = {(d, i, n) for d, t in texts for i, item in items if (n := least(plain(item), plain(t))) <= int(len(plain(item)) * 0.05)}
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert {tuple(r) for r in find_benchmark_items(table(spark, texts), benchmark, block_chars=200).collect()} == expected
+    assert {(101, 90, 0)} == {pair for pair in expected if pair[1] >= 90 and pair[0] >= 100}
+    assert len({n for *_, n in expected}) > 1
+    assert find_benchmark_items(table(spark, texts).limit(0), benchmark).count() == 0
 
 
 def test_language_model_counts_every_training_token(spark):
