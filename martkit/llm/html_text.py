@@ -1,11 +1,15 @@
-"""Main text of web pages by element names and by what the pages of a host share.
-
-Tokens of a page are its tags and its blocks of text. Across the pages of one host, tokens
-with the same occurrence vector (as often on the same pages) form an equivalence class.
-A block of text in one class with the tag before it and other tags, over several different
-articles, is part of the host's template, like a notice or a slogan, however it is marked.
-Of the rest, the text of the article is kept: an ``article`` or ``main`` element if there is
-one, without what its elements name as menus, adverts, comments and so on.
+"""Main text of web pages, found by the template that the pages of a host share.
+
+Tokens of a page are its tags and its blocks of text. Across the pages of one host, tokens with
+the same occurrence vector (as often on the same pages) form an equivalence class. Elements that
+occur once on each page nest into the host's template; the text between their tags fills its
+slots. The article is in the innermost element that still holds most of the host's text and its
+headlines, whatever its name. A block of text in one class with the tag before it and other tags,
+over several different articles, belongs to the template too, like a notice or a slogan.
+
+Menus, forms, scripts and elements whose class names an advert or comments are no article text
+anywhere. Only on hosts with too few pages for a template does an ``article`` or ``main`` element
+mark the article.
 """
 
 from __future__ import annotations
@@ -14,21 +18,22 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.common import read_table, text_slices
+from martkit.llm.common import read_table, staged, text_slices
 from martkit.llm.url_filter import host_and_path
 
-#: Comments, elements whose content is no markup, tags, and text.
+#: Comments, elements whose content is no markup, tags, and text. What is never closed runs to the end of the page.
 PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>"
+    r"|<(script|style|noscript|template|textarea|svg|iframe|select)\b.*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*+)((?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^'\">]++)*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)"
     r"|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -37,7 +42,7 @@ HOLDERS = frozenset("html head body title nav header footer aside form button di
 #: Tags between which text runs on; all others begin a new block.
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 SIDE_ELEMENTS = frozenset("head title nav header footer aside form button dialog".split())
-#: Words in a class, id or role that name a slot beside the article.
+#: Classes, ids or roles that name an element beside the article.
 SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar"
     " widget comment comments respond reply notice cookie cookies consent alert popup modal newsletter subscribe signup login share social related".split()
@@ -49,89 +54,135 @@ HOST_SPREAD = 64
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 
 
-def parse_page(source: str) -> tuple[list[tuple[str, str]], Counter]:
-    """The candidate blocks of a page in order, each with the tag before it, and how often the page holds each tag.
-
-    Tags are texts with their names.
-
-    Inside an ``article`` or ``main`` element, if there is one with text, else everywhere.
-    """
-    blocks: list[tuple[bool, str, str]] = []
-    tags: Counter = Counter()
-    holders: list[tuple[str, bool, bool]] = []  # name, beside the article, within an article
-    aside = within = False
-    pending: list[str] = []
-    tag = ""
-
-    def close_block() -> None:
-        if pending and (text := " ".join(html.unescape("".join(pending)).split())):
-            blocks.append((within, text, tag))
-        pending.clear()
-
-    for match in PIECES.finditer(source):
-        text, name = match[5], match[3]
-        if text:
-            if not aside:
-                pending.append(text)
-            continue
-        if not name:
-            continue
-        name = name.lower()
+@dataclass
+class Element:
+    """An element that may hold the article: its start tag, its blocks (from ``first`` up to ``end``) and their letters outside links."""
+
+    tag: str
+    name: str
+    depth: int
+    beside: bool
+    main: bool
+    first: int
+    end: int = 0
+    letters: int = 0
+    titled: bool = False
+
+
+class Page:
+    """The blocks of a page in order, its tags with their numbers, and its elements."""
+
+    def __init__(self, source: str) -> None:
+        self.blocks: list[tuple[str, str]] = []  # text, tag before it
+        self.in_main: list[bool] = []
+        self.linked: list[bool] = []
+        self.tags: Counter = Counter()
+        self.elements: list[Element] = []
+        self.open: list[Element] = []
+        self.pending: list[str] = []
+        self.free = self.links = 0  # letters of the pending block outside links, links that are open
+        self.tag, self.in_headline = "", False
+        for match in PIECES.finditer(source):
+            if match[5]:
+                if not (self.open and self.open[-1].beside):
+                    self.pending.append(match[5])
+                    self.free += 0 if self.links else len(match[5].strip())
+            elif match[3]:
+                self.read_tag(match[3].lower(), bool(match[2]), match[4])
+        self.close_block()
+        self.close_elements(0)
+
+    def read_tag(self, name: str, is_end: bool, rest: str) -> None:
+        if name == "a":
+            self.links = 0 if is_end else 1
         if name in INLINE:
             if name == "br":
-                pending.append(" ")
-            continue
-        close_block()
-        words = " ".join(found.strip("\"'") for found in NAMES.findall(match[4])) if match[4] else ""
-        tag = f"{match[2]}{name} {words}"
-        tags[tag] += 1
-        if name not in HOLDERS or match[4].endswith("/"):
-            continue
-        if not match[2]:
-            named = not SIDE_WORDS.isdisjoint(re.split(r"[\W_]+", words.lower())) and name not in ("html", "body", "article", "main")
-            holders.append((name, aside, within))
-            aside = aside or name in SIDE_ELEMENTS or named
-            within = within or name in ("article", "main")
-        elif any(name == holder[0] for holder in holders):
+                self.pending.append(" ")
+            return
+        self.close_block()
+        names = " ".join(found.strip("\"'") for found in NAMES.findall(rest)) if rest else ""
+        self.tag = f"{'/' * is_end}{name} {names}"
+        self.tags[self.tag] += 1
+        self.in_headline = name == "h1" and not is_end
+        if name not in HOLDERS or rest.endswith("/"):
+            return
+        if is_end:
             # an end tag also closes what was left open inside
-            while True:
-                opened, aside, within = holders.pop()
-                if opened == name:
-                    break
-    close_block()
-    inside = [block for within, *block in blocks if within]
-    return [(text, tag) for text, tag in inside or [block for _, *block in blocks]], tags
+            found = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].name == name), None)
+            if found is not None:
+                self.close_elements(found)
+            return
+        above = self.open[-1] if self.open else None
+        named = name not in ("html", "body", "article", "main") and not SIDE_WORDS.isdisjoint(names.lower().split())
+        beside = name in SIDE_ELEMENTS or named or bool(above and above.beside)
+        main = name in ("article", "main") or bool(above and above.main)
+        self.open.append(Element(self.tag, name, len(self.open), beside, main, len(self.blocks)))
+
+    def close_block(self) -> None:
+        if self.pending and (text := " ".join(html.unescape("".join(self.pending)).split())):
+            self.blocks.append((text, self.tag))
+            self.in_main.append(bool(self.open and self.open[-1].main))
+            self.linked.append(not self.free)
+            if self.open:
+                self.open[-1].letters += self.free
+                self.open[-1].titled |= self.in_headline
+        self.pending.clear()
+        self.free = 0
+
+    def close_elements(self, left: int) -> None:
+        while len(self.open) > left:
+            element = self.open.pop()
+            element.end = len(self.blocks)
+            if self.open:
+                self.open[-1].letters += element.letters
+                self.open[-1].titled |= element.titled
+            if not element.beside:
+                self.elements.append(element)
+
+    def likely(self) -> list[bool]:
+        """Without a template: the blocks in an article or main element, else all that are no mere links."""
+        return self.in_main if any(self.in_main) else [not linked for linked in self.linked]
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, host (by hash), blocks, and tokens: the page's blocks and tags by hash, each with its count.
+    """page_id, url, host (by hash), blocks, elements that the page has once, and tokens.
 
-    A block's token has the tag before it as ``frame`` and a hash of all the page's blocks as ``article``.
+    Tokens are the page's blocks and tags by hash, each with its count. A block's token has the tag
+    before it as ``frame`` and a hash of all the page's blocks as ``article``; the token of an element
+    that occurs once has the letters in it, whether a headline is among them, and its depth.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "html"):
-                all_blocks, all_tokens = [], []
-                for source in part.column("html").to_pylist():
-                    blocks, tags = parse_page(source or "")
-                    article = hash_text("\n".join(text for text, _ in blocks))
-                    all_blocks.append([{"text": text, "token": hash_text(f"{tag}\n{text}")} for text, tag in blocks])
-                    all_tokens.append(
-                        [{"token": hash_text(f"{tag}\n{text}"), "n": n, "frame": hash_text(tag), "article": article} for (text, tag), n in Counter(blocks).items()]
-                        + [{"token": hash_text(tag), "n": n} for tag, n in tags.items()]
-                    )
-                columns = [*(part.column(c) for c in ("page_id", "url", "host")), pa.array(all_blocks, block_type), pa.array(all_tokens, token_type)]
-                yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "host", "blocks", "tokens"])
-
-    block_type = pa.list_(pa.struct([("text", pa.string()), ("token", pa.int64())]))
-    token_type = pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int32()), ("frame", pa.int64()), ("article", pa.int64())]))
+        for part in (part for batch in batches for part in text_slices(batch, "html")):
+            found: list[tuple[list, list, list]] = []
+            for source in part.column("html").to_pylist():
+                page = Page(source or "")
+                article = hash_text("\n".join(text for text, _ in page.blocks))
+                once = {e.tag: e for e in page.elements if page.tags[e.tag] == 1}
+                hashes = [hash_text(f"{tag}\n{text}") for text, tag in page.blocks]
+                blocks = [{"text": text, "token": token, "likely": ok} for (text, _), token, ok in zip(page.blocks, hashes, page.likely(), strict=True)]
+                frames = {token: hash_text(tag) for token, (_, tag) in zip(hashes, page.blocks, strict=True)}
+                tokens = [{"token": token, "n": n, "frame": frames[token], "article": article} for token, n in Counter(hashes).items()]
+                for tag, n in page.tags.items():
+                    e = once.get(tag)
+                    more = {"letters": e.letters, "titled": int(e.titled), "depth": e.depth} if e else {}
+                    tokens.append({"token": hash_text(tag), "n": n, **more})
+                found.append((blocks, [{"token": hash_text(e.tag), "first": e.first, "n": e.end - e.first} for e in once.values()], tokens))
+            columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (block_type, element_type, token_type), strict=True)]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("page_id", "url", "host")), *columns], names)
+
+    names = ["page_id", "url", "host", "blocks", "elements", "tokens"]
+    block_type = pa.list_(pa.struct([("text", pa.string()), ("token", pa.int64()), ("likely", pa.bool_())]))
+    element_type = pa.list_(pa.struct([("token", pa.int64()), ("first", pa.int32()), ("n", pa.int32())]))
+    counts = [(c, pa.int32()) for c in ("letters", "titled", "depth")]
+    token_type = pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int32()), ("frame", pa.int64()), ("article", pa.int64()), *counts]))
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")
     ).withColumn("host", F.xxhash64(host_and_path(F.col("url"))[0]))
     schema = (
-        "page_id long, url string, host long, blocks array<struct<text: string, token: long>>, "
-        "tokens array<struct<token: long, n: int, frame: long, article: long>>"
+        "page_id long, url string, host long, blocks array<struct<text: string, token: long, likely: boolean>>, "
+        "elements array<struct<token: long, first: int, n: int>>, "
+        "tokens array<struct<token: long, n: int, frame: long, article: long, letters: int, titled: int, depth: int>>"
     )
     return rows.mapInArrow(run, schema)
 
@@ -140,41 +191,61 @@ def hash_text(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def template_texts(parsed: DataFrame, least_pages: int) -> DataFrame:
+def occurrences(parsed: DataFrame, least_pages: int) -> DataFrame:
+    """For each host the tokens that ``least_pages`` pages hold, with their occurrence vectors (by hash) and sums."""
+    tokens = parsed.select("page_id", "host", F.inline("tokens"))
+    vectors = tokens.groupBy("host", "token", "frame").agg(
+        F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"),
+        F.count("*").alias("pages"),
+        F.count_distinct("article").alias("articles"),
+        *[F.sum(c).alias(c) for c in ("letters", "titled")],
+        F.min("depth").alias("depth"),
+    )
+    return vectors.where(F.col("pages") >= least_pages)
+
+
+def template_texts(vectors: DataFrame, least_pages: int) -> DataFrame:
     """host and texts: the tokens of blocks that belong to the host's template.
 
     Such a block shares its occurrence vector with the tag right before it and with at least
     ``LEAST_TAGS`` tags in all, over ``least_pages`` different articles. Copies of one article
     say nothing about what is constant, so they count once.
     """
-    tokens = parsed.select("page_id", "host", F.inline("tokens"))
-    vectors = tokens.groupBy("host", "token", "frame").agg(
-        F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("pages"), F.count_distinct("article").alias("articles")
-    ).where(F.col("pages") >= least_pages)
     tags = vectors.where("frame is null").groupBy("host", "vector", "pages").agg(F.collect_set("token").alias("tags"))
     texts = vectors.where(F.col("frame").isNotNull() & (F.col("articles") >= least_pages)).join(tags, ["host", "vector", "pages"])
     framed = texts.where(F.array_contains("tags", F.col("frame")) & (F.size("tags") >= LEAST_TAGS))
     return framed.groupBy("host").agg(F.collect_list("token").alias("texts"))
 
 
+def article_elements(vectors: DataFrame) -> DataFrame:
+    """host and element: the innermost template element with at least half of the host's pages, letters and headlines."""
+    elements = vectors.where("depth is not null")
+    most = elements.groupBy("host").agg(*[F.max(c).alias(f"most_{c}") for c in ("pages", "letters", "titled")])
+    holds = " and ".join(f"2 * {c} >= most_{c}" for c in ("pages", "letters", "titled"))
+    return elements.join(most, "host").where(holds).groupBy("host").agg(F.max_by("token", F.struct("depth", "letters", "token")).alias("element"))
+
+
 def extract_text(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     """The article text of every page: page_id, url, text and n_chars, one row per input row.
 
     Character references are decoded, white space inside a block becomes one space, and
-    blocks are joined by line ends. Texts count as template only if ``least_pages`` different
-    articles of the host share them and the tags around them. A null page or one without text gives an empty
-    string. Other columns are ignored.
+    blocks are joined by line ends. A host has a template if ``least_pages`` pages share it; texts
+    count as part of it only if so many different articles share them and the tags around them.
+    A null page or one without text gives an empty string. Other columns are ignored.
     """
     parsed = parsed_pages(pages)
-    constant = template_texts(parsed, least_pages)
-    filled = F.when(F.col("texts").isNull(), F.col("blocks")).otherwise(
-        F.filter("blocks", lambda block: ~F.array_contains("texts", block["token"]))
+    vectors = staged(occurrences(parsed, least_pages))
+    template = article_elements(vectors).join(template_texts(vectors, least_pages), "host", "full")
+    chosen = F.when(F.col("slots").isNull(), F.filter("blocks", lambda block: block["likely"])).otherwise(
+        F.slice("blocks", F.col("slots.first") + 1, F.col("slots.n"))
     )
-    text = F.array_join(F.transform(filled, lambda block: block["text"]), "\n")
+    constant = F.coalesce("texts", F.expr("cast(array() as array<bigint>)"))
+    text = F.array_join(F.transform(F.filter(chosen, lambda block: ~F.array_contains(constant, block["token"])), lambda block: block["text"]), "\n")
     # a host may hold a third of all pages, so each host's pages are spread over several keys
-    spread = constant.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(HOST_SPREAD - 1))))
-    pages = parsed.withColumn("salt", F.expr(f"cast(pmod(xxhash64(page_id), {HOST_SPREAD}) as int)"))
-    return pages.join(spread, ["host", "salt"], "left").select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    spread = template.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(HOST_SPREAD - 1))))
+    pages = parsed.drop("tokens").withColumn("salt", F.expr(f"cast(pmod(xxhash64(page_id), {HOST_SPREAD}) as int)"))
+    found = pages.join(spread, ["host", "salt"], "left").withColumn("slots", F.try_element_at(F.filter("elements", lambda e: e["token"] == F.col("element")), F.lit(1)))
+    return found.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_text_job(spark: SparkSession, source_dir: str) -> DataFrame:

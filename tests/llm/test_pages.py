@@ -1,6 +1,8 @@
 """URL rules and text extraction on pages that are made up for the test."""
 
-from martkit.llm.html_text import extract_text
+import time
+
+from martkit.llm.html_text import Page, extract_text
 from martkit.llm.url_filter import SITE_RULES, SPAM_RULES, filter_urls
 
 
@@ -58,3 +60,28 @@ def test_copied_pages_and_shared_passages_keep_their_text(spark):
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(copies + shared, "page_id long, url string, html string")).collect()}
     assert {found[i] for i in range(8)} == {"Same title\nSame text"}
     assert all(("Shared passage" in found[i]) == bool(i % 2) for i in range(20, 36))
+
+
+def test_template_shows_the_article_without_telling_names(spark):
+    def page(i):
+        menu = "".join(f"<a href='/{n}'>Topic {i * n}</a> " for n in range(1, 5))
+        body = "".join(f"<p>Paragraph {n} of text {i}, which is long enough to be an article.</p>" for n in range(1 + i % 4))
+        return (
+            f"<html><body><div class='x1'>{menu}</div><div class='x2'>Buy now {i}</div>"
+            f"<div class='x3'><h1>Headline {i}</h1><div class='x4'>{body}<div class='share-price'><p>Shares rose {i} %.</p></div></div></div>"
+            f"<div class='x5'>Call {i}{i}</div></body></html>"
+        ), [f"Headline {i}", *[f"Paragraph {n} of text {i}, which is long enough to be an article." for n in range(1 + i % 4)], f"Shares rose {i} %."]
+
+    rows = [(i, f"http://plain.org/{i}", page(i)[0], 7, "x") for i in range(12)] * 2
+    rows += [(50, "http://few.org/", "<div><a>Home</a> <a>News</a></div><p>An <a>article</a>.</p>", 7, "x")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int, element string")
+    found = [(r.page_id, r.text) for r in extract_text(table).collect()]
+    assert sorted(found) == sorted([(i, "\n".join(page(i)[1])) for i in range(12)] * 2 + [(50, "An article.")])
+
+
+def test_malformed_pages_take_linear_time():
+    started = time.monotonic()
+    for piece in ("<a ", "<div class=\"", "<", "<!", "<!--", "<script", "</p", "&amp", "<b title='"):
+        Page("<p>start</p>" + piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - started < 20
+    assert Page("a < b <p>c</p><p title=\"x>d").blocks == [("a < b", ""), ("c", "p ")]
