@@ -44,11 +44,12 @@ class ToxicityModel:
 
     def score(self, texts: list[str]) -> np.ndarray:
         """The probability that each text is toxic."""
-        used = self.weights != 0
-        margins = []
+        margins, last = [], np.zeros(len(self.weights), np.int32)
         for text in texts:
-            held = [bins[used[bins]] for bins in gram_bins(text)]
-            margins.append(self.weights[np.unique(np.concatenate(held))].sum() if held else 0.0)
+            held = np.concatenate([np.empty(0, np.int32), *gram_bins(text)])
+            places = np.arange(len(held), dtype=np.int32)
+            last[held] = places  # each bin counts once, where it occurs last; this is faster than sorting the bins
+            margins.append(self.weights[held[last[held] == places]].sum(dtype=float))
         return 1 / (1 + np.exp(-(np.array(margins, float) + self.intercept)))
 
 
