@@ -237,9 +237,9 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category attributes, numbered after the filter.
 
-    The category lookup is a fixed list of a few dozen rows, so it is broadcast.
+    The planner broadcasts the category lookup as long as its size allows that.
     """
-    cats = F.broadcast(categories.select(F.col("id").alias("__cat_id"), "cat", "subcat", "maintenance"))
+    cats = categories.select(F.col("id").alias("__cat_id"), "cat", "subcat", "maintenance")
     current = products.where(F.col("prd_end_dt").isNull())
     joined = current.join(cats, F.col("cat_id") == F.col("__cat_id"), "left").select(
         F.col("prd_id").alias("product_id"),
