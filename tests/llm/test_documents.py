@@ -5,12 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from martkit.llm.common import in_fold
 from martkit.llm.decontamination import edit_distances, find_benchmark_items, remove_contaminated
-from martkit.llm.language_model import score_texts
+from martkit.llm.language_model import WEIGHTS, score_texts
 from martkit.llm.line_quality import score_quality
 from martkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from martkit.llm.quality_rules import judge_quality, remove_frequent_lines
@@ -140,20 +141,50 @@ def test_benchmark_items_equal_a_plain_search(spark):
     assert find_benchmark_items(table(spark, texts).limit(0), benchmark).count() == 0
 
 
-def test_language_model_counts_every_training_token(spark):
+def brute_force_scores(words, training, order):
+    """log10 probabilities of token lists, by plain counts of every n-gram; short ones begin with the text."""
+    grams = lambda text, n: [tuple(["", *text][max(0, i + 2 - n) : i + 2]) for i in range(len(text))]
+    counts = [Counter(g for i in training for g in grams(words[i], n)) for n in range(1, order + 1)]
+    total, weights = sum(counts[0].values()), []
+    for shorter, longer in zip(counts, counts[1:], strict=False):
+        expected = [sum(c * w / (c + w) for c in shorter.values()) for w in WEIGHTS]
+        weights.append(2 ** np.interp(sum(c == 1 for c in longer.values()), expected, np.log2(WEIGHTS)))
+    scores = {}
+    for i, text in words.items():
+        scores[i] = 0
+        longer = [grams(text, n) for n in range(2, order + 1)]
+        for place, word in enumerate(text):
+            p = (counts[0][(word,)] + 0.5) / (total + 0.5 * (len(counts[0]) + 1))
+            for n, weight in enumerate(weights):
+                gram = longer[n][place]
+                p = (counts[n + 1][gram] + weight * p) / (counts[len(gram) - 2][gram[:-1]] + weight)
+            scores[i] += math.log10(p)
+    return scores
+
+
+def test_language_model_equals_brute_force(spark):
     rng = random.Random(5)
-    texts = [(i, sentence(rng, rng.randrange(40))) for i in range(60)] + [(61, None), (62, "")]
-    words = {i: [*(t or "").lower().split(), ""] for i, t in texts}
+    phrases = [" ".join(rng.choice("abcdefgh") for _ in range(9)) for _ in range(20)]  # one word doesn't tell the next, two do
+    texts = [(i, " ".join(rng.choice(phrases) for _ in range(rng.randrange(1, 12)))) for i in range(120)]
+    texts += [(200, None), (201, ""), (202, "Only \u00c9 here"), (203, "long " * 20_000), (204, texts[0][1]), (204, texts[0][1])]
     rows = score_texts(table(spark, texts), in_fold(F.col("doc_id"), 5, 1)).collect()
+    words = {n: [*(t or "").replace("O", "o").split(), ""] for n, (_, t) in enumerate(texts)}
     held_out = {r.doc_id for r in rows if r.held_out}
-    counts = Counter(w for i in words if i not in held_out for w in words[i])
-    total = sum(counts.values())
+    training = [n for n, (i, _) in enumerate(texts) if i not in held_out]
     assert 0 < len(held_out) < len(texts) == len(rows)
-    for r in rows:
-        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words[r.doc_id])
-        assert r.base_score == pytest.approx(base)
-        assert (r.n_tokens, r.train_tokens) == (len(words[r.doc_id]), total)
-        assert r.score < 0
+    expected = {order: brute_force_scores(words, training, order) for order in (1, 2, 3)}
+    found = {r.doc_id: r for r in rows}
+    known = {w for n in training for w in words[n]}
+    for n, (i, _) in enumerate(texts):
+        assert found[i].base_score == pytest.approx(expected[1][n])
+        assert found[i].score == pytest.approx(expected[3][n])
+        assert (found[i].n_tokens, found[i].n_known) == (len(words[n]), sum(w in known for w in words[n]))
+        assert found[i].train_tokens == sum(len(words[n]) for n in training)
+    unseen = [n for n, (i, _) in enumerate(texts) if i in held_out and i < 200]
+    likelihood = [sum(expected[order][n] for n in unseen) for order in (1, 2, 3)]
+    assert likelihood == sorted(likelihood)
+    assert score_texts(table(spark, texts).limit(0), F.lit(False)).count() == 0
+    assert {r.n_known for r in score_texts(table(spark, texts), F.lit(True)).collect()} == {0}
 
 
 def test_quality_rules(spark):
