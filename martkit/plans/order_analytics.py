@@ -48,6 +48,34 @@ def kpis(lines: DataFrame) -> DataFrame:
     )
 
 
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Every pair of pizzas that share an order, with how much more often than by chance they do.
+
+    orders counts the orders holding both, share is their part of all orders with a named pizza,
+    and lift divides it by what independent choices would give. Repeated lines and quantities
+    don't matter. Pairs are summed up where they arise, so only counts are shuffled after the join,
+    and adaptive execution splits the pairs of a huge order over several tasks.
+    """
+    named = F.col("order_id").isNotNull() & F.col("pizza_name").isNotNull()
+    baskets = lines.where(named).select("order_id", "pizza_name").distinct()
+    total = baskets.select(F.count_distinct("order_id")).scalar()
+    of_name = lambda name, count: baskets.groupBy(F.col("pizza_name").alias(name)).agg(F.count(F.lit(1)).alias(count))
+    pairs = (
+        baskets.select("order_id", F.col("pizza_name").alias("name_a"))
+        .join(baskets.select("order_id", F.col("pizza_name").alias("name_b")), "order_id")
+        .where("name_a < name_b")
+        .groupBy("name_a", "name_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    share = F.col("orders") / total
+    by_chance = (F.col("n_a") / total) * (F.col("n_b") / total)
+    return (
+        pairs.join(of_name("name_a", "n_a"), "name_a")
+        .join(of_name("name_b", "n_b"), "name_b")
+        .select("name_a", "name_b", "orders", share.alias("share"), (share / by_chance).alias("lift"))
+    )
+
+
 def orders_by_date_name(lines: DataFrame, pattern: str, name: str) -> DataFrame:
     """Distinct orders per formatted date (full weekday or month name); null dates one row.
 
@@ -250,6 +278,10 @@ def bottom5_by_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return pizzas_ranked(order_lines(spark, source_dir), "orders", False)
 
 
+def bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bought_together(order_lines(spark, source_dir))
+
+
 def order_analytics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_order_analytics(order_lines(spark, source_dir))
 
@@ -278,6 +310,16 @@ SELECT CASE WHEN regexp_matches(order_time, '^[0-9]{1,2}:') THEN CAST(split_part
 FROM pizza_sales GROUP BY 1
 """
 
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, pizza_name FROM pizza_sales WHERE order_id IS NOT NULL AND pizza_name IS NOT NULL),
+     n AS (SELECT pizza_name, COUNT(*)::DOUBLE AS baskets FROM b GROUP BY 1),
+     t AS (SELECT COUNT(DISTINCT order_id)::DOUBLE AS total FROM b),
+     p AS (SELECT x.pizza_name AS name_a, y.pizza_name AS name_b, COUNT(*) AS orders
+           FROM b x JOIN b y ON x.order_id = y.order_id AND x.pizza_name < y.pizza_name GROUP BY 1, 2)
+SELECT name_a, name_b, orders, orders / total AS share, orders * total / (na.baskets * nb.baskets) AS lift
+FROM p JOIN n na ON na.pizza_name = name_a JOIN n nb ON nb.pizza_name = name_b, t
+"""
+
 ORDERS_BY_MONTH_SQL = """
 SELECT monthname(order_date) AS month, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders
 FROM pizza_sales GROUP BY 1

@@ -171,6 +171,25 @@ def monthly_running_sales(fact: DataFrame) -> DataFrame:
     return monthly.withColumn("running_sales", F.sum("sales_amount").over(w))
 
 
+def retention_by_cohort(sales: DataFrame) -> DataFrame:
+    """Customers of each first-order year who order in a given year, their share of the cohort, and their sales.
+
+    Lines without a customer or with an order date outside 1900-01-01 to 2050-01-01 are left out.
+    Lines are summed up per customer and year first, so a customer with very many orders is a few rows.
+    """
+    dated = sales.where("sls_cust_id IS NOT NULL AND sls_order_dt BETWEEN DATE'1900-01-01' AND DATE'2050-01-01'")
+    yearly = dated.groupBy("sls_cust_id", F.year("sls_order_dt").alias("order_year")).agg(F.sum("sls_sales").alias("sales"))
+    first_year = F.min("order_year").over(Window.partitionBy("sls_cust_id"))
+    cohorts = (
+        yearly.withColumn("cohort_year", first_year)
+        .groupBy("cohort_year", "order_year")
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("sales").cast("bigint").alias("sales"))
+    )
+    # in its first year, every customer of the cohort orders
+    size = F.max(F.when(F.col("order_year") == F.col("cohort_year"), F.col("customers"))).over(Window.partitionBy("cohort_year"))
+    return cohorts.select("cohort_year", "order_year", "customers", (F.col("customers") / size).alias("share"), "sales")
+
+
 SEGMENT_LIFESPAN_MONTHS = 12
 SEGMENT_SPEND = 5000
 
@@ -245,6 +264,15 @@ def fact_orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return qj.fact_orphans(fact)
 
 
+def multiplied_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact, _, _ = wj.fact_and_dimensions(spark, source_dir)
+    return qj.multiplied_orders(wh.sales_rows(read_table(spark, source_dir, "crm_sales_details")), fact)
+
+
+def retention_by_cohort_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention_by_cohort(wh.sales_rows(read_table(spark, source_dir, "crm_sales_details")))
+
+
 def yearly_sales_growth_job(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, _, products = wj.fact_and_dimensions(spark, source_dir)
     return yearly_sales_growth_by_category(fact, products)

@@ -75,3 +75,15 @@ def test_units_sold_sums_quantities_and_ranks_both_ways(spark):
         ("category", "Veg", 8, 1), ("category", None, 4, 2), ("category", "Old", 0, 3),
         ("pizza", None, 4, 1), ("pizza", "A", 4, 2), ("pizza", "B", 4, 3), ("pizza", "C", 0, 4),
     }
+
+
+def test_bought_together_matches_expected_sql(spark, small):
+    assert_same(oa.bought_together_job(spark, small), small, oa.BOUGHT_TOGETHER_SQL)
+
+
+def test_bought_together_counts_each_order_once(spark):
+    # Made-up order lines for the test: a repeated line, lines without an order or a name.
+    rows = [(1, "A"), (1, "B"), (1, "B"), (2, "A"), (3, "B"), (3, "A"), (4, "C"), (None, "A"), (None, "C"), (5, None)]
+    found = oa.bought_together(spark.createDataFrame(rows, "order_id bigint, pizza_name string")).collect()
+    assert [(r.name_a, r.name_b, r.orders, r.share) for r in found] == [("A", "B", 2, 0.5)]
+    assert found[0].lift == pytest.approx(0.5 / (3 / 4 * 2 / 4))

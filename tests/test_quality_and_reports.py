@@ -111,3 +111,26 @@ def test_mapping_audit_lists_each_raw_code_once(spark):
         ("cst_gndr", "f", "Female"), ("cst_marital_status", "M", "Married"), ("cst_marital_status", None, "n/a"),
         ("prd_line", "r ", "Road"), ("prd_line", "?", "n/a"), ("gen", "Male", "Male"), ("cntry", "DE", "Germany"),
     ], key=str)
+
+
+def test_multiplied_orders_compares_lines_and_sales(spark):
+    # Made-up lines for the test: order b and the lines without a number appear twice in the fact.
+    sales = spark.createDataFrame([("a", 5), ("a", 5), ("b", 7), ("b", None), (None, None)], "sls_ord_num string, sls_sales bigint")
+    doubled = [("a", 5), ("a", 5), ("b", 7), ("b", 7), ("b", None), (None, None), (None, None)]
+    fact = spark.createDataFrame(doubled, "order_number string, sales_amount bigint")
+    assert {tuple(r) for r in qj.multiplied_orders(sales, fact).collect()} == {("b", 2, 3, 7), (None, 1, 2, 0)}
+    assert qj.multiplied_orders(sales, fact.limit(0)).count() == 0
+
+
+def test_retention_follows_each_cohort(spark):
+    # Made-up lines for the test: two customers start in 2020, one in 2021; the last three rows don't count.
+    rows = [
+        (1, "2020-05-01", 10), (1, "2020-06-01", 5), (2, "2020-01-01", None), (1, "2022-01-01", 3), (3, "2021-12-31", 8),
+        (2, "2022-02-02", 4), (2, "2021-02-02", None), (None, "2020-01-01", 9), (3, None, 9), (3, "2050-01-02", 9),
+    ]
+    sales = spark.createDataFrame(rows, "sls_cust_id bigint, day string, sls_sales bigint").selectExpr(
+        "sls_cust_id", "cast(day as date) AS sls_order_dt", "sls_sales"
+    )
+    assert {tuple(r) for r in rp.retention_by_cohort(sales).collect()} == {
+        (2020, 2020, 2, 1.0, 15), (2020, 2021, 1, 0.5, None), (2020, 2022, 2, 1.0, 7), (2021, 2021, 1, 1.0, 8),
+    }
