@@ -108,8 +108,8 @@ def yearly_extract(fact: DataFrame, path: str) -> DataFrame:
     )
 
 
-def with_valid_product_version(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each order line with the product version valid on its order date (and its cost).
+def join_valid_versions(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with product_id, category_id and cost of the product version valid on their order date.
 
     An equi-join on the product number with the validity range as a join condition;
     lines without a matching version appear once with nulls. Adaptive execution
@@ -120,6 +120,7 @@ def with_valid_product_version(sales: DataFrame, products: DataFrame) -> DataFra
         F.col("prd_start_dt").alias("__start"),
         F.col("prd_end_dt").alias("__end"),
         F.col("prd_id").alias("product_id"),
+        F.col("cat_id").alias("category_id"),
         F.col("prd_cost").alias("cost"),
     )
     cond = (
@@ -127,7 +128,12 @@ def with_valid_product_version(sales: DataFrame, products: DataFrame) -> DataFra
         & (F.col("__start") <= F.col("sls_order_dt"))
         & (F.col("__end").isNull() | (F.col("__end") >= F.col("sls_order_dt")))
     )
-    return sales.join(versions, cond, "left").select(
+    return sales.join(versions, cond, "left").drop("__pk", "__start", "__end")
+
+
+def with_valid_product_version(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order line with the product version valid on its order date (and its cost)."""
+    return join_valid_versions(sales, products).select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_number"),
         F.col("sls_order_dt").alias("order_date"),
@@ -171,6 +177,26 @@ def monthly_running_sales(fact: DataFrame) -> DataFrame:
     return monthly.withColumn("running_sales", F.sum("sales_amount").over(w))
 
 
+def margin_by_category(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Yearly sales, cost and gross margin per category, at the product cost valid on each order date.
+
+    Margins cover only the lines with a valid version, a quantity and an amount (costed_sales); sales
+    covers all. Lines are summed up per category id and year before they meet the category names.
+    """
+    costed = F.col("product_id").isNotNull() & F.col("sls_quantity").isNotNull() & F.col("sls_sales").isNotNull()
+    totals = {
+        "sales": F.col("sls_sales"),
+        "costed_sales": F.when(costed, F.col("sls_sales")),
+        "cost": F.when(costed, F.col("cost") * F.col("sls_quantity")),
+    }
+    summed = lambda columns: [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in columns.items()]
+    by_id = join_valid_versions(sales, products).groupBy("category_id", F.year("sls_order_dt").alias("order_year")).agg(*summed(totals))
+    names = categories.select(F.col("id").alias("category_id"), F.col("cat").alias("category")).distinct()
+    by_name = by_id.join(names, "category_id", "left").groupBy("category", "order_year").agg(*summed({c: F.col(c) for c in totals}))
+    margin = F.col("costed_sales") - F.col("cost")
+    return by_name.withColumn("margin", margin).withColumn("margin_rate", F.try_divide(margin.cast("double"), "costed_sales"))
+
+
 def retention_by_cohort(sales: DataFrame) -> DataFrame:
     """Customers of each first-order year who order in a given year, their share of the cohort, and their sales.
 
@@ -264,6 +290,11 @@ def fact_orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return qj.fact_orphans(fact)
 
 
+def margin_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = wj.SilverFrames(spark, source_dir)
+    return margin_by_category(silver.sales, silver.products, silver.categories)
+
+
 def multiplied_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, _, _ = wj.fact_and_dimensions(spark, source_dir)
     return qj.multiplied_orders(wh.sales_rows(read_table(spark, source_dir, "crm_sales_details")), fact)

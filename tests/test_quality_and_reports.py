@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.plans import quality_jobs as qj
 from martkit.plans import reports as rp
@@ -134,3 +135,20 @@ def test_retention_follows_each_cohort(spark):
     assert {tuple(r) for r in rp.retention_by_cohort(sales).collect()} == {
         (2020, 2020, 2, 1.0, 15), (2020, 2021, 1, 0.5, None), (2020, 2022, 2, 1.0, 7), (2021, 2021, 1, 1.0, 8),
     }
+
+
+def test_margin_uses_the_cost_valid_on_the_order_date(spark):
+    # Made-up rows for the test: the cost of p rises in 2021; q has an unknown category, r no version.
+    dated = lambda rows, schema, *days: spark.createDataFrame(rows, schema).withColumns({d: F.col(d).cast("date") for d in days})
+    products = dated(
+        [(1, "c1", "p", 2, "2020-01-01", "2020-12-31"), (2, "c1", "p", 3, "2021-01-01", None), (3, "c9", "q", 1, "2020-01-01", None)],
+        "prd_id int, cat_id string, prd_key string, prd_cost int, prd_start_dt string, prd_end_dt string", "prd_start_dt", "prd_end_dt",
+    )
+    sales = dated(
+        [("p", "2020-05-01", 10, 2), ("p", "2021-05-01", 10, 2), ("p", "2021-05-01", 7, None), ("q", "2021-01-01", 4, 1), ("r", "2021-01-01", 5, 1), ("r", None, None, 1)],
+        "sls_prd_key string, sls_order_dt string, sls_sales bigint, sls_quantity bigint", "sls_order_dt",
+    )
+    categories = spark.createDataFrame([("c1", "Bikes"), ("c1", "Bikes")], "id string, cat string")
+    assert {tuple(r) for r in rp.margin_by_category(sales, products, categories).collect()} == {
+        ("Bikes", 2020, 10, 10, 4, 6, 0.6), ("Bikes", 2021, 17, 10, 6, 4, 0.4), (None, 2021, 9, 4, 1, 3, 0.75), (None, None, 0, 0, 0, 0, None),
+    }
