@@ -89,7 +89,7 @@ def write_version(df: DataFrame, namespace: str, table: str, ddl: str) -> tuple[
     location = f"{table_location(df.sparkSession, namespace, table)}/{uuid.uuid4().hex}"
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     typed = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in struct_of(ddl).fields])
-    typed.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(location)
+    typed.observe(obs, F.count(F.lit(1)).alias("rows")).write.option("compression", "zstd").parquet(location)
     return location, int(obs.get.get("rows", 0))
 
 

@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def write_csv(df: DataFrame, path: str) -> int:
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> int:
     """Write ``df`` as CSV with a header to the new folder ``path``; return the rows written.
 
     Empty strings are written as empty fields (like nulls), values are not trimmed,
     and fields holding the separator or quotes are quoted with doubled quotes. The
-    output is a folder of part files, one per task.
+    output is a folder of part files, one per task. With a ``compression`` such as ``gzip`` they
+    take a fraction of the disk; Spark's readers unpack them by their names.
     """
     obs = Observation(f"csv_rows_{uuid.uuid4().hex}")
     (
         df.observe(obs, F.count(F.lit(1)).alias("rows"))
         .write
         .option("header", True)
+        .option("compression", compression)
         .option("emptyValue", "")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

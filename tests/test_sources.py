@@ -90,6 +90,16 @@ def test_csv_text_stays_as_it_is(spark):
     assert [(r.text, r.last) for r in rows] == [(t or None, "end") for t in texts]
 
 
+def test_compressed_csv_is_smaller_and_reads_the_same(spark):
+    folder = tempfile.mkdtemp(prefix="csv-packed-")
+    df = spark.range(5000).selectExpr("id", "concat('order line ', id) text").coalesce(1)
+    write_csv(df, f"{folder}/plain")
+    write_csv(df, f"{folder}/packed", "gzip")
+    plain, packed = (sum(f.stat().st_size for f in os.scandir(f"{folder}/{name}")) for name in ("plain", "packed"))
+    assert packed < plain / 2
+    assert sorted(read_typed_csv(spark, f"{folder}/packed", "id bigint, text string").collect()) == sorted(df.collect())
+
+
 def test_folder_is_replaced_and_readers_keep_their_version(spark):
     path = f"{tempfile.mkdtemp(prefix='versions-')}/numbers"
     put = lambda df: replace_folder(spark, path, lambda folder: df.write.parquet(folder) or 0)[0]
