@@ -106,6 +106,8 @@ class BytePairCoder:
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         """The token ids of each word: proposals, with exact merging where a pair fails."""
+        if len(self.fits) > 300_000:
+            self.fits.clear()  # so that it stays small however many texts a worker sees
         proposals = [self.propose(word) for word in words]
         # a word of one token is checked as the pair of that token and nothing
         lengths = np.fromiter(map(len, proposals), np.int64, len(proposals))
@@ -183,7 +185,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(tokenizer_path)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, most_bytes=2_000_000):
                 found = [*bpe.encode(part.column("text"))]
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(ends, np.concatenate(found).astype(np.int32))

@@ -124,7 +124,7 @@ class SegmentCache:
         self,
         encode_texts: Callable[[list[str]], list[bytes]],
         encode_words: Callable[[list[str]], list[bytes]] | None = None,
-        capacity: int = 800_000,
+        capacity: int = 200_000,
     ) -> None:
         self.encode_texts, self.encode_words, self.capacity = encode_texts, encode_words or encode_texts, capacity
         self.known: dict[str, bytes] = {}

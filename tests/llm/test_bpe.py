@@ -96,3 +96,14 @@ def test_empty_table(spark, documents, path, tmp_path):
     assert bpe_round_trip(empty, path).count() == 0
     write_token_store(empty, f"{tmp_path}/e", path, end_id=2)
     assert read_token_index(spark, f"{tmp_path}/e").count() == 0
+
+
+def test_coder_stays_small_however_many_words_it_sees():
+    coder = BytePairCoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for batch in range(4):
+        made_up = " ".join(f"{number:x}" for number in range(batch * 150_000, (batch + 1) * 150_000))
+        list(coder.encode(pa.array([made_up])))
+    assert len(coder.cache.known) < 400_000
+    coder.fits = dict.fromkeys(range(-300_001, 0), True)
+    coder.encode_words([b"word"])
+    assert len(coder.fits) < 10
