@@ -98,10 +98,18 @@ def train_toxicity(sample: list[tuple[str, int]], least_texts: int = 4, penalty:
     for text, label in sample:
         held.append(np.unique(np.concatenate([np.empty(0, np.int32), *gram_bins(text)])))
         (toxic if label else clean)[held[-1]] += 1
-    known = toxic + clean >= least_texts
+    # from here on only n-grams with a weight take memory, numbered in the order of their bins
+    known = np.flatnonzero(toxic + clean >= least_texts)
+    places = np.full(size, -1, np.int32)
+    places[known] = np.arange(len(known))
+    toxic, clean = toxic[known], clean[known]
+    for i, own in enumerate(held):
+        held[i] = places[own][places[own] >= 0]
     ratio = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((clean + 1) / ((1 - labels).sum() + 2))
-    weights, intercept = fit_weights([own[known[own]] for own in held], ratio, labels, penalty)
-    return ToxicityModel((weights * ratio).astype(np.float32), float(intercept))
+    weights, intercept = fit_weights(held, ratio, labels, penalty)
+    of_bins = np.zeros(size, np.float32)
+    of_bins[known] = weights * ratio
+    return ToxicityModel(of_bins, float(intercept))
 
 
 def toxicity_score(documents: DataFrame, labels: DataFrame, held_out: F.Column, sample_rows: int = 3000) -> F.Column:

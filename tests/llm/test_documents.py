@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -16,7 +17,7 @@ from martkit.llm.language_model import WEIGHTS, BlockTokens, packed, score_texts
 from martkit.llm.line_quality import score_quality
 from martkit.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from martkit.llm.quality_rules import judge_quality, remove_frequent_lines
-from martkit.llm.toxicity import score_toxicity
+from martkit.llm.toxicity import score_toxicity, train_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score double, block long, component string"
 
@@ -242,3 +243,15 @@ def test_long_ngrams_take_less_room_than_words():
     words, pairs, triples = (len(zlib.compress(packed(np.diff(grams)))) for grams in tokens.grams)
     assert max(pairs, triples) < 0.85 * words
     assert [len(grams) for grams in tokens.grams] == [20_001] * 3
+
+
+def test_training_holds_weights_only_for_known_ngrams():
+    rng = random.Random(4)
+    sample = [(sentence(rng, 20) + (" vile" if i % 2 else " kind"), i % 2) for i in range(40)]
+    tracemalloc.start()
+    model = train_toxicity(sample)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100_000_000
+    low, high = model.score(["kind words", "vile words"])
+    assert low < 0.5 < high
