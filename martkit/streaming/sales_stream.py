@@ -35,6 +35,8 @@ SALES_COLUMNS = (
     "sls_quantity",
     "sls_price",
 )
+#: Partial totals that one task merges, so that its memory stays the same as the state grows.
+PARTIALS_PER_TASK = 500_000
 
 
 def sales_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -102,13 +104,20 @@ def start_daily_totals(
     return writer.start()
 
 
-def daily_totals(spark: SparkSession, state: str) -> DataFrame:
-    """Lines, distinct orders and repaired sales per order date, from the stored partial totals."""
+def order_totals(spark: SparkSession, state: str) -> DataFrame:
+    """Lines and repaired sales per order date and order number, over all stored partial totals."""
     partials = spark.read.parquet(state)
-    per_order = partials.groupBy("sls_order_dt", "sls_ord_num").agg(
-        F.sum("lines").alias("lines"), F.sum("sales").alias("sales")
+    parts = partials.count() // PARTIALS_PER_TASK + 1
+    return (
+        partials.repartition(parts, "sls_order_dt", "sls_ord_num")
+        .groupBy("sls_order_dt", "sls_ord_num")
+        .agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
     )
-    return per_order.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
+
+
+def daily_totals(spark: SparkSession, state: str) -> DataFrame:
+    """Lines, distinct orders and repaired sales per order date, from the stored partial totals."""
+    return order_totals(spark, state).groupBy(F.col("sls_order_dt").alias("order_date")).agg(
         F.sum("lines").cast("bigint").alias("lines"),
         F.count("sls_ord_num").alias("orders"),
         F.sum("sales").cast("bigint").alias("sales"),

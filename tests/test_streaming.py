@@ -61,3 +61,16 @@ def test_daily_totals_count_late_rows(spark):
               for r in ss.maintain_daily_totals(spark, source, state, ckpt).collect()}
     assert totals == {"2024-01-01": (2, 1, 20), "2024-01-02": (1, 1, 7), "2019-03-01": (2, 1, 60)}
     assert ss.daily_totals(spark, state).where(F.col("order_date").isNull()).count() == 0
+
+
+def test_stored_totals_are_merged_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ss, "PARTIALS_PER_TASK", 50)
+    state = os.path.join(tempfile.mkdtemp(prefix="state-"), "partials")
+    rows = [(f"SO{i}", 1, 10, batch) for batch in (0, 1) for i in range(500)]
+    partials = spark.createDataFrame(rows, "sls_ord_num string, lines bigint, sales bigint, batch_id bigint")
+    partials.withColumn("sls_order_dt", F.to_date(F.lit("2024-01-01"))).write.partitionBy("batch_id").parquet(state)
+    merged = ss.order_totals(spark, state)
+    assert {(r.lines, r.sales) for r in merged.collect()} == {(2, 20)}
+    sizes = [r["count"] for r in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 500 and max(sizes) <= 50
+    assert [tuple(r)[1:] for r in ss.daily_totals(spark, state).collect()] == [(1000, 500, 10000)]
